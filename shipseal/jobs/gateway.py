@@ -30,7 +30,7 @@ def admit(submissions: DataFrame, state: GatewayState, certificate: str, batch:
     """
     decisions = admission.decide(submissions, state.ledger.read(before=batch), certificate, salt=state.folder)
     decisions = materialize(decisions)
-    state.ledger.insert(admission.new_entries(decisions), batch)
+    state.ledger.append(admission.new_entries(decisions), batch)
     state.answers.append(decisions, batch)
     publications = state.ledger.read().count()
     _log.info("The ledger in %s holds %d publications", state.folder, publications)
@@ -46,8 +46,7 @@ def import_documents(documents: str | DataFrame, state: GatewayState) -> DataFra
     corrupt = state.rejected_files.replace(ledger_json.corrupt_files(parsed)).count()
     if corrupt:
         _log.error("%d ledger documents are corrupt; they are listed in %s", corrupt, state.rejected_files.path)
-    records = ledger_json.flatten(parsed)
-    return state.table("imported", records.schema).replace(records)
+    return state.imported.replace(ledger_json.flatten(parsed))
 
 
 def merge_documents(documents: str | DataFrame, state: GatewayState) -> DataFrame:
@@ -56,8 +55,7 @@ def merge_documents(documents: str | DataFrame, state: GatewayState) -> DataFram
     Live entries never change. Unusable and conflicting records go to the table ``set_aside``.
     """
     contested = materialize(ledger.contest_imports(state.ledger.read(), import_documents(documents, state)))
-    set_aside = contested.where(F.isnotnull("reason")).drop("usable", "winner")
-    state.table("set_aside", set_aside.schema).replace(set_aside)
+    state.set_aside.replace(contested.where(F.isnotnull("reason")))
     state.ledger.insert(contested.where(F.col("usable") & (F.col("file_name") == F.col("winner.file_name"))))
     merged = state.ledger.read().drop("accepted_seq").join(ledger.import_summary(contested), "request_token", "left")
     return merged.fillna(0, ["imports", "conflicts"])

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from shipseal import schemas
-from shipseal.schemas import INT, LONG, TEXT
+from shipseal.schemas import FLAG, INT, LONG, TEXT
 from shipseal.sources.table import Table
 
 _STORED_MANIFEST = schemas.columns(file_name=TEXT, **dict.fromkeys(schemas.MANIFEST_COLUMNS, TEXT))
@@ -17,6 +17,9 @@ _FAILURES = schemas.columns(attempt_id=LONG, bundle_id=TEXT, request_token=TEXT,
 _ANSWERS = schemas.columns(
     seq=LONG, request_token=TEXT, outcome=TEXT, http_status=INT, publication_id=TEXT, accepted_seq=LONG, response_body=TEXT
 )
+_IMPORTED = schemas.columns(
+    file_name=TEXT, map_key=TEXT, publication_id=TEXT, request_token=TEXT, status=TEXT, descriptor=TEXT, indexed=FLAG
+)
 
 
 @dataclass(frozen=True)
@@ -81,3 +84,13 @@ class GatewayState(StateFolder):
     def answers(self) -> Table:
         """The receipt or error given to every request."""
         return self.table("answers", _ANSWERS)
+
+    @property
+    def imported(self) -> Table:
+        """The records of the JSON ledgers that were imported last."""
+        return self.table("imported", _IMPORTED)
+
+    @property
+    def set_aside(self) -> Table:
+        """The imported records that the last merge could not use, and why."""
+        return self.table("set_aside", schemas.extended(_IMPORTED, reason=TEXT))

@@ -85,8 +85,9 @@ def decide(submissions: DataFrame, ledger: DataFrame, certificate: str, salt: st
 
 
 def new_entries(decisions: DataFrame) -> DataFrame:
-    """The ledger entries of the accepted requests."""
-    return decisions.where(F.col("trusted") & (F.col("outcome") == ACCEPTED)).select(
+    """The ledger entries of the accepted requests: one per token, even if a request came twice under one ``seq``."""
+    accepted = decisions.where(F.col("outcome") == ACCEPTED).dropDuplicates(["request_token"])
+    return accepted.select(
         "request_token",
         "publication_id",
         F.lit(release.PUBLISHED).alias("status"),

@@ -35,10 +35,13 @@ DESCRIPTOR = f"""'{{"artifact_count":' || artifact_count || ',"bundle_id":' || {
 
 
 def strict_json(text: str) -> str:
-    """``text`` as JSON or null. DuckDB alone would accept trailing commas, NaN and Infinity."""
+    """``text`` as JSON or null. DuckDB alone would accept trailing commas and NaN, and refuse lone surrogates."""
     without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    surrogate, pair = r"\\ud[89a-f][\da-f]{2}", r"\\ud[89ab]..\\ud[c-f].."
+    mended = rf"""array_to_string(list_transform(regexp_extract_all({text}, '(?is){pair}|{surrogate}|\\.?|[^\\]+'),
+        lambda piece: CASE WHEN regexp_full_match(piece, '(?i){surrogate}') THEN '\ufffd' ELSE piece END), '')"""
     return rf"""CASE WHEN NOT regexp_matches({without_strings}, ',\s*[}}\]]|(?i:nan|inf)')
-        THEN try_cast({text} AS JSON) END"""
+        THEN try_cast({mended} AS JSON) END"""
 
 
 def member(document: str, name: str) -> str:

@@ -1,21 +1,23 @@
 """Schemas of the input tables and of the stored tables that several jobs share."""
 
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql import types
+from pyspark.sql.types import DataType, StructField, StructType
 
-TEXT = StringType()
-LONG = LongType()
-INT = IntegerType()
-TIME = TimestampType()
+TEXT = types.StringType()
+LONG = types.LongType()
+INT = types.IntegerType()
+FLAG = types.BooleanType()
+TIME = types.TimestampType()
 
 
-def columns(**types: DataType) -> StructType:
+def columns(**fields: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+    return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-def extended(schema: StructType, **types: DataType) -> StructType:
+def extended(schema: StructType, **fields: DataType) -> StructType:
     """``schema`` with columns added, or retyped where it already has them."""
-    return columns(**{**{field.name: field.dataType for field in schema}, **types})
+    return columns(**{**{field.name: field.dataType for field in schema}, **fields})
 
 
 MANIFEST = columns(

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
 
 from shipseal import schemas
 from shipseal.jobs.state import PublisherState
 from shipseal.operators.deliveries import OK, with_verdict
-from shipseal.schemas import LONG, TEXT
+from shipseal.schemas import FLAG, LONG, TEXT
 from shipseal.sources.table import Table
 from shipseal.streaming import runner
 
@@ -18,7 +17,7 @@ _STATUS = schemas.columns(
     failures=LONG,
     last_attempt_id=LONG,
     last_verdict=TEXT,
-    delivered=BooleanType(),
+    delivered=FLAG,
     publication_id=TEXT,
 )
 

@@ -64,6 +64,7 @@ def certificate_names(certificate: Column) -> Column:
 
     @F.arrow_udf(ArrayType(schemas.TEXT))
     def read_names(certificates: pa.Array) -> pa.Array:
-        return pa.array([openssl.certificate_names(pem or "") for pem in certificates.to_pylist()], pa.list_(pa.string()))
+        names = [openssl.certificate_names(pem or "") for pem in certificates.to_pylist()]
+        return pa.array(names, pa.list_(pa.string()))
 
     return read_names.asNondeterministic()(certificate)

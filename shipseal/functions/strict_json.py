@@ -11,6 +11,9 @@ _HIGH_SURROGATE = r"[dD][89abAB]\p{XDigit}{2}"
 _LOW_SURROGATE = r"[dD][c-fC-F]\p{XDigit}{2}"
 _LONE_SURROGATE = rf"\\u(?:{_HIGH_SURROGATE}(?!\\u{_LOW_SURROGATE})|(?<!\\u{_HIGH_SURROGATE}\\u){_LOW_SURROGATE})"
 _BROKEN_ESCAPE = r"\\u(?!\p{XDigit}{4})"
+_UNUSUAL_ESCAPE = r"\\u(?:[dD]|(?!\p{XDigit}{4}))"
+# A failed parse costs an exception, so text that cannot even begin a value, such as an error page, is not tried.
+_VALUE_START = r'\A[ \t\r\n]*+[\[{"tfn0-9-]'
 
 # Spark stops reading after the first value. Parsing [text, end mark] shows that nothing followed it,
 # and no sender can guess the mark.
@@ -21,7 +24,7 @@ def _with_safe_escapes(text: Column) -> Column:
     """Spell lone surrogates as U+FFFD, which Spark would read as "?", and refuse escapes that it would misread."""
     unambiguous = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
     mended = F.when(~unambiguous.rlike(_BROKEN_ESCAPE), F.regexp_replace(unambiguous, _LONE_SURROGATE, r"\\ufffd"))
-    return F.when(text.contains("\\u"), mended).otherwise(text)
+    return F.when(text.contains("\\u") & text.rlike(_UNUSUAL_ESCAPE), mended).otherwise(text)
 
 
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -30,7 +33,8 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     Of repeated member names the last counts. Spark offers that only as a session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.try_parse_json(F.concat(F.lit("["), _with_safe_escapes(text), F.lit(f',"{_END_MARK}"]')))
+    candidate = F.when(text.rlike(_VALUE_START), _with_safe_escapes(text))
+    framed = F.try_parse_json(F.concat(F.lit("["), candidate, F.lit(f',"{_END_MARK}"]')))
     complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     value = F.when(complete, F.try_variant_get(name, "$[0]", "variant"))
     return rows.withColumn(name, computed_once(framed)).withColumn(name, computed_once(value))
@@ -41,18 +45,27 @@ def member(value: Column | str, name: str) -> Column:
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
-def as_object(value: Column | str) -> Column:
+def as_string(value: Column | str, path: str = "$") -> Column:
+    """A string's text, and null for anything else. Any JSON value casts to text, but only a string casts to bytes."""
+    return F.try_variant_get(value, path, "binary").cast("string")
+
+
+def string_member(value: Column | str, name: str) -> Column:
+    """A member that is a string, as a column of the same name."""
+    return as_string(value, f"$.{name}").alias(name)
+
+
+def as_map(value: Column | str) -> Column:
     """An object as a map of variants, and null for anything else."""
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def is_array(value: Column | str) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>").isNotNull()
+def is_object(value: Column | str) -> Column:
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
-def _scalar_type(value: Column) -> Column:
-    """Spark's name for a scalar's type. Containers are left out, since deriving their schema can be slow."""
-    return F.when(as_object(value).isNull() & ~is_array(value), F.schema_of_variant(value))
+def is_array(value: Column | str) -> Column:
+    return F.try_variant_get(value, "$", "array<struct<>>").isNotNull()
 
 
 def is_absent(value: Column) -> Column:
@@ -61,25 +74,20 @@ def is_absent(value: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """One of object, array, string, boolean and number; null if the value is absent."""
-    scalar = F.schema_of_variant(value)
+    """One of string, object, array, boolean and number; null if the value is absent."""
     types = {
-        "object": as_object(value).isNotNull(),
+        "string": as_string(value).isNotNull(),
+        "object": is_object(value),
         "array": is_array(value),
-        "string": scalar == "STRING",
-        "boolean": scalar == "BOOLEAN",
+        "boolean": F.schema_of_variant(value) == "BOOLEAN",
     }
     return F.when(~is_absent(value), first_label(types, otherwise="number"))
 
 
-def as_string(value: Column) -> Column:
-    """A string's text, and null for anything else."""
-    return F.when(_scalar_type(value) == "STRING", value.cast("string"))
-
-
 def as_integer(value: Column) -> Column:
     """A number written without fraction or exponent that fits 64 bits, and null for anything else."""
-    return F.when(_scalar_type(value) == "BIGINT", value.try_cast("long"))
+    number = value.try_cast("long")
+    return F.when(number.isNotNull() & (F.schema_of_variant(value) == "BIGINT"), number)
 
 
 def equals_number(value: Column, number: Column) -> Column:

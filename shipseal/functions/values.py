@@ -50,6 +50,13 @@ def sum_bytes(size: Column) -> Column:
     return narrow(F.sum(wide(size)))
 
 
+def row_digest(*names: str) -> Column:
+    """SHA-256 over some columns. Each value is framed by its length, so different rows never give the same input."""
+    texts = [F.col(name).cast("string") for name in names]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string") for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The first label whose condition holds."""
     (label, condition), *rest = conditions.items()

@@ -10,7 +10,6 @@ from shipseal.jobs.state import GatewayState
 from shipseal.operators import admission, ledger
 from shipseal.scratch import materialize
 from shipseal.sources import ledger_json
-from shipseal.sources.files import read_files
 
 _log = logging.getLogger(__name__)
 
@@ -42,7 +41,7 @@ def import_documents(documents: str | DataFrame, state: GatewayState) -> DataFra
 
     Corrupt files are listed in ``rejected_files`` and logged as an error, never taken for empty ledgers.
     """
-    parsed = materialize(ledger_json.parse_documents(read_files(state.spark, documents)))
+    parsed = ledger_json.read_documents(state.spark, documents)
     corrupt = state.rejected_files.replace(ledger_json.corrupt_files(parsed)).count()
     if corrupt:
         _log.error("%d ledger documents are corrupt; they are listed in %s", corrupt, state.rejected_files.path)

@@ -1,5 +1,7 @@
 """Keep the stored manifest and its bundle totals."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from shipseal.schemas import MANIFEST_COLUMNS
 from shipseal.scratch import materialize
 from shipseal.sources import manifest_csv
 from shipseal.sources.files import read_files
-from shipseal.sources.table import DELETED
+from shipseal.sources.table import DELETED, Table
 
 
 def _accept_exports(exports: str | DataFrame, state: PublisherState) -> DataFrame:
@@ -27,28 +29,37 @@ def load_exports(exports: str | DataFrame, state: PublisherState) -> DataFrame:
 
 def refresh_totals(manifest: DataFrame, state: PublisherState) -> DataFrame:
     """Reconcile a whole manifest into the stored totals, and return them."""
-    return state.bundles.replace(reconcile.publishable_bundles(manifest))
+    return state.bundles.replace(reconcile.add_totals(reconcile.signed_totals(reconcile.survivors(manifest), F.lit(1))))
+
+
+def adjust_totals(totals: Table, adjustments: DataFrame, batch: str) -> None:
+    """Apply stored ``reconcile.signed_totals`` to a table of totals, writing only the bundles that they touch."""
+    touched = lookup(totals.read(), adjustments.select("bundle_id").distinct(), "bundle_id", "left_semi")
+    updated = reconcile.add_totals(touched.unionByName(adjustments))
+    totals.merge(updated.withColumn(DELETED, F.col("artifact_count") == 0), batch)
 
 
 def merge_exports(exports: str | DataFrame, state: PublisherState) -> DataFrame:
     """Add the unseen records of CSV files to the stored manifest, update the totals and return their changes.
 
-    Only the bundles that the files can affect are reconciled again. They are recomputed rather than adjusted, so
-    merging the same files twice, or again after a stop, is harmless.
+    Totals gain the new builds that survive and lose the survivors that new withdrawals cancel, so no bundle is
+    reconciled again. Both tables are written under one batch name. If their names differ on entry, as on first use
+    or after a stop between the two writes, the totals are first rebuilt in full.
     """
-    incoming, stored = _accept_exports(exports, state), state.manifest.read()
-    state.manifest.append(_unseen_records(incoming, stored))
-    merged = state.manifest.read()
-
-    newly_cancelled = lookup(reconcile.builds(stored), reconcile.withdrawn_ids(incoming), "entry_id", "left_semi")
-    affected = materialize(reconcile.builds(incoming).unionByName(newly_cancelled).select("bundle_id").distinct())
-    survivors = reconcile.survivors(merged, among=lookup(merged, affected, "bundle_id", "left_semi"))
-    old_totals = lookup(state.bundles.read(), affected, "bundle_id", "left_semi")
-    changes = materialize(reconcile.total_changes(old_totals, reconcile.bundle_totals(survivors)))
-
-    renamed = changes.withColumnsRenamed({"new_count": "artifact_count", "new_bytes": "total_bytes"})
-    state.bundles.merge(renamed.withColumn(DELETED, F.isnull("artifact_count")))
-    return changes
+    stored, batch = state.manifest.read(), f"merge-{uuid.uuid4().hex}"
+    if not state.manifest.last_batch() or state.manifest.last_batch() != state.bundles.last_batch():
+        refresh_totals(stored, state)
+    old_totals = state.bundles.read()
+
+    added = state.manifest.append(_unseen_records(_accept_exports(exports, state), stored), batch)
+    gained = reconcile.survivors(state.manifest.read(), among=added)
+    lost = reconcile.survivors(stored, among=lookup(stored, reconcile.withdrawn_ids(added), "entry_id", "left_semi"))
+    adjustments = materialize(reconcile.signed_totals(gained, F.lit(1)).union(reconcile.signed_totals(lost, F.lit(-1))))
+    adjust_totals(state.bundles, adjustments, batch)
+
+    touched = adjustments.select("bundle_id").distinct()
+    old, new = (lookup(totals, touched, "bundle_id", "left_semi") for totals in (old_totals, state.bundles.read()))
+    return reconcile.total_changes(old, new)
 
 
 def _unseen_records(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ class PublishRun(NamedTuple):
     report: DataFrame
 
 
-def publish_exports(exports: str | DataFrame, state: PublisherState, key_files: KeyFiles, gateway: Gateway) -> PublishRun:
+def publish_exports(
+    exports: str | DataFrame, state: PublisherState, key_files: KeyFiles, gateway: Gateway
+) -> PublishRun:
     """Load a folder or table of CSV files as the manifest, and publish it."""
     return publish_manifest(load_exports(exports, state), state, key_files, gateway)
 

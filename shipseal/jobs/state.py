@@ -13,9 +13,17 @@ _STORED_MANIFEST = schemas.columns(file_name=TEXT, **dict.fromkeys(schemas.MANIF
 _OUTBOX = schemas.columns(
     bundle_id=TEXT, request_token=TEXT, key_id=TEXT, descriptor=TEXT, signature=TEXT, request_body=TEXT
 )
-_FAILURES = schemas.columns(attempt_id=LONG, bundle_id=TEXT, request_token=TEXT, http_status=INT, reason=TEXT, error=TEXT)
+_FAILURES = schemas.columns(
+    attempt_id=LONG, bundle_id=TEXT, request_token=TEXT, http_status=INT, reason=TEXT, error=TEXT
+)
 _ANSWERS = schemas.columns(
-    seq=LONG, request_token=TEXT, outcome=TEXT, http_status=INT, publication_id=TEXT, accepted_seq=LONG, response_body=TEXT
+    seq=LONG,
+    request_token=TEXT,
+    outcome=TEXT,
+    http_status=INT,
+    publication_id=TEXT,
+    accepted_seq=LONG,
+    response_body=TEXT,
 )
 _IMPORTED = schemas.columns(
     file_name=TEXT, map_key=TEXT, publication_id=TEXT, request_token=TEXT, status=TEXT, descriptor=TEXT, indexed=FLAG
@@ -47,7 +55,7 @@ class PublisherState(StateFolder):
     @property
     def bundles(self) -> Table:
         """The totals of the publishable bundles."""
-        return self.table("bundles", schemas.BUNDLES, key=("bundle_id",))
+        return self.table("bundles", schemas.ADJUSTABLE_BUNDLES, key=("bundle_id",))
 
     @property
     def outbox(self) -> Table:

@@ -66,7 +66,8 @@ def score(activity: DataFrame, model_path: str) -> DataFrame:
     for kind, fleet_share in fleet["shares"].items():
         usual_share = (F.zeroifnull(f"usual.{kind}") + _PRIOR_REQUESTS * fleet_share) / (seen + _PRIOR_REQUESTS)
         signals[kind] = _deviance(F.col(kind), volume * usual_share)
-    strongest = F.greatest(*(F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in signals.items()))
+    named = (F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in signals.items())
+    strongest = F.greatest(*named)
     scored = lookup(activity, spark.read.parquet(f"{model_path}/senders"), "sender").select(
         *activity.columns,
         usual_volume.alias("usual_requests"),

@@ -49,7 +49,8 @@ def settle(screened: DataFrame, *carried: str) -> DataFrame:
 
     The verdicts are stored first, with the ``carried`` columns, because they are read twice.
     """
-    verdicts = materialize(screened.select("seq", "request_token", "error", "known_id", "known_seq", "trusted", *carried))
+    needed = ("seq", "request_token", "error", "known_id", "known_seq", "trusted")
+    verdicts = materialize(screened.select(*needed, *carried))
     claims = verdicts.where(F.col("trusted") & F.isnull("known_id"))
     first_claims = claims.groupBy("request_token").agg(F.min("seq").alias("claim_seq"))
     outcomes = {
@@ -70,7 +71,8 @@ def decide(submissions: DataFrame, ledger: DataFrame, certificate: str, salt: st
     ``salt`` makes the publication ids of different ledgers differ.
     """
     carried = [name for name in submissions.columns if name not in ("seq", "body")]
-    screened = screen(submissions, ledger, certificate).withColumn("payload", F.when(F.col("trusted"), F.col("payload")))
+    trusted_payload = F.when(F.col("trusted"), F.col("payload"))
+    screened = screen(submissions, ledger, certificate).withColumn("payload", trusted_payload)
     published = F.col("outcome").isin(ACCEPTED, REPLAYED)
     publication_id = F.coalesce("known_id", release.publication_id("request_token", salt))
     status = F.when(published, 200).when(F.col("outcome") == requests.PAYLOAD_TOO_LARGE, 413).otherwise(400)

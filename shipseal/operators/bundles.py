@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipseal.functions.values import narrow, sum_bytes, utc_day, wide
+from shipseal.functions.values import narrow, row_digest, sum_bytes, utc_day, wide
 from shipseal.operators import reconcile
 from shipseal.operators.joins import lookup
 
-_HASH_LANES = 4
-_LANE_DIGITS = 15
+_HASH_LANES = 3
 
 
 def history(manifest: DataFrame) -> DataFrame:
@@ -58,17 +57,13 @@ def contents(survivors: DataFrame) -> DataFrame:
 def identical(survivors: DataFrame) -> DataFrame:
     """The bundles that hold the same multiset of component, version and size as another, with their group.
 
-    A bundle's fingerprint is the sum of its artifacts' SHA-256 hashes, 240 bits of each. Sums need no order and
-    combine on the map side, so no bundle's artifacts are gathered and no two bundles are ever compared.
+    A bundle's fingerprint is its size and the sum of 192 bits drawn from each artifact's SHA-256. Sums need no order
+    and combine on the map side, so no bundle's artifacts are gathered and no two bundles are ever compared.
     """
-    digest = F.sha2(F.to_json(F.struct("component_id", "version", "size_bytes")), 256)
-    lanes = (
-        F.sum(wide(F.conv(F.substring("digest", 1 + lane * _LANE_DIGITS, _LANE_DIGITS), 16, 10).cast("long")))
-        for lane in range(_HASH_LANES)
-    )
+    lanes = (F.sum(wide(F.xxhash64(F.lit(lane), "digest"))) for lane in range(_HASH_LANES))
     fingerprints = (
         survivors.where(F.isnotnull("bundle_id"))
-        .withColumn("digest", digest)
+        .withColumn("digest", row_digest("component_id", "version", "size_bytes"))
         .groupBy("bundle_id")
         .agg(F.count("*").alias("artifact_count"), F.concat_ws("/", F.count("*"), *lanes).alias("fingerprint"))
     )

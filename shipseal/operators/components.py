@@ -22,7 +22,8 @@ def recall_exposure(manifest: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per component version with a cancelled build, the published and pending bundles that still hold it."""
     identified = reconcile.builds_with_fate(manifest).dropna(subset=["entry_id", "component_id", "version"])
     survives = ~F.col("cancelled")
-    holdings = identified.groupBy("component_id", "version", F.when(survives, F.col("bundle_id")).alias("bundle_id")).agg(
+    holder = F.when(survives, F.col("bundle_id")).alias("bundle_id")
+    holdings = identified.groupBy("component_id", "version", holder).agg(
         F.count_if("cancelled").alias("cancelled"),
         F.count_if(survives).alias("surviving"),
         F.sum(wide(F.col("size_bytes"))).alias("bytes"),
@@ -52,7 +53,10 @@ def size_regressions(survivors: DataFrame, tolerance: float = 0.2) -> DataFrame:
         (F.col("size_bytes") > 0) & F.isnotnull("component_id") & F.col("version").rlike(_PLAIN_VERSION)
     )
     numbered = sized.select(
-        "component_id", F.split("version", r"\.").cast("array<int>").alias("numbers"), "size_bytes", reconcile.record_hash()
+        "component_id",
+        F.split("version", r"\.").cast("array<int>").alias("numbers"),
+        "size_bytes",
+        reconcile.record_hash().alias("build"),
     )
     medians = exact_percentiles(numbered, ["component_id", "numbers"], "size_bytes", {"median_bytes": 50}).withColumn(
         "version", F.array_join(F.col("numbers").cast("array<string>"), ".")

@@ -20,7 +20,7 @@ def with_verdict(log: DataFrame) -> DataFrame:
 
     An answer is OK if it has a 2xx status, a string id, the attempt's own token and the status PUBLISHED.
     """
-    members = (strict_json.as_string(strict_json.member("answer", name)).alias(name) for name in _ANSWER_MEMBERS)
+    members = (strict_json.string_member("answer", name) for name in _ANSWER_MEMBERS)
     is_receipt = (
         F.isnotnull("answer.publication_id")
         & (F.col("answer.request_token") == F.col("request_token"))
@@ -49,7 +49,8 @@ def distinct_attempts(log: DataFrame, *columns: str) -> DataFrame:
 def with_obstacle(log: DataFrame) -> DataFrame:
     """Add the ``reason`` why an attempt cannot become a receipt; it is null if it can."""
     unattributed = first_label({"NO_BUNDLE_ID": F.isnull("bundle_id"), "NO_KEY_ID": F.isnull("key_id")})
-    return with_verdict(log).withColumn("reason", F.when(F.col("verdict") == OK, unattributed).otherwise(F.col("verdict")))
+    reason = F.when(F.col("verdict") == OK, unattributed).otherwise(F.col("verdict"))
+    return with_verdict(log).withColumn("reason", reason)
 
 
 def earned_receipts(attempts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from shipseal.operators.joins import lookup
 def _with_claims(ledger: DataFrame) -> DataFrame:
     """Add what each descriptor ``claims``. The gateway takes any text, so every field may be null."""
     claims = F.struct(
-        strict_json.as_string(strict_json.member("claims", "bundle_id")).alias("bundle_id"),
+        strict_json.string_member("claims", "bundle_id"),
         strict_json.as_integer(strict_json.member("claims", "artifact_count")).alias("count"),
         strict_json.as_integer(strict_json.member("claims", "total_bytes")).alias("bytes"),
     )

@@ -50,34 +50,45 @@ def entry_id_conflicts(manifest: DataFrame) -> DataFrame:
 def withdrawal_effects(manifest: DataFrame) -> DataFrame:
     """Per target, what its withdrawals cancel, and whether one crosses bundles or precedes its build.
 
-    The withdrawals of a target are first reduced to their extremes, so they are never paired with its builds.
+    Withdrawals and builds are each reduced to their extremes per id, so they are never paired.
     """
+
+    def bundle_range(condition: Column) -> Column:
+        bundle = F.when(condition, F.col("bundle_id"))
+        return F.struct(F.min(bundle).alias("least"), F.max(bundle).alias("greatest"))
+
+    is_build = _has_type(BUILD)
     targets = (
         reconcile.records(reconcile.withdrawals(manifest))
-        .groupBy(F.col("supersedes_id").alias("entry_id"))
+        .groupBy(F.col("supersedes_id").alias("target_id"))
         .agg(
             F.count("*").alias("withdrawals"),
-            F.min("bundle_id").alias("least_bundle"),
-            F.max("bundle_id").alias("greatest_bundle"),
-            F.min("recorded_time").alias("earliest"),
+            bundle_range(F.lit(True)).alias("filed_in"),
+            F.min("recorded_time").alias("first_withdrawn"),
         )
     )
-    is_build = _has_type(BUILD)
-    elsewhere = (F.col("bundle_id") != F.col("least_bundle")) | (F.col("bundle_id") != F.col("greatest_bundle"))
-    named_records = lookup(reconcile.typed_rows(manifest), targets, "entry_id", "inner").distinct()
-    effects = {"CANCELS": F.bool_or(is_build), "NOT_A_BUILD": F.bool_or("found")}
-    return (
-        named_records.withColumn("found", F.lit(True))
-        .unionByName(targets, allowMissingColumns=True)
-        .groupBy(F.col("entry_id").alias("target_id"), "withdrawals")
+    named_rows = lookup(manifest.where(F.isnotnull("entry_id")), reconcile.withdrawn_ids(manifest), "entry_id", "semi")
+    named = (
+        reconcile.records(named_rows)
+        .groupBy(F.col("entry_id").alias("target_id"))
         .agg(
-            F.count_if(is_build).alias("builds_cancelled"),
-            F.zeroifnull(sum_bytes(F.when(is_build, F.col("size_bytes")))).alias("bytes_cancelled"),
-            first_label(effects, otherwise="UNKNOWN_ENTRY").alias("effect"),
-            (F.count_if(is_build & elsewhere) > 0).alias("cross_bundle"),
-            (F.count_if(is_build & (F.col("earliest") < reconcile.recorded_time())) > 0).alias("premature"),
+            F.count_if(is_build).alias("builds"),
+            sum_bytes(F.when(is_build, F.col("size_bytes"))).alias("bytes"),
+            bundle_range(is_build).alias("built_in"),
+            F.max(F.when(is_build, F.col("recorded_time"))).alias("last_built"),
         )
     )
+    effects = {"CANCELS": F.col("builds") > 0, "NOT_A_BUILD": F.col("builds") == 0}
+    filed, built = F.col("filed_in"), F.col("built_in")
+    return targets.join(named, "target_id", "left").select(
+        "target_id",
+        "withdrawals",
+        F.zeroifnull("builds").alias("builds_cancelled"),
+        F.zeroifnull("bytes").alias("bytes_cancelled"),
+        first_label(effects, otherwise="UNKNOWN_ENTRY").alias("effect"),
+        ((filed.least != built.greatest) | (filed.greatest != built.least)).eqNullSafe(True).alias("cross_bundle"),
+        (F.col("first_withdrawn") < F.col("last_built")).eqNullSafe(True).alias("premature"),
+    )
 
 
 def bundle_breakdown(manifest: DataFrame) -> DataFrame:

@@ -55,8 +55,8 @@ def audit(bundles: DataFrame, receipts: DataFrame, key_id: str) -> DataFrame:
         "token_ok": F.col("request_token") == release.request_token("bundle_id"),
         "status_ok": F.col("status") == release.PUBLISHED,
         "key_ok": F.col("key_id") == key_id,
-        "content_ok": (F.size(strict_json.as_object(parsed)) == 3)
-        & (strict_json.as_string(strict_json.member(parsed, "bundle_id")) == F.col("bundle_id"))
+        "content_ok": (F.size(strict_json.as_map(parsed)) == 3)
+        & (strict_json.string_member(parsed, "bundle_id") == F.col("bundle_id"))
         & strict_json.equals_number(strict_json.member(parsed, "artifact_count"), F.col("artifact_count"))
         & strict_json.equals_number(strict_json.member(parsed, "total_bytes"), F.zeroifnull("total_bytes")),
         "canonical_ok": canonical,

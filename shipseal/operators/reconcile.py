@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipseal.functions.release import BUILD, WITHDRAWAL
-from shipseal.functions.values import first_label, parse_size, parse_time, sum_bytes
+from shipseal.functions.values import first_label, parse_size, parse_time, sum_bytes, wide
 from shipseal.operators.joins import lookup
 from shipseal.operators.ordering import number_rows, sort_rows
 from shipseal.schemas import MANIFEST_COLUMNS
@@ -88,6 +88,29 @@ def publishable_bundles(manifest: DataFrame) -> DataFrame:
     return bundle_totals(survivors(manifest))
 
 
+def signed_totals(some_builds: DataFrame, sign: Column) -> DataFrame:
+    """What each build adds to its bundle's totals (``sign`` 1) or takes from them (-1), for ``add_totals``.
+
+    ``sized_count`` is what later tells a total of 0 from one whose last known size has been taken away.
+    """
+    size = F.col("size_bytes")
+    return some_builds.select(
+        "bundle_id",
+        sign.alias("artifact_count"),
+        (sign * wide(size)).alias("total_bytes"),
+        F.when(size.isNotNull(), sign).otherwise(0).alias("sized_count"),
+    )
+
+
+def add_totals(parts: DataFrame) -> DataFrame:
+    """Sum stored and signed totals per bundle. A bundle that lost its last build remains, with a count of 0."""
+    return parts.groupBy("bundle_id").agg(
+        F.sum("artifact_count").alias("artifact_count"),
+        F.when(F.sum("sized_count") > 0, sum_bytes(F.col("total_bytes"))).alias("total_bytes"),
+        F.sum("sized_count").alias("sized_count"),
+    )
+
+
 def in_release_order(bundles: DataFrame) -> DataFrame:
     """Sort by the bytes of ``bundle_id``, null last, and add the ``position`` counted from 1."""
     return number_rows(sort_rows(bundles, F.asc_nulls_last("bundle_id")), "position")

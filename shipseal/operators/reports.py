@@ -10,7 +10,8 @@ from shipseal.operators.reconcile import in_release_order
 
 def report_lines(receipts: DataFrame) -> DataFrame:
     """Two lines per receipt, in order of ``line_no``. ``masked_line`` has a placeholder for the receipt id."""
-    lines = F.struct(release.report_lines().alias("plain"), release.report_lines(F.lit(release.MASKED_ID)).alias("masked"))
+    plain, masked = release.report_lines(), release.report_lines(F.lit(release.MASKED_ID))
+    lines = F.struct(plain.alias("plain"), masked.alias("masked"))
     ordered = in_release_order(receipts.select("bundle_id", "request_token", "publication_id", "status", "key_id"))
     return ordered.select("bundle_id", "position", lines.alias("lines"), F.explode(F.lit([0, 1])).alias("at")).select(
         (2 * F.col("position") - 1 + F.col("at")).alias("line_no"),
@@ -50,7 +51,7 @@ def rerun_changes(reports: DataFrame) -> DataFrame:
     """The distinct lines that a run's second report REMOVED, ADDED, RECOUNTED or MOVED."""
     pairs = _side_by_side(reports.where(F.col("kind").isin("first", "second")), "first", "second")
     placed = pairs.withColumn("displaced", ~F.equal_null("first", "second"))
-    occurrences = placed.unpivot(["run_id", "displaced"], ["first", "second"], "kind", "line").where(F.isnotnull("line"))
+    occurrences = placed.unpivot(["run_id", "displaced"], ["first", "second"], "kind", "line").dropna(subset="line")
     per_line = occurrences.groupBy("run_id", "line").agg(
         F.count_if(F.col("kind") == "first").alias("first_count"),
         F.count_if(F.col("kind") == "second").alias("second_count"),

@@ -72,7 +72,8 @@ def key_adoption(submissions: DataFrame, keys: DataFrame) -> DataFrame:
     """Per sender, its use of the current and of revoked keys, and the request from which on it has switched."""
     valid = requests.ready_to_verify(submissions.where(F.isnotnull("sender"))).where(F.isnull("error"))
     explained = signing.explain_signatures(valid, keys)
-    uses = materialize(explained.where(F.col("finding").isin("TRUSTED", "REVOKED_KEY")).select("sender", "seq", "trusted"))
+    verified = explained.where(F.col("finding").isin("TRUSTED", "REVOKED_KEY"))
+    uses = materialize(verified.select("sender", "seq", "trusted"))
     last_revoked = uses.where(~F.col("trusted")).groupBy("sender").agg(F.max("seq").alias("last_revoked_seq"))
     per_sender = (
         lookup(uses, last_revoked, "sender")
@@ -97,7 +98,8 @@ def payload_fingerprints(submissions: DataFrame, ledger: DataFrame) -> DataFrame
     published = ledger.select("request_token", "descriptor", F.lit(False))
     return (
         submitted.union(published)
-        .groupBy(fingerprint("payload").alias("fingerprint"), F.octet_length("payload").cast("long").alias("payload_bytes"))
+        .withColumns({"fingerprint": fingerprint("payload"), "payload_bytes": F.octet_length("payload").cast("long")})
+        .groupBy("fingerprint", "payload_bytes")
         .agg(
             F.count_if("submitted").alias("submissions"),
             F.count_if(~F.col("submitted")).alias("ledger_entries"),

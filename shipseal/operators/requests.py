@@ -30,9 +30,9 @@ def parse_requests(submissions: DataFrame) -> DataFrame:
     too_large = F.octet_length(body) > MAX_BODY_BYTES
     descriptor = strict_json.member("json", "descriptor")
     members = F.struct(
-        (F.isnotnull("json") & F.substring(F.ltrim(body, F.lit(" \t\r\n")), 1, 1).isin("{", "[")).alias("readable"),
-        strict_json.as_string(strict_json.member("json", "request_token")).alias("token"),
-        strict_json.as_string(strict_json.member("json", "signature")).alias("signature"),
+        (strict_json.is_object("json") | strict_json.is_array("json")).alias("readable"),
+        strict_json.string_member("json", "request_token").alias("token"),
+        strict_json.string_member("json", "signature"),
         strict_json.json_type(descriptor).alias("type"),
         strict_json.as_string(descriptor).alias("text"),
     )

@@ -16,7 +16,8 @@ def validate_responses(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.distinct_attempts(log, "request_token", "verdict", "publication_id", "error")
 
 
-VALIDATE_RESPONSES_SQL = f"WITH {ATTEMPTS} SELECT attempt_id, request_token, verdict, publication_id, error FROM attempts"
+VALIDATE_RESPONSES_SQL = f"""
+WITH {ATTEMPTS} SELECT attempt_id, request_token, verdict, publication_id, error FROM attempts"""
 
 
 def store_receipts(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,8 @@ FROM requests"""
 def canonical_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The exact text that each valid request's signature must cover."""
     valid = requests.valid_requests(Inputs(spark, folder).submissions)
-    return valid.select("seq", "canonicalized", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"))
+    size = F.octet_length("payload").cast("long")
+    return valid.select("seq", "canonicalized", "payload", size.alias("payload_bytes"))
 
 
 def payload_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

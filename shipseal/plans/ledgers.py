@@ -10,7 +10,6 @@ from shipseal.plans.rehearsal import trial_gateway
 from shipseal.plans.sql import RECONCILED, member, strict_json, string_member, string_value
 from shipseal.scratch import scratch_folder
 from shipseal.sources import ledger_json
-from shipseal.sources.files import read_files
 from shipseal.sources.inputs import Inputs
 
 
@@ -60,7 +59,7 @@ LEDGER_IMPORT_SQL = f"WITH {_DOCUMENTS_SQL} SELECT * FROM imported"
 
 def ledger_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Count the publications in each JSON ledger, and check that its index and its records agree."""
-    return ledger_json.check_documents(ledger_json.parse_documents(Inputs(spark, folder).ledger_files))
+    return ledger_json.check_documents(ledger_json.read_documents(spark, Inputs(spark, folder).ledger_files))
 
 
 LEDGER_FILE_CHECK_SQL = f"""
@@ -107,7 +106,7 @@ FROM winners w LEFT JOIN usable u ON u.request_token = w.request_token GROUP BY
 def ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ledger as JSON documents that a gateway can start from, and read every record back."""
     export = ledger_json.write_documents(Inputs(spark, folder).ledger, scratch_folder(spark, "export"))
-    documents = ledger_json.parse_documents(read_files(spark, export))
+    documents = ledger_json.read_documents(spark, export)
     record = canonical_object(**{name: F.col(name) for name in ledger_json.RECORD_FIELDS})
     return (
         ledger_json.record_rows(documents)
@@ -125,7 +124,8 @@ def receipts_ledger_match(spark: SparkSession, folder: str) -> DataFrame:
 RECEIPTS_LEDGER_MATCH_SQL = """
 SELECT request_token, bundle_id, r.publication_id AS receipt_id, l.publication_id AS ledger_id,
     CASE WHEN bundle_id IS NULL THEN 'LEDGER_ONLY' WHEN l.publication_id IS NULL THEN 'RECEIPT_ONLY'
-        WHEN r.publication_id <> l.publication_id THEN 'ID_DIFFERS' WHEN r.descriptor <> l.descriptor THEN 'DESCRIPTOR_DIFFERS'
+        WHEN r.publication_id <> l.publication_id THEN 'ID_DIFFERS'
+        WHEN r.descriptor <> l.descriptor THEN 'DESCRIPTOR_DIFFERS'
         WHEN r.status <> l.status THEN 'STATUS_DIFFERS' ELSE 'MATCH' END AS finding
 FROM stored_receipts r FULL JOIN gateway_ledger l USING (request_token)"""
 
@@ -146,7 +146,8 @@ LEDGER_DESCRIPTOR_AUDIT_SQL = f"""
 WITH {RECONCILED}, {_ENTRIES_SQL},
 claims AS (
     SELECT request_token, list_transform([{member("doc", "artifact_count")}, {member("doc", "total_bytes")}],
-            lambda n: CASE WHEN json_type(n) IN ('BIGINT', 'UBIGINT') THEN try_cast(n::VARCHAR AS BIGINT) END) AS figures,
+            lambda n: CASE WHEN json_type(n) IN ('BIGINT', 'UBIGINT') THEN try_cast(n::VARCHAR AS BIGINT) END
+        ) AS figures,
         CASE WHEN list_count(figures) = 2 THEN named END AS bundle_id
     FROM entries
 ),

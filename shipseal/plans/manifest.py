@@ -19,7 +19,7 @@ def load_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
 def manifest_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the CSV exports into the stored manifest, and return how the bundle totals changed."""
     inputs, state = Inputs(spark, folder), trial_publisher(spark)
-    manifest_jobs.refresh_totals(state.manifest.replace(inputs.manifest), state)
+    state.manifest.replace(inputs.manifest)
     return manifest_jobs.merge_exports(inputs.manifest_files, state)
 
 
@@ -164,7 +164,8 @@ def reconcile_groups(spark: SparkSession, folder: str) -> DataFrame:
 RECONCILE_GROUPS_SQL = """
 WITH RECURSIVE
 touches AS (
-    SELECT DISTINCT bundle_id, CASE record_type WHEN 'BUILD' THEN entry_id WHEN 'WITHDRAWAL' THEN supersedes_id END AS id
+    SELECT DISTINCT bundle_id,
+        CASE record_type WHEN 'BUILD' THEN entry_id WHEN 'WITHDRAWAL' THEN supersedes_id END AS id
     FROM build_manifest WHERE bundle_id IS NOT NULL
 ),
 spokes AS (SELECT bundle_id AS a, min(bundle_id) OVER (PARTITION BY id) AS b FROM touches WHERE id <> ''),

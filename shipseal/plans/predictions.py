@@ -24,12 +24,13 @@ def withdrawal_risk_model(spark: SparkSession, folder: str, cutoff: str = DEFAUL
 
 
 def size_estimate_model(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Estimated sizes of the survivors whose size is MISSING, and of a HOLDOUT from ``cutoff`` on to judge them by."""
+    """Estimated sizes of the survivors whose size is MISSING, and of a HOLDOUT from ``cutoff`` on to test them on."""
     moment = F.lit(cutoff).cast("timestamp")
     builds = reconcile.builds_with_fate(Inputs(spark, folder).manifest)
     builds = materialize(builds.drop("record_type", "supersedes_id", "recorded_at", "copies", "withdrawn_at"))
     model = artifact_size.fit(builds, moment, scratch_folder(spark, "artifact-size"))
-    roles = {"MISSING": F.isnull("size_bytes"), "HOLDOUT": (F.col("size_bytes") > 0) & (F.col("recorded_time") >= moment)}
+    size = F.col("size_bytes")
+    roles = {"MISSING": size.isNull(), "HOLDOUT": (size > 0) & (F.col("recorded_time") >= moment)}
     wanted = builds.withColumn("role", first_label(roles)).where(~F.col("cancelled") & F.isnotnull("role"))
     scored = artifact_size.score(wanted, model)
     store.report_quality(spark, model, artifact_size.evaluate(scored))

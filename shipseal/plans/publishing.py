@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from shipseal.errors import DeliveryError
 from shipseal.jobs import publisher
 from shipseal.jobs.manifest import refresh_totals
-from shipseal.operators import keys, receipts, reconcile, reports, requests, signing
+from shipseal.jobs.transport import HttpGateway
+from shipseal.operators import deliveries, keys, receipts, reconcile, reports, requests, signing
 from shipseal.plans.rehearsal import LostAnswers, PartialOutage, rehearse, trial_publisher
 from shipseal.plans.sql import CURRENT_KEY_ID, PENDING, RECONCILED
 from shipseal.scratch import scratch_folder
 from shipseal.sources.inputs import Inputs
-from shipseal.sources.keys import read_key_metadata, throwaway_key_files, write_key_metadata
+from shipseal.sources.keys import KeyFiles, read_key_metadata, throwaway_key_files, write_key_metadata
 
 
 def current_signing_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +25,8 @@ def current_signing_key(spark: SparkSession, folder: str) -> DataFrame:
     return keys.usable_keys(metadata).where(F.col("key_id") == keys.current_key(metadata).key_id)
 
 
-CURRENT_SIGNING_KEY_SQL = f"SELECT key_id, algorithm, certificate_ref, status FROM signing_keys WHERE key_id = {CURRENT_KEY_ID}"
+CURRENT_SIGNING_KEY_SQL = f"""
+SELECT key_id, algorithm, certificate_ref, status FROM signing_keys WHERE key_id = {CURRENT_KEY_ID}"""
 
 
 def pending_bundles(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +45,8 @@ def sign_descriptors(spark: SparkSession, folder: str) -> DataFrame:
     bundles, key_id = reconcile.publishable_bundles(inputs.manifest), keys.current_key(inputs.keys).key_id
     outbox = publisher.write_outbox(bundles, trial_publisher(spark, inputs.receipts), key_files, key_id)
     as_received = outbox.select(F.struct("*").alias("outbox"), F.col("request_body").alias("body"))
-    verdicts = signing.verify(requests.with_payload(requests.parse_requests(as_received)), key_files.read_certificate(spark))
+    parsed = requests.with_payload(requests.parse_requests(as_received))
+    verdicts = signing.verify(parsed, key_files.read_certificate(spark))
     return verdicts.select("outbox.*", F.col("trusted").alias("verified"))
 
 
@@ -73,6 +76,14 @@ def publish_incremental(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deliver_to_remote_gateway(spark: SparkSession, folder: str, key_files: KeyFiles, remote: HttpGateway) -> DataFrame:
+    """Post the pending bundles to a remote gateway under the key that it names, and return the log of its answers."""
+    inputs = Inputs(spark, folder)
+    bundles = reconcile.publishable_bundles(inputs.manifest)
+    releases = receipts.pending(bundles, inputs.receipts, remote.current_key_id())
+    return deliveries.with_verdict(publisher.deliver(releases, trial_publisher(spark), key_files, remote))
+
+
 def publish_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The receipts after a run with failed deliveries, a run that stops before storing, and a run that finishes."""
     inputs = Inputs(spark, folder)
@@ -102,7 +113,9 @@ def publish_after_rotation(spark: SparkSession, folder: str) -> DataFrame:
         .join(after_first, "request_token", "left")
         .join(final, "request_token", "left")
         .withColumn("in_ledger_after_first", F.isnotnull("known"))
-        .select("bundle_id", "in_ledger_after_first", "request_token", "status", "key_id", "descriptor", "ledger_descriptor")
+        .select(
+            "bundle_id", "in_ledger_after_first", "request_token", "status", "key_id", "descriptor", "ledger_descriptor"
+        )
     )
 
 
@@ -137,7 +150,8 @@ def rerun_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def _rerun_rows(inputs: Inputs) -> DataFrame:
     def stacked(trace: dict[str, DataFrame]) -> DataFrame:
-        items = (rows.select(F.lit(item).alias("item"), F.to_json(F.struct("*")).alias("row")) for item, rows in trace.items())
+        as_json = F.to_json(F.struct("*")).alias("row")
+        items = (rows.select(F.lit(item).alias("item"), as_json) for item, rows in trace.items())
         return reduce(DataFrame.union, items)
 
     return reports.count_copies(*map(stacked, _two_runs(inputs)))
@@ -175,7 +189,8 @@ UNION ALL SELECT 'sent', count(*), 0, count(*) FROM pending"""
 def resign_after_rotation(spark: SparkSession, folder: str) -> DataFrame:
     """Publish again, under the current key, every live release that was signed with a revoked one."""
     inputs = Inputs(spark, folder)
-    renewed = publisher.republish_revoked(reconcile.publishable_bundles(inputs.manifest), inputs.keys, *rehearse(inputs))
+    bundles = reconcile.publishable_bundles(inputs.manifest)
+    renewed = publisher.republish_revoked(bundles, inputs.keys, *rehearse(inputs))
     return renewed.select(
         "bundle_id",
         F.col("old.key_id").alias("old_key_id"),

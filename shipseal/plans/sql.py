@@ -18,7 +18,8 @@ builds AS (
 ),
 survivors AS (SELECT * FROM builds WHERE NOT cancelled),
 bundles AS (
-    SELECT bundle_id, count(*) AS artifact_count, sum(size_bytes)::BIGINT AS total_bytes FROM survivors GROUP BY bundle_id
+    SELECT bundle_id, count(*) AS artifact_count, sum(size_bytes)::BIGINT AS total_bytes
+    FROM survivors GROUP BY bundle_id
 )"""
 
 CURRENT_KEY_ID = "(SELECT key_id FROM signing_keys WHERE status = 'current' AND key_id <> '' AND algorithm <> '')"
@@ -60,7 +61,7 @@ def string_member(document: str, name: str) -> str:
 # One row per submission, with its validation error and its members.
 REQUESTS = f"""
 bodies AS (SELECT *, {strict_json("coalesce(nullif(body, ''), '{}')")} AS doc FROM submissions),
-judged AS (
+validated AS (
     SELECT *, nullif({string_member("doc", "request_token")}, '') AS token,
         nullif({string_member("doc", "signature")}, '') AS signature, {member("doc", "descriptor")} AS descriptor,
         CASE WHEN strlen(body) > 1048576 THEN 'PAYLOAD_TOO_LARGE'
@@ -70,7 +71,9 @@ judged AS (
             WHEN coalesce(json_type(descriptor), 'NULL') = 'NULL' THEN 'MISSING_DESCRIPTOR' END AS error
     FROM bodies
 ),
-requests AS (SELECT *, CASE WHEN error IS DISTINCT FROM 'PAYLOAD_TOO_LARGE' THEN token END AS request_token FROM judged)"""
+requests AS (
+    SELECT *, CASE WHEN error IS DISTINCT FROM 'PAYLOAD_TOO_LARGE' THEN token END AS request_token FROM validated
+)"""
 
 # One row per logged attempt, with the verdict on its answer.
 ATTEMPTS = f"""

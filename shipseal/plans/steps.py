@@ -14,6 +14,7 @@ from shipseal.plans.publishing import pending_bundles
 from shipseal.plans.rehearsal import rehearse, trial_gateway, trial_publisher, trusted_certificate
 from shipseal.plans.sql import CURRENT_KEY_ID, DESCRIPTOR, RECONCILED, REQUESTS, SIZE
 from shipseal.schemas import MANIFEST_COLUMNS
+from shipseal.session import ship_package
 from shipseal.sources import commits, manifest_csv
 from shipseal.sources.inputs import Inputs
 from shipseal.sources.keys import throwaway_key_files
@@ -54,7 +55,8 @@ def build_filter(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.builds(manifest_dedup(spark, folder)).drop("record_type", "supersedes_id")
 
 
-BUILD_FILTER_SQL = f"WITH {RECONCILED} SELECT entry_id, bundle_id, component_id, version, size_bytes, recorded_at FROM builds"
+BUILD_FILTER_SQL = f"""
+WITH {RECONCILED} SELECT entry_id, bundle_id, component_id, version, size_bytes, recorded_at FROM builds"""
 
 
 def withdrawal_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +73,8 @@ def withdrawn_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WITHDRAWN_IDS_SQL = f"""
-WITH {RECONCILED} SELECT supersedes_id AS entry_id, min(recorded_time) AS withdrawn_at FROM withdrawals GROUP BY supersedes_id"""
+WITH {RECONCILED}
+SELECT supersedes_id AS entry_id, min(recorded_time) AS withdrawn_at FROM withdrawals GROUP BY supersedes_id"""
 
 
 def bundle_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +152,8 @@ def key_stamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 KEY_STAMP_SQL = f"""
-SELECT bundle_id, coalesce(key_id, {CURRENT_KEY_ID}) AS key_id FROM ({STORED_RECEIPTS_SQL}) WHERE bundle_id IS NOT NULL"""
+SELECT bundle_id, coalesce(key_id, {CURRENT_KEY_ID}) AS key_id
+FROM ({STORED_RECEIPTS_SQL}) WHERE bundle_id IS NOT NULL"""
 
 
 def submission_envelope(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +201,8 @@ def report_mask(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).saved_reports.withColumn("line", release.mask_receipt_ids("line"))
 
 
-REPORT_MASK_SQL = "SELECT * REPLACE (regexp_replace(line, 'RECEIPT=[^ ]+', 'RECEIPT=<id>', 'g') AS line) FROM saved_reports"
+REPORT_MASK_SQL = """
+SELECT * REPLACE (regexp_replace(line, 'RECEIPT=[^ ]+', 'RECEIPT=<id>', 'g') AS line) FROM saved_reports"""
 
 
 def submission_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,6 +279,7 @@ CONTENT_FINGERPRINT_SQL = "SELECT request_token, sha256(descriptor) AS fingerpri
 
 def canonical_descriptors(spark: SparkSession, folder: str) -> DataFrame:
     """Each published descriptor next to its canonical form, which is null if it isn't JSON."""
+    ship_package(spark)
     entries = strict_json.with_json(Inputs(spark, folder).ledger, "json", F.col("descriptor"))
     canonical = canonical_json(F.when(F.isnotnull("json"), F.col("descriptor")))
     return entries.select("request_token", "descriptor", canonical.alias("canonical"))

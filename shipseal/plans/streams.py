@@ -57,7 +57,8 @@ def admit_stream(spark: SparkSession, folder: str) -> DataFrame:
     state, certificate = trial_gateway(spark, inputs.ledger), trusted_certificate(inputs)
     arrival = in_order_of(inputs.submissions, "seq")
     replay(inputs.submissions, lambda requests: gateway.admit_continuously(requests, state, certificate), arrival)
-    return admission.with_prior_id(state.answers.read()).select("seq", "request_token", "outcome", "publication_id", "prior_id")
+    answers = admission.with_prior_id(state.answers.read())
+    return answers.select("seq", "request_token", "outcome", "publication_id", "prior_id")
 
 
 def rejection_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,13 +80,14 @@ RETRY_SESSION_STREAM_SQL = f"""
 WITH {REQUESTS},
 timed AS (
     SELECT request_token, received_at AT TIME ZONE 'UTC' AS moment, strlen(body) AS bytes,
-        epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY request_token ORDER BY received_at) AS pause
+        epoch_us(moment) - lag(epoch_us(moment)) OVER (PARTITION BY request_token ORDER BY moment) AS pause
     FROM requests WHERE request_token IS NOT NULL AND received_at IS NOT NULL
 ),
 numbered AS (
     SELECT *, count(*) FILTER (pause > 600000000) OVER (PARTITION BY request_token ORDER BY moment) AS burst FROM timed
 )
-SELECT request_token, min(moment) AS first_at, max(moment) AS last_at, count(*) AS requests, sum(bytes)::BIGINT AS body_bytes
+SELECT request_token, min(moment) AS first_at, max(moment) AS last_at, count(*) AS requests,
+    sum(bytes)::BIGINT AS body_bytes
 FROM numbered GROUP BY request_token, burst"""
 
 
@@ -99,6 +101,7 @@ def delivery_status_stream(spark: SparkSession, folder: str) -> DataFrame:
 DELIVERY_STATUS_STREAM_SQL = f"""
 WITH {ATTEMPTS}
 SELECT request_token, count(*) AS attempts, count(*) FILTER (verdict <> 'OK') AS failures,
-    max(attempt_id) AS last_attempt_id, arg_max(verdict, attempt_id) AS last_verdict, bool_or(verdict = 'OK') AS delivered,
+    max(attempt_id) AS last_attempt_id, arg_max(verdict, attempt_id) AS last_verdict,
+    bool_or(verdict = 'OK') AS delivered,
     arg_min(publication_id, attempt_id) FILTER (verdict = 'OK') AS publication_id
 FROM attempts GROUP BY request_token"""

@@ -33,6 +33,7 @@ MANIFEST = columns(
 MANIFEST_COLUMNS = tuple(MANIFEST.names)
 RECORDS = extended(MANIFEST, size_bytes=LONG)
 BUNDLES = columns(bundle_id=TEXT, artifact_count=LONG, total_bytes=LONG)
+ADJUSTABLE_BUNDLES = extended(BUNDLES, sized_count=LONG)
 
 FILES = columns(file_name=TEXT, content=TEXT)
 REJECTED_FILES = columns(file_name=TEXT, reason=TEXT)

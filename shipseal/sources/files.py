@@ -1,5 +1,6 @@
 """Folders of documents as rows of ``file_name`` and ``content``."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,8 @@ def read_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     if isinstance(source, DataFrame):
         return source.select("file_name", "content")
     files = _as_text(spark.read.format("binaryFile").schema(_BINARY_FILE).load(source))
-    listed = spark.createDataFrame([(path.rpartition("/")[2],) for path in files.inputFiles()], "name string")
+    names = pa.array([path.rpartition("/")[2] for path in files.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"name": names}))
     empty = listed.select(_decoded(F.col("name"))).join(files, "file_name", "left_anti")
     return files.union(empty.withColumn("content", F.lit("")))
 

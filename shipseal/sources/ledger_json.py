@@ -2,12 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipseal.functions import strict_json
 from shipseal.functions.values import computed_once, first_label
+from shipseal.scratch import materialize
 from shipseal.sources import commits
+from shipseal.sources.files import read_files
 
 # Member names of a document and of each record in it.
 RECORD_MAP = "publications"
@@ -21,8 +23,8 @@ READABLE = "READABLE"
 
 def _record(value: Column) -> Column:
     """A record's string members, or null if it is no object."""
-    fields = (strict_json.as_string(strict_json.member(value, name)).alias(name) for name in RECORD_FIELDS)
-    return F.when(strict_json.as_object(value).isNotNull(), F.struct(*fields))
+    fields = (strict_json.string_member(value, name) for name in RECORD_FIELDS)
+    return F.when(strict_json.is_object(value), F.struct(*fields))
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
     def entries(name: str) -> Column:
         value = strict_json.member("document", name)
-        return strict_json.as_object(F.when(strict_json.is_absent(value), F.parse_json(F.lit("{}"))).otherwise(value))
+        return strict_json.as_map(F.when(strict_json.is_absent(value), F.parse_json(F.lit("{}"))).otherwise(value))
 
     maps = F.struct(
         F.transform_values(entries(RECORD_MAP), lambda _, value: _record(value)).alias("records"),
@@ -43,13 +45,18 @@ def parse_documents(files: DataFrame) -> DataFrame:
     state = first_label({MISSING: F.isnull("content"), READABLE: intact}, otherwise=CORRUPT)
     return (
         strict_json.with_json(files, "document", F.col("content"))
-        .withColumn("maps", computed_once(F.when(strict_json.as_object("document").isNotNull(), maps)))
+        .withColumn("maps", computed_once(F.when(strict_json.is_object("document"), maps)))
         .withColumn("state", computed_once(state))
         .withColumn("maps", F.when(F.col("state") == READABLE, F.col("maps")))
         .select("file_name", "state", "maps.records", "maps.index")
     )
 
 
+def read_documents(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """Parse a folder or table of documents once, for the functions below, which each read a part of the result."""
+    return materialize(parse_documents(read_files(spark, source)))
+
+
 def corrupt_files(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("state") == CORRUPT).select("file_name", F.col("state").alias("reason"))
 

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from shipseal import schemas
 from shipseal.errors import ConstraintError
@@ -47,12 +47,14 @@ class Table:
         rows = self._scan(paths if rewrites else self._adopted_files() + paths)
         return self._apply(self._net_changes(history[first_merge:]), rows) if merges else rows
 
-    def has_batch(self, batch: str | None) -> bool:
-        return batch is not None and any(commit.batch == batch for commit in commits.history(self.spark, self.path))
+    def last_batch(self) -> str | None:
+        """The name that the latest write carried."""
+        history = commits.history(self.spark, self.path)
+        return history[-1].batch if history else None
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, FULL)
+        return self._write(rows, FULL, batch)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` unchecked, and return what this call has stored."""
@@ -73,7 +75,7 @@ class Table:
             self._write(self._apply(changes, self.read()), FULL, batch)
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None = None, checked: bool = False) -> DataFrame:
-        if self.has_batch(batch):
+        if batch and any(commit.batch == batch for commit in commits.history(self.spark, self.path)):
             return self._scan([])
         with commits.new_commit(self.spark, self.path, kind, batch) as path:
             rows.to(self._change_schema if kind == CHANGES else self.schema).write.parquet(path)
@@ -94,7 +96,7 @@ class Table:
 
     @property
     def _change_schema(self) -> StructType:
-        return schemas.extended(self.schema, **{DELETED: BooleanType()})
+        return schemas.extended(self.schema, **{DELETED: schemas.FLAG})
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

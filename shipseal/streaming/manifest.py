@@ -8,28 +8,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType
 
 from shipseal import schemas
-from shipseal.functions.values import narrow, parse_size, wide
+from shipseal.functions.values import parse_size, row_digest
 from shipseal.jobs import publisher
+from shipseal.jobs.manifest import adjust_totals
 from shipseal.jobs.state import PublisherState
 from shipseal.jobs.transport import Gateway
 from shipseal.operators import reconcile
 from shipseal.operators.joins import lookup
-from shipseal.schemas import LONG, TEXT
+from shipseal.schemas import MANIFEST_COLUMNS, TEXT
 from shipseal.scratch import materialize
 from shipseal.sources import manifest_csv
 from shipseal.sources.keys import KeyFiles
-from shipseal.sources.table import DELETED, Table
+from shipseal.sources.table import Table
 from shipseal.streaming import runner
+from shipseal.streaming.copies import thin_copies
 
 # Streaming state cannot be split after the fact. So the builds of every entry id are spread over lanes from the
 # start, and each target is copied to all of its lanes. Builds without an id are by far the likeliest to pile up.
 DEFAULT_LANES = 8
 _LANES_WITHOUT_ID = 1024
 
-_RUNNING_TOTALS = schemas.columns(bundle_id=TEXT, artifact_count=LONG, sized_count=LONG, bytes=DecimalType(38, 0))
 _ALERTS = schemas.columns(bundle_id=TEXT, entry_id=TEXT, publication_id=TEXT, key_id=TEXT)
 
 
@@ -42,13 +42,12 @@ def alerts_table(state: PublisherState) -> Table:
 
 
 def _totals_table(state: PublisherState) -> Table:
-    return state.table("running_totals", _RUNNING_TOTALS, key=("bundle_id",))
+    return state.table("running_totals", schemas.ADJUSTABLE_BUNDLES, key=("bundle_id",))
 
 
 def running_totals(state: PublisherState) -> DataFrame:
     """The publishable bundles as of the last batch of ``reconcile_continuously``."""
-    total_bytes = F.when(F.col("sized_count") > 0, narrow(F.col("bytes")))
-    return _totals_table(state).read().select("bundle_id", "artifact_count", total_bytes.alias("total_bytes"))
+    return _totals_table(state).read().select(*schemas.BUNDLES.names)
 
 
 def ingest_exports(files: DataFrame, state: PublisherState, interval: str | None = None) -> StreamingQuery:
@@ -61,15 +60,14 @@ def ingest_exports(files: DataFrame, state: PublisherState, interval: str | None
         records_table(state).append(manifest_csv.accepted_rows(unseen), batch)
         state.rejected_files.append(manifest_csv.rejected_files(unseen), batch)
 
-    return runner.start(parsed.dropDuplicates(), state, "ingest", store, interval)
+    return runner.start(thin_copies(parsed).dropDuplicates(), state, "ingest", store, interval)
 
 
 def _once_withdrawn(builds: DataFrame, manifest: DataFrame, salt: Column, lanes: int) -> DataFrame:
     """Each row of ``builds`` once, in the batch in which both it and a withdrawal of its entry id have arrived."""
     lane_count = F.when(F.isnull("entry_id"), _LANES_WITHOUT_ID).otherwise(lanes)
     targets = (
-        reconcile.cancellations(manifest)
-        .select("entry_id")
+        thin_copies(reconcile.cancellations(manifest).select("entry_id"))
         .dropDuplicates()
         .withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
     )
@@ -89,22 +87,18 @@ def reconcile_continuously(
     A build adds to its bundle when it is first seen and subtracts when it meets a withdrawal. ``lanes`` must stay
     the same for the life of the checkpoint.
     """
-    distinct = reconcile.typed_rows(reconcile.builds(manifest)).dropDuplicates()
-    builds = distinct.select("entry_id", "bundle_id", "size_bytes", reconcile.record_hash().alias("salt"))
-    cancelled = _once_withdrawn(builds, manifest, F.col("salt"), lanes)
+    typed = reconcile.typed_rows(reconcile.builds(manifest))
+    builds = thin_copies(typed.select("entry_id", "bundle_id", "size_bytes", row_digest(*MANIFEST_COLUMNS).alias("id")))
+    cancelled = _once_withdrawn(builds, manifest, F.xxhash64("id"), lanes)
     events = builds.withColumn("sign", F.lit(1)).unionByName(cancelled.withColumn("sign", F.lit(-1)))
+    adjustments = reconcile.signed_totals(events.dropDuplicates(["id", "sign"]), F.col("sign"))
 
-    def store(events: DataFrame, batch: str) -> None:
-        totals, sign, size = _totals_table(state), F.col("sign"), F.col("size_bytes")
-        deltas = events.select("bundle_id", sign, F.when(size.isNotNull(), sign), sign * wide(size))
-        touched = lookup(totals.read(before=batch), events.select("bundle_id").distinct(), "bundle_id", "left_semi")
-        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _RUNNING_TOTALS.names[1:])
-        updated = touched.union(deltas).groupBy("bundle_id").agg(*sums)
-        totals.merge(updated.withColumn(DELETED, F.col("artifact_count") == 0), batch)
+    def store(arrived: DataFrame, batch: str) -> None:
+        adjust_totals(_totals_table(state), arrived, batch)
         if after_batch:
             after_batch()
 
-    return runner.start(events.select("bundle_id", "size_bytes", "sign"), state, "reconcile", store, interval)
+    return runner.start(adjustments, state, "reconcile", store, interval)
 
 
 def publish_continuously(
@@ -122,12 +116,17 @@ def publish_continuously(
 
 
 def alert_on_withdrawals(
-    manifest: DataFrame, receipts: DataFrame, state: PublisherState, interval: str | None = None, lanes: int = DEFAULT_LANES
+    manifest: DataFrame,
+    receipts: DataFrame,
+    state: PublisherState,
+    interval: str | None = None,
+    lanes: int = DEFAULT_LANES,
 ) -> StreamingQuery:
     """Append one alert to ``alerts_table`` for each entry that is withdrawn from a bundle that has a receipt."""
-    builds = reconcile.builds(manifest).select("bundle_id", "entry_id").dropna().dropDuplicates()
+    builds = thin_copies(reconcile.builds(manifest).select("bundle_id", "entry_id").dropna())
+    hits = _once_withdrawn(builds, manifest, F.xxhash64("bundle_id"), lanes).dropDuplicates()
 
     def store(withdrawn: DataFrame, batch: str) -> None:
         alerts_table(state).append(lookup(withdrawn, receipts, "bundle_id", "inner"), batch)
 
-    return runner.start(_once_withdrawn(builds, manifest, F.xxhash64("bundle_id"), lanes), state, "alerts", store, interval)
+    return runner.start(hits, state, "alerts", store, interval)

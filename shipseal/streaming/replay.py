@@ -33,4 +33,5 @@ def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], batch_
     numbers = [path.rpartition("/arrival=")[2] for path in storage.children(spark, waiting)]
     for number in sorted(int(text) for text in numbers if text.isdigit()):
         storage.move(spark, f"{waiting}/arrival={number}", f"{landed}/{number}")
-        start(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(landed)).awaitTermination()
+        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(landed)
+        start(stream).awaitTermination()

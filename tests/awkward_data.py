@@ -8,8 +8,14 @@ from tests import brute_force
 from tests.support import HEADER, body, build, withdrawal
 
 START = datetime(2026, 1, 1, 23, 0, tzinfo=timezone.utc)
-BUNDLES = [None, "", "B-10", "B-9", "b-9", "B-9 ", 'q"\\u001B\\', "esc\x1b\x0b\t\x7f", "\uff5e", "\U0001f6f0", "RECEIPT=x %s"]
-SIZES = [None, "", "12", "012", "+12", " 12 ", "\t12", "12\n", "-5", "0", "12.0", "1e3", "١٢", "9" * 20, "0" * 25 + "7", "500"]
+BUNDLES = [
+    *(None, "", "B-10", "B-9", "b-9", "B-9 ", "RECEIPT=x %s"),
+    *('q"\\u001B\\', "esc\x1b\x0b\t\x7f", "～", "\U0001f6f0"),
+]
+SIZES = [
+    *("12", "012", "+12", " 12 ", "-5", "0", "0" * 25 + "7", "500"),
+    *(None, "", "\t12", "12\n", "12.0", "1e3", "١٢", "9" * 20),
+]
 TIMES = [
     *(f"2025-{day}T{time}Z" for day in ("01-31", "06-30", "07-01", "10-01") for time in ("00:00:00", "23:59:59")),
     *("1969-12-31T23:59:59Z", "2025-02-30T10:00:00Z", "2025-03-01T24:00:00Z", "2025-03-01T10:00:60Z"),
@@ -64,7 +70,7 @@ def _manifest(rng):
 def _receipts(totals):
     def good(bundle, **changes):
         text = brute_force.descriptor(bundle, *totals.get(bundle, (1, 1)))
-        fields = {"token": f"token-{bundle}", "id": f"pub-{bundle}", "status": "PUBLISHED", "key": "current", "text": text}
+        fields = dict(token=f"token-{bundle}", id=f"pub-{bundle}", status="PUBLISHED", key="current", text=text)
         return bundle, *{**fields, **changes}.values()
 
     return [
@@ -97,7 +103,7 @@ def _ledger(receipts):
         'known "\\\0\x1f\u2028\U0001f6f0': "line\nbreak \\u001F \x1f",
         "known": "",
     }
-    entries = [(token, f"pub-{bundle}", "PUBLISHED", text) for bundle, token, _, _, _, text in receipts if bundle != "solo"]
+    entries = [(token, f"pub-{bundle}", "PUBLISHED", text) for bundle, token, *_, text in receipts if bundle != "solo"]
     return entries[:-1] + [(token, f"pub_{n:024x}", "PUBLISHED", text) for n, (token, text) in enumerate(texts.items())]
 
 
@@ -115,7 +121,7 @@ def _ledger_files():
             "7": record(7, 7),
             "": {},
         },
-        "tokenIndex": {"t1": "p1", "t2": "p2", "t3": "p3", "known": "p5", "7": 7, "a.b": "p1", "x": "nowhere", "y": None},
+        "tokenIndex": {"t1": "p1", "t2": "p2", "t3": "p3", "known": "p5", "7": 7, "a.b": "p1", "x": "gone", "y": None},
     }
     many = {f"m{n}": record(f"m{n}", f"many-{n}") for n in range(80)}
     documents = [
@@ -123,8 +129,9 @@ def _ledger_files():
         json.dumps({"publications": {"p1": record("p1", "t1")}, "tokenIndex": {"t1": "p1"}}),
         json.dumps(untidy),
         json.dumps({"publications": many, "tokenIndex": {r["request_token"]: key for key, r in many.items()}}),
-        '{"publications":3,"publications":{"p":7,"p":{"request_token":"a","request_token":"b"}},"tokenIndex":{"b":"p"}}',
-        *(None, "", " ", "{}", "[]", "null", '{"publications":null}', '{"tokenIndex":{"t":"p"}}', '{"publications":{"p":{}'),
+        '{"publications":3,"publications":{"p":7,"p":{"request_token":1,"request_token":"b"}},"tokenIndex":{"b":"p"}}',
+        *(None, "{}", '{"publications":null}', '{"tokenIndex":{"t":"p"}}'),
+        *("", " ", "[]", "null", '{"publications":{"p":{}'),
         *('{"publications":[]}', '{"tokenIndex":"{}"}', '{"publications":{"p":null}}', '{"publications":{},}', "{} {}"),
     ]
     return [(f"ledger-{n:02d}.json", text) for n, text in enumerate(documents)]
@@ -132,7 +139,9 @@ def _ledger_files():
 
 def _bodies(keyring):
     sign = keyring.sign
-    structured = '{"b":1.0,"a":{"9":1e3,"10":[2,-0.0,1E21,1e999,1e-7],"z":null,"z":"\\ud800\\u001F"},"\uff5e":0,"\U0001f6f0":{}}'
+    structured = (
+        '{"b":1.0,"a":{"9":1e3,"10":[2,-0.0,1E21,1e999,1e-7],"z":null,"z":"\\ud800\\u001F"},"～":0,"\U0001f6f0":{}}'
+    )
     canonical = brute_force.canonical(brute_force.parse_json(structured))
     at_limit = body("d", sign("d"), "at limit")
     return [
@@ -195,10 +204,12 @@ def _delivery_log(rng):
         receipt = {"publication_id": f"pub{attempt}", "request_token": token, "status": "PUBLISHED"}
         flaws = [{}] * 8 + [{"publication_id": ""}, {"publication_id": 1}, {"request_token": "x"}, {"error": "also"}]
         answers = [json.dumps({**receipt, **flaw}) for flaw in flaws]
-        answers += [None, "", "<html>", "[]", '{"error":5}', '{"error":"NO"}', answers[0] + "x", '{"status":1,' + answers[0][1:]]
+        answers += [answers[0] + "x", '{"status":1,' + answers[0][1:]]
+        answers += [None, "", "<html>", "[]", '{"error":5}', '{"error":"NO"}']
         sent_at = rng.choice([None, START, datetime(2025, 7, 1, 0, 0, 0, rng.choice([0, 999_999]), timezone.utc)])
         status = rng.choice([None, None, 199, 200, 200, 200, 299, 300, 400, 429, 499, 500, 503, 503])
-        rows.append((attempt * 3, sent_at, bundle, token, rng.choice([None, "k", "k"]), "d", status, rng.choice(answers)))
+        key_id = rng.choice([None, "k", "k"])
+        rows.append((attempt * 3, sent_at, bundle, token, key_id, "d", status, rng.choice(answers)))
     rows.append((999, START, None, token, "k", "d", 200, json.dumps(receipt)))
     rows += rng.sample(rows, 30)
     return rng.sample(rows, len(rows))
@@ -206,7 +217,7 @@ def _delivery_log(rng):
 
 def _saved_reports(rng):
     lines = ["a", "a", "a ", "", "x RECEIPT=1 y", "x RECEIPT=2\t3 y", "x RECEIPT= y", "RECEIPT=1 RECEIPT=\n"]
-    rows = [(0, kind, 1, f"RECEIPT={kind == 'golden'}") for kind in ("golden", "first", "second")] + [(1, "other", 1, "a")]
+    rows = [(0, "golden", 1, "RECEIPT=x"), (0, "first", 1, "RECEIPT=1"), (0, "second", 1, "RECEIPT=1"), (1, "?", 1, "")]
     for run in range(2, 30):
         for kind in rng.sample(["golden", "first", "second"], rng.choice([1, 2, 3, 3])):
             rows += [(run, kind, number, rng.choice(lines)) for number in rng.sample(range(1, 5), 3)]
@@ -218,7 +229,8 @@ def tables(keyring):
     manifest = _manifest(rng)
     receipts = _receipts(brute_force.totals(manifest))
     keys = [keyring.key_row(name, name) for name in ("current", "revoked", "staged")]
-    keys += [("no algorithm", "", "x", "current", "unreadable"), ("staged twice", *keyring.key_row("staged", "Current")[1:])]
+    keys.append(("no algorithm", "", "x", "current", "unreadable"))
+    keys.append(("staged twice", *keyring.key_row("staged", "Current")[1:]))
     return {
         "build_manifest": manifest,
         "manifest_files": list(CSV_FILES.items()),

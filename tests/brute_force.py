@@ -162,7 +162,8 @@ def parse_request(submission):
         request.token = token
     if not request.error:
         request.signature = signature
-        request.payload = _text(request.descriptor) if isinstance(request.descriptor, str) else canonical(request.descriptor)
+        as_sent = isinstance(request.descriptor, str)
+        request.payload = _text(request.descriptor) if as_sent else canonical(request.descriptor)
     return request
 
 
@@ -172,7 +173,7 @@ def verifies(payload, signature, certificate):
         content, anchor = Path(folder, "content"), Path(folder, "anchor")
         content.write_bytes(payload.encode())
         anchor.write_text(certificate)
-        trust = ["-certfile", anchor, "-CAfile", anchor, "-no-CApath", "-no-CAstore", "-purpose", "any", "-no_check_time"]
+        trust = ["-certfile", anchor, "-CAfile", anchor, *"-no-CApath -no-CAstore -purpose any -no_check_time".split()]
         command = ["cms", "-verify", "-binary", "-inform", "PEM", "-content", content, *trust]
         return openssl(*command, data=signature.encode()).returncode == 0
 
@@ -204,7 +205,8 @@ def valid_requests(dataset):
 
 @cache
 def _certificate_ids(certificate):
-    shown = openssl("x509", "-noout", "-serial", "-ext", "subjectKeyIdentifier", data=certificate.encode()).stdout.decode()
+    command = ["x509", "-noout", "-serial", "-ext", "subjectKeyIdentifier"]
+    shown = openssl(*command, data=certificate.encode()).stdout.decode()
     return {int(digits.replace(":", ""), 16) for digits in re.findall(r"[0-9A-F:]{16,}", shown)}
 
 

@@ -17,7 +17,7 @@ class _Wire:
         head, _, content = self.sent.partition(b"\r\n\r\n")
         self.sent = b""
         status, text = self.respond(head.decode(), content)
-        return io.BytesIO(b"HTTP/1.1 %d X\r\nContent-Length: %d\r\n\r\n%s" % (status, len(text.encode()), text.encode()))
+        return io.BytesIO(f"HTTP/1.1 {status} X\r\nContent-Length: {len(text.encode())}\r\n\r\n{text}".encode())
 
     def close(self):
         pass

@@ -46,7 +46,9 @@ def assert_same_rows(actual, expected):
     )
 
 
-def build(entry_id, bundle_id="B1", size="10", at="2025-03-01T12:00:00Z", component="C1", version="1.0.0", follows=None):
+def build(
+    entry_id, bundle_id="B1", size="10", at="2025-03-01T12:00:00Z", component="C1", version="1.0.0", follows=None
+):
     return entry_id, bundle_id, component, version, size, "BUILD", follows, at
 
 

@@ -27,7 +27,8 @@ def assert_quantiles_hold(row, sizes):
 
 def test_size_quantiles(dataset):
     sized = (build for build in brute_force.survivors(brute_force.manifest(dataset)) if build.size_bytes is not None)
-    groups, rows = brute_force.grouped(sized, lambda build: build.component_id), dataset.run(artifacts.approx_size_quantiles)
+    groups = brute_force.grouped(sized, lambda build: build.component_id)
+    rows = dataset.run(artifacts.approx_size_quantiles)
     assert len(rows) == len(groups)
     for row in rows:
         assert_quantiles_hold(row, [build.size_bytes for build in groups[row.component_id]])
@@ -35,7 +36,7 @@ def test_size_quantiles(dataset):
 
 def test_size_quantiles_of_a_group_far_larger_than_the_sketch(spark):
     sizes = range(2**60, 2**60 + 900_000, 3)
-    builds = spark.range(sizes.start, sizes.stop, sizes.step).select(F.lit("C").alias("component_id"), F.col("id").alias("size_bytes"))
+    builds = spark.range(sizes.start, sizes.stop, sizes.step).selectExpr("'C' AS component_id", "id AS size_bytes")
     assert_quantiles_hold(estimates.size_quantiles(builds).first(), sizes)
 
 
@@ -62,7 +63,8 @@ def test_component_reach(dataset):
 def test_reach_over_a_range_of_months(spark, awkward):
     _, exact = awkward.sql(f"""
         WITH {RECONCILED} SELECT component_id, count(DISTINCT bundle_id) FROM builds
-        WHERE recorded_time >= '2025-06-01' AND recorded_time < '2025-08-01' AND component_id IS NOT NULL GROUP BY ALL""")
+        WHERE recorded_time >= '2025-06-01' AND recorded_time < '2025-08-01' AND component_id IS NOT NULL
+        GROUP BY component_id""")
     sketches = estimates.reach_sketches(Inputs(spark, str(awkward.folder)).manifest)
     assert_same_rows(estimates.reach_between(sketches, "2025-06", "2025-07"), exact)
 
@@ -82,7 +84,8 @@ def test_withdrawal_risk_predicts_without_looking_ahead(spark, sample, tmp_path)
     assert abs(statistics.mean(row.risk - row.cancelled for row in rows)) <= 0.03
 
     _, known_then = sample.sql(f"""
-        WITH {RECONCILED} SELECT * EXCLUDE (recorded_time, copies) REPLACE (size_bytes::VARCHAR AS size_bytes) FROM records
+        WITH {RECONCILED}
+        SELECT * EXCLUDE (recorded_time, copies) REPLACE (size_bytes::VARCHAR AS size_bytes) FROM records
         WHERE record_type = 'BUILD' OR recorded_time < '{CUTOFF}'""")
     blind = Dataset.of(spark, tmp_path, build_manifest=known_then).run(predictions.withdrawal_risk_model)
     assert_same_rows([(*row[:4], row.risk) for row in blind], [(*row[:4], row.risk) for row in rows])
@@ -101,7 +104,8 @@ def test_size_estimates_cover_the_missing_and_the_holdout(awkward):
     _, expected = awkward.sql(f"""
         WITH {RECONCILED}
         SELECT entry_id, bundle_id, component_id, version, if(size_bytes IS NULL, 'MISSING', 'HOLDOUT'), size_bytes,
-            component_id IN (SELECT component_id FROM builds WHERE size_bytes > 0 AND recorded_time < '{CUTOFF}') IS TRUE
+            (component_id IN (SELECT component_id FROM builds WHERE size_bytes > 0 AND recorded_time < '{CUTOFF}'))
+                IS TRUE
         FROM survivors WHERE size_bytes IS NULL OR (size_bytes > 0 AND recorded_time >= '{CUTOFF}')""")
     rows = awkward.run(predictions.size_estimate_model)
     assert_same_rows([row[:7] for row in rows], expected)
@@ -109,7 +113,8 @@ def test_size_estimates_cover_the_missing_and_the_holdout(awkward):
 
 
 def test_size_estimates_are_close_on_the_holdout(sample):
-    holdout = [row for row in sample.run(predictions.size_estimate_model) if row.role == "HOLDOUT" and row.known_component]
+    rows = sample.run(predictions.size_estimate_model)
+    holdout = [row for row in rows if row.role == "HOLDOUT" and row.known_component]
     assert statistics.median(abs(row.estimated_bytes / row.size_bytes - 1) for row in holdout) <= 0.05
 
 
@@ -136,7 +141,8 @@ def test_a_change_of_habit_stands_out(spark, tmp_path):
 
 def test_sender_days_account_for_all_their_requests(awkward):
     rows = awkward.run(predictions.sender_anomaly_model)
-    later = (r for r in brute_force.requests(awkward) if r.received_at and r.received_at.date() >= min(row.day for row in rows))
+    first_day = min(row.day for row in rows)
+    later = (r for r in brute_force.requests(awkward) if r.received_at and r.received_at.date() >= first_day)
     days = brute_force.grouped(later, lambda r: (r.sender, r.received_at.date()))
     expected = [(*key, len(sent), sum(r.outcome == "ACCEPTED" for r in sent)) for key, sent in days.items()]
     assert_same_rows([(*row[:3], row.accepted) for row in rows], expected)

@@ -113,7 +113,8 @@ def test_signature_reuse(dataset):
         tokens, senders = {r.token for r in uses}, {r.sender for r in uses} - {None}
         accepted = sum(r.outcome == "ACCEPTED" for r in uses)
         if len(tokens) > 1:
-            expected.append((sha256(signature), len(uses), len(tokens), len(senders), uses[0].seq, uses[0].token, accepted))
+            first = uses[0].seq, uses[0].token
+            expected.append((sha256(signature), len(uses), len(tokens), len(senders), *first, accepted))
     assert_same_rows(dataset.run(gateway.signature_reuse), expected)
 
 

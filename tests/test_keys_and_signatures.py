@@ -37,7 +37,8 @@ def test_damaged_signatures_get_the_verdict_of_the_command(keyring):
     # The damage is made up for the test. It favours the framing, which the binding takes apart.
     rng, certificate = random.Random(3), keyring.certificate("current")
     der = base64.b64decode("".join(keyring.sign("d").splitlines()[1:-1]))
-    edits = [(at, change) for at in range(70) for change in (1, 255)] + [(rng.randrange(len(der)), 128) for _ in range(150)]
+    edits = [(at, change) for at in range(70) for change in (1, 255)]
+    edits += [(rng.randrange(len(der)), 128) for _ in range(150)]
     damaged = [to_pem(der[:at] + bytes([(der[at] + change) & 255]) + der[at + 1 :]) for at, change in edits]
     damaged += [to_pem(der + b"\0"), to_pem(der[:-1]), to_pem(b"\x30"), "text before\n" + to_pem(der) + "and after"]
     with ThreadPoolExecutor(8) as pool:
@@ -69,7 +70,8 @@ def test_the_private_key_stays_out_of_the_plan(spark, keyring, capsys):
 
 
 @pytest.mark.parametrize(
-    "keys", [[], [CURRENT, ("k2", *CURRENT[1:])], [("", *CURRENT[1:]), ("k", "", "x", "current"), (*CURRENT[:3], "Current")]]
+    "keys",
+    [[], [CURRENT, ("k2", *CURRENT[1:])], [("", *CURRENT[1:]), ("k", "", "x", "current"), (*CURRENT[:3], "Current")]],
 )
 def test_exactly_one_key_must_be_usable(spark, keys):
     with pytest.raises(SigningKeyError):

@@ -35,7 +35,8 @@ def test_load(dataset):
 
 
 def test_each_bad_file_has_its_reason(awkward):
-    assert_same_rows([(row.file_name, row.reason) for row in awkward.run(steps.manifest_csv_scan) if row.reason], REJECTIONS)
+    rows = awkward.run(steps.manifest_csv_scan)
+    assert_same_rows([(row.file_name, row.reason) for row in rows if row.reason], REJECTIONS)
 
 
 def test_randomly_damaged_files(spark):
@@ -70,7 +71,8 @@ def test_loading_a_folder_replaces_the_snapshot_and_lists_bad_files(spark, tmp_p
 
 
 def test_large_manifest_reader_binds_by_name_and_refuses_other_headers(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("extra;" + ";".join(reversed(HEADER.split(","))) + '\nx;t;;BUILD;012;1;C;"B""1";E\n')
+    reordered = ";".join(reversed(HEADER.split(",")))
+    (tmp_path / "a.csv").write_text(f'extra;{reordered}\nx;t;;BUILD;012;1;C;"B""1";E\n')
     rows = manifest_csv.read_large_manifest(spark, str(tmp_path), sep=";")
     assert_same_rows(rows, [("E", 'B"1', "C", "1", "012", "BUILD", None, "t")])
     (tmp_path / "b.csv").write_text(HEADER.replace(",", ";") + ";extra\n1;2;3;4;5;6;7;8;9\n")
@@ -104,7 +106,9 @@ def test_merge_updates_the_stored_tables_once(spark, tmp_path):
     assert_same_rows(jobs.merge_exports(files, state), changes_between(stored, merged))
     assert jobs.merge_exports(files, state).isEmpty()
     assert state.manifest.read().count() == len(brute_force.records(merged))
-    assert_same_rows(state.bundles.read(), [(bundle, *total) for bundle, total in brute_force.totals(merged).items()])
+    sized = Counter(build.bundle_id for build in brute_force.survivors(merged) if build.size_bytes is not None)
+    expected = [(bundle, *total, sized[bundle]) for bundle, total in brute_force.totals(merged).items()]
+    assert_same_rows(state.bundles.read(), expected)
     assert_same_rows(state.rejected_files.read(), [("bad", "BAD_HEADER")])
 
 

@@ -87,7 +87,8 @@ def test_a_revoked_key_publishes_nothing(spark, state, gateway, keyring):
     with pytest.raises(DeliveryError, match="UNTRUSTED_SIGNATURE"):
         publisher.publish(bundles(spark, "B"), state, keyring.files("revoked"), gateway)
     assert state.receipts.read().isEmpty() and gateway.state.ledger.read().isEmpty()
-    assert_same_rows(state.failures.read().select("bundle_id", "http_status", "error"), [("B", 400, "UNTRUSTED_SIGNATURE")])
+    failures = state.failures.read().select("bundle_id", "http_status", "error")
+    assert_same_rows(failures, [("B", 400, "UNTRUSTED_SIGNATURE")])
 
 
 def test_publishing_again_replaces_only_live_revoked_receipts_and_only_once(spark, state, gateway, keyring):
@@ -111,8 +112,9 @@ def test_recovering_receipts_twice_adds_nothing(spark, awkward, state):
 
 def test_delivery_over_http_logs_every_answer_and_stores_the_good_ones(spark, state, keyring):
     remote = HttpGateway("https://gateway.invalid/base/", connections=2, connect=fake_http.ScriptedGateway())
+    names = ["a", "silent", "busy", "confused", "é"]
     with pytest.raises(DeliveryError, match="3 deliveries"):
-        publisher.publish(bundles(spark, "a", "silent", "busy", "confused", "é"), state, keyring.files("current"), remote)
+        publisher.publish(bundles(spark, *names), state, keyring.files("current"), remote)
     stored = state.receipts.read().select("bundle_id", "publication_id", "key_id")
     assert_same_rows(stored, [(name, f"id of token-{name}", "remote") for name in "aé"])
     failures = [("silent", "NO_RESPONSE"), ("busy", "HTTP_ERROR"), ("confused", "BAD_RECEIPT")]

@@ -14,7 +14,8 @@ NEW_ID = re.compile("pub_[0-9a-f]{24}")
 
 @cache
 def facts(dataset):
-    totals = {bundle: total for bundle, total in brute_force.totals(brute_force.manifest(dataset)).items() if bundle is not None}
+    totals = brute_force.totals(brute_force.manifest(dataset))
+    totals.pop(None, None)
     stored = {receipt.bundle_id: receipt for receipt in dataset.rows("stored_receipts")}
     descriptors = {bundle: brute_force.descriptor(bundle, *total) for bundle, total in totals.items()}
     return SimpleNamespace(
@@ -53,7 +54,8 @@ def test_first_run_from_files(awkward):
 def test_incremental_run(dataset):
     known, rows = facts(dataset), dataset.run(publishing.publish_incremental)
     assert_receipts_are_right(rows, known)
-    expected = [(bundle, "STORED", r.publication_id) for bundle, r in known.stored.items() if bundle in known.descriptors]
+    live = known.stored.keys() & known.descriptors.keys()
+    expected = [(bundle, "STORED", known.stored[bundle].publication_id) for bundle in live]
     for bundle in known.pending:
         prior_id = known.ledger.get(f"token-{bundle}")
         expected.append((bundle, "REPLAYED" if prior_id else "NEW", prior_id))
@@ -80,17 +82,18 @@ def test_continuous_publishing(awkward):
 def test_publishing_again_after_a_revocation(awkward):
     known, rows = facts(awkward), awkward.run(publishing.resign_after_rotation)
     expected = [
-        (bundle, "revoked", old.publication_id, f"token-{bundle}@current", "current", text, text != old.descriptor, "PUBLISHED")
+        (bundle, "revoked", old.publication_id, f"token-{bundle}@current", "current", text, text != old.descriptor)
         for bundle, old in known.stored.items()
         if old.key_id == "revoked" and (text := known.descriptors.get(bundle))
     ]
-    assert_same_rows([row[:-1] for row in rows], expected)
+    assert_same_rows([row[:-1] for row in rows], [(*row, "PUBLISHED") for row in expected])
     assert all(row.publication_id == known.ledger.get(row.request_token, row.publication_id) for row in rows)
 
 
 def test_outbox(awkward, tmp_path):
     known, rows = facts(awkward), awkward.run(publishing.sign_descriptors)
-    assert_same_rows([row[:4] for row in rows], [(b, f"token-{b}", "current", text) for b, text in known.pending.items()])
+    expected = [(bundle, f"token-{bundle}", "current", text) for bundle, text in known.pending.items()]
+    assert_same_rows([row[:4] for row in rows], expected)
     for row in rows:
         members = [(name, row[name]) for name in ("descriptor", "signature", "request_token")]
         assert row.verified and list(json.loads(row.request_body).items()) == members

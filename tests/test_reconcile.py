@@ -16,7 +16,7 @@ RULES = {
     "an entry id is no key": ([build("E"), build("E", at=EARLIER)], [("B1", 2, 20)]),
     "one withdrawal cancels every build of its id": ([build("E"), build("E", "B2"), withdrawal("E")], []),
     "a withdrawal is final wherever it is filed": ([build("E"), withdrawal("E", "B2", EARLIER), withdrawal("W-E")], []),
-    "a build without an id outlives empty withdrawals": ([build(None), withdrawal(""), withdrawal(None)], [("B1", 1, 10)]),
+    "a null id outlives empty withdrawals": ([build(None), withdrawal(""), withdrawal(None)], [("B1", 1, 10)]),
     "but not a real one": ([build(None), build("", "B2"), withdrawal("other")], [("B2", 1, 10)]),
     "a build cancels nothing": ([build("E"), build("F", follows="E")], [("B1", 2, 20)]),
     "only the final total must fit": (

@@ -1,5 +1,6 @@
 """The properties that let jobs grow: ranks across partitions, long walks, split hot keys and lean plans."""
 
+import math
 import random
 
 import pytest
@@ -64,10 +65,14 @@ def test_ranks_run_through_all_partitions_and_through_a_filter(strained):
 
 def test_percentiles_of_groups_that_span_partitions(strained):
     rng = random.Random(4)
-    groups = {"wide": [rng.randrange(10**6) for _ in range(3000)], "flat": [7] * 2000 + [9] * 300, None: [2, 1], "one": [5]}
+    groups = {"wide": rng.choices(range(10**6), k=3000), "flat": [7] * 2000 + [9] * 300, None: [2, 1], "one": [5]}
     rows = [(group, value, place) for group, values in groups.items() for place, value in enumerate(values)]
-    found = ordering.exact_percentiles(strained.createDataFrame(rows, "g string, v long, id long"), ["g"], "v", {"a": 50, "b": 90})
-    expected = [(g, len(v), *(sorted(v)[-(-len(v) * percent // 100) - 1] for percent in (50, 90))) for g, v in groups.items()]
+    values = strained.createDataFrame(rows, "group string, value long, id long")
+    found = ordering.exact_percentiles(values, ["group"], "value", {"median": 50, "tail": 90})
+    expected = [
+        (group, len(values), *(sorted(values)[math.ceil(len(values) * percent / 100) - 1] for percent in (50, 90)))
+        for group, values in groups.items()
+    ]
     assert_same_rows(found.drop("first_rank"), expected)
 
 

@@ -91,7 +91,8 @@ def test_csv_files_are_taken_in_once(spark, feed, tmp_path):
 def test_a_repeated_batch_of_requests_keeps_its_outcomes(spark, feed, keyring, tmp_path):
     state, certificate = GatewayState(spark, str(tmp_path / "state")), keyring.certificate("current")
     signers = enumerate(["revoked", "current", "revoked"])
-    stream = feed.land([request_at(seq, 0, body("d", keyring.sign("d", key), "t")) for seq, key in signers], schemas.SUBMISSIONS)
+    requests = [request_at(seq, 0, body("d", keyring.sign("d", key), "t")) for seq, key in signers]
+    stream = feed.land(requests, schemas.SUBMISSIONS)
     # A file in the way of the answers stops the batch after the ledger has been written.
     blocker = Path(state.answers.path)
     blocker.parent.mkdir()
@@ -102,7 +103,8 @@ def test_a_repeated_batch_of_requests_keeps_its_outcomes(spark, feed, keyring, t
     blocker.unlink()
 
     feed.run_with_a_stop(lambda: gateway.admit_continuously(stream, state, certificate))
-    expected = [(0, "UNTRUSTED_SIGNATURE", None), (1, "ACCEPTED", entry.publication_id), (2, "REPLAYED", entry.publication_id)]
+    minted = entry.publication_id
+    expected = [(0, "UNTRUSTED_SIGNATURE", None), (1, "ACCEPTED", minted), (2, "REPLAYED", minted)]
     assert_same_rows(state.answers.read().select("seq", "outcome", "publication_id"), expected)
     assert state.ledger.read().collect() == [entry]
 
@@ -124,7 +126,8 @@ def test_a_late_request_joins_two_sessions(spark, feed, tmp_path):
 
 def test_windows_count_a_repeated_batch_once(spark, feed, keyring, tmp_path):
     state = GatewayState(spark, str(tmp_path / "state"))
-    stream = feed.land([request_at(1, 0, "{"), request_at(2, 1, body("d", keyring.sign("d"), "t"))], schemas.SUBMISSIONS)
+    requests = [request_at(1, 0, "{"), request_at(2, 1, body("d", keyring.sign("d"), "t"))]
+    stream = feed.land(requests, schemas.SUBMISSIONS)
     feed.run_with_a_stop(lambda: gateway.watch_rejections(stream, state, keyring.certificate("current")))
     expected = [(NOON - timedelta(minutes=15 * back), 2, 1, 0, 0.5) for back in range(4)]
     assert_same_rows(gateway.rejection_rates_table(state).read(), expected)

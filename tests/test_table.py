@@ -73,7 +73,8 @@ def test_merges_apply_in_order_and_are_folded_in_time(table, rows, monkeypatch):
         table.merge(rows(*changes.items()).withColumn("deleted", F.isnull("value")))
         expected = {key: value for key, value in {**expected, **changes}.items() if value is not None}
         assert_same_rows(table.read(), expected.items())
-    assert [c.kind for c in commits.history(table.spark, table.path)] == ["full", "changes", "changes", "full", "changes"]
+    kinds = [commit.kind for commit in commits.history(table.spark, table.path)]
+    assert kinds == ["full", "changes", "changes", "full", "changes"]
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipseal.jobs.state import GatewayState
-from shipseal.operators import admission, ledger
+from shipseal.operators import admission, ledger, requests
 from shipseal.scratch import materialize
 from shipseal.sources import ledger_json
 
@@ -21,14 +21,20 @@ class Admission(NamedTuple):
     publications: int
 
 
-def admit(submissions: DataFrame, state: GatewayState, certificate: str, batch: str | None = None) -> Admission:
+def admit(
+    submissions: DataFrame, state: GatewayState, certificate: str, batch: str | None = None, small: bool = False
+) -> Admission:
     """Admit requests (``seq``, ``body``) under the trusted PEM ``certificate``, and store an answer to each.
 
     The ledger is written before the answers, so no receipt is given for an entry that could still be lost. Requests
     handed in again are replayed. With a ``batch`` name they get their first outcomes again and are stored once.
+    If the batch is ``small`` next to the ledger, its tokens are read ahead, which spares the ledger a shuffle.
     """
-    decisions = admission.decide(submissions, state.ledger.read(before=batch), certificate, salt=state.folder)
-    decisions = materialize(decisions)
+    known = state.ledger.read(before=batch)
+    if small:
+        tokens = materialize(requests.parse_requests(submissions).select("request_token").distinct())
+        known = known.join(tokens, "request_token", "left_semi")
+    decisions = materialize(admission.decide(submissions, known, certificate, salt=state.folder))
     state.ledger.append(admission.new_entries(decisions), batch)
     state.answers.append(decisions, batch)
     publications = state.ledger.read().count()

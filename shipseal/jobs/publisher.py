@@ -55,7 +55,8 @@ def send_pending(bundles: DataFrame, state: PublisherState, key_files: KeyFiles,
     A bundle without an id is listed as a failure and not sent. A refused or unanswered delivery is listed too, and
     raises DeliveryError once all other receipts are stored.
     """
-    releases = receipts.pending(bundles, state.receipts.read(), gateway.current_key_id())
+    # Probing the receipts with the bundles first leaves them unshuffled when the bundles are few.
+    releases = receipts.pending(bundles, receipts.published(bundles, state.receipts.read()), gateway.current_key_id())
     attempts = deliveries.with_obstacle(deliver(releases, state, key_files, gateway))
     state.receipts.insert(deliveries.earned_receipts(attempts))
     unnamed = bundles.where(F.isnull("bundle_id")).select(F.lit("NO_BUNDLE_ID").alias("reason"))
@@ -67,7 +68,7 @@ def deliver(releases: DataFrame, state: PublisherState, key_files: KeyFiles, gat
     """Sign and submit releases, append every answer to the delivery log, and return the new rows of the log."""
     releases, counts = materialize_counting(releases, releases=F.lit(True))
     requests = signing.sign(releases, key_files).drop("signature")
-    log = state.deliveries.read()
+    log = state.deliveries.read_newest()
     if not counts["releases"]:
         return log.limit(0)
     next_id = log.agg(F.zeroifnull(F.max("attempt_id")) + 1).first()[0]

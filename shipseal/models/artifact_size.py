@@ -24,10 +24,9 @@ def fit(builds: DataFrame, cutoff: Column, folder: str) -> str:
     training = builds.where((F.col("size_bytes") > 0) & (F.col("recorded_time") < cutoff))
     with commits.new_commit(spark, folder) as path:
         versions = training.groupBy("component_id", "version").agg(_median("size_bytes").alias("version_bytes"))
-        versions.write.parquet(f"{path}/versions")
-        components = spark.read.parquet(f"{path}/versions").groupBy("component_id")
-        components.agg(_median("version_bytes").alias("component_bytes")).write.parquet(f"{path}/components")
-        overall = spark.read.parquet(f"{path}/components").agg(_median("component_bytes")).first()[0]
+        versions = store.save_table(versions, path, "versions")
+        components = versions.groupBy("component_id").agg(_median("version_bytes").alias("component_bytes"))
+        overall = store.save_table(components, path, "components").agg(_median("component_bytes")).first()[0]
         store.save_parameters(spark, path, overall_bytes=overall or 1.0)
     return path
 
@@ -37,7 +36,7 @@ def score(builds: DataFrame, model_path: str) -> DataFrame:
     spark = builds.sparkSession
     described = builds
     for level, key in (("versions", ["component_id", "version"]), ("components", ["component_id"])):
-        described = lookup(described, spark.read.parquet(f"{model_path}/{level}").dropna(subset=key), key)
+        described = lookup(described, store.load_table(spark, model_path, level).dropna(subset=key), key)
     overall = F.lit(store.load_parameters(spark, model_path)["overall_bytes"])
     return described.select(
         *builds.columns,

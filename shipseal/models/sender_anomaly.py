@@ -1,8 +1,8 @@
 """How far a sender's day departs from its habits, which may mean a stolen key or a broken agent.
 
 A sender's profile is its daily volume and its mix of request kinds, both pulled towards those of all senders when
-it has little history. A day's score is the deviance of its counts under that profile: Poisson for the volume and
-multinomial for the mix. On an ordinary day it follows about a chi-squared law with six degrees of freedom.
+it has little history. A day's score is the deviance of its counts under that profile. Volume counts either way, and
+is scaled by how much it ordinarily swings; a kind of request counts only when there is more of it than usual.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,11 @@ from shipseal.operators import admission, requests, signing
 from shipseal.operators.joins import lookup
 from shipseal.sources import commits
 
-KINDS = ("invalid", "revoked_key", "foreign_key", "bad_signature", "replayed", "accepted")
-# An ordinary day scores above this about once in 100,000.
-ALARM_SCORE = 33.1
+WARNING_KINDS = ("invalid", "revoked_key", "foreign_key", "bad_signature", "replayed")
+KINDS = (*WARNING_KINDS, "accepted")
+# A day is anomalous if it scores above this share of the days learnt from, and above what chance alone gives.
+_ORDINARY_SHARE = 0.99
+_LEAST_ALARM_SCORE = 25.0
 _PRIOR_REQUESTS = 10
 _PRIOR_DAYS = 0.1
 
@@ -40,38 +42,49 @@ def daily_activity(submissions: DataFrame, keys: DataFrame, ledger: DataFrame) -
     )
 
 
+def _deviance(observed: Column, expected: Column) -> Column:
+    return 2 * (F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0) - (observed - expected))
+
+
+def _scored(activity: DataFrame, profiles: DataFrame, fleet: dict) -> DataFrame:
+    seen, volume = F.zeroifnull("usual.requests"), F.col("requests")
+    usual_volume = (seen + _PRIOR_DAYS * fleet["volume"]) / (F.zeroifnull("usual.days") + _PRIOR_DAYS)
+    signals = {"volume": _deviance(volume, usual_volume) / (1 + fleet["swing"] * usual_volume)}
+    for kind in WARNING_KINDS:
+        share = (F.zeroifnull(f"usual.{kind}") + _PRIOR_REQUESTS * fleet["shares"][kind]) / (seen + _PRIOR_REQUESTS)
+        signals[kind] = _deviance(F.greatest(kind, volume * share), volume * share)
+    named = (F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in signals.items())
+    return lookup(activity, profiles, "sender").select(
+        *activity.columns,
+        usual_volume.alias("usual_requests"),
+        sum(signals.values()).alias("score"),
+        F.greatest(*named)["name"].alias("main_signal"),
+    )
+
+
 def fit(activity: DataFrame, folder: str) -> str:
     """Save the profiles of the senders in ``activity``, and return the model's path."""
     spark = activity.sparkSession
     totals = [F.count("*").alias("days"), *(F.zeroifnull(F.sum(name)).alias(name) for name in ("requests", *KINDS))]
+    # The squared relative spread of a sender's daily volume, beyond that of a Poisson count.
+    swing = (F.variance("requests") - F.avg("requests")) / F.avg("requests") ** 2
     with commits.new_commit(spark, folder) as path:
-        activity.groupBy("sender").agg(F.struct(*totals).alias("usual")).write.parquet(f"{path}/senders")
-        fleet = activity.agg(*totals).first()
-        shares = {kind: (fleet[kind] + 1) / (fleet.requests + len(KINDS)) for kind in KINDS}
-        store.save_parameters(spark, path, volume=(fleet.requests + 1) / (fleet.days + 1), shares=shares)
+        profiles = activity.groupBy("sender").agg(F.struct(*totals).alias("usual"), swing.alias("swing"))
+        profiles = store.save_table(profiles, path, "senders")
+        overall = activity.agg(*totals).first()
+        fleet = {
+            "volume": (overall.requests + 1) / (overall.days + 1),
+            "shares": {kind: (overall[kind] + 1) / (overall.requests + len(KINDS)) for kind in KINDS},
+            "swing": max(0.0, profiles.agg(F.zeroifnull(F.avg("swing"))).first()[0]),
+        }
+        ordinary = _scored(activity, profiles, fleet).approxQuantile("score", [_ORDINARY_SHARE], 0.001)
+        store.save_parameters(spark, path, alarm_score=max([_LEAST_ALARM_SCORE, *ordinary]), **fleet)
     return path
 
 
-def _deviance(observed: Column, expected: Column) -> Column:
-    return 2 * (F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0) - (observed - expected))
-
-
 def score(activity: DataFrame, model_path: str) -> DataFrame:
     """Add each day's ``score``, whether that is ``anomalous``, and the ``main_signal`` that contributes most."""
     spark = activity.sparkSession
     fleet = store.load_parameters(spark, model_path)
-    seen, volume = F.zeroifnull("usual.requests"), F.col("requests")
-    usual_volume = (seen + _PRIOR_DAYS * fleet["volume"]) / (F.zeroifnull("usual.days") + _PRIOR_DAYS)
-    signals = {"volume": _deviance(volume, usual_volume)}
-    for kind, fleet_share in fleet["shares"].items():
-        usual_share = (F.zeroifnull(f"usual.{kind}") + _PRIOR_REQUESTS * fleet_share) / (seen + _PRIOR_REQUESTS)
-        signals[kind] = _deviance(F.col(kind), volume * usual_share)
-    named = (F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in signals.items())
-    strongest = F.greatest(*named)
-    scored = lookup(activity, spark.read.parquet(f"{model_path}/senders"), "sender").select(
-        *activity.columns,
-        usual_volume.alias("usual_requests"),
-        sum(signals.values()).alias("score"),
-        strongest["name"].alias("main_signal"),
-    )
-    return scored.withColumn("anomalous", F.col("score") > ALARM_SCORE)
+    scored = _scored(activity, store.load_table(spark, model_path, "senders"), fleet)
+    return scored.withColumn("anomalous", F.col("score") > fleet["alarm_score"])

@@ -1,15 +1,25 @@
-"""A saved model is a folder. Its large parts are Parquet tables, and these are its small ones."""
+"""A saved model is a folder: Parquet tables for what grows with the data, and JSON for the rest."""
 
 import json
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shipseal import storage
 
 _log = logging.getLogger(__name__)
 
 
+def save_table(rows: DataFrame, model_path: str, name: str) -> DataFrame:
+    """Write a part of a model, and return it as stored."""
+    rows.write.parquet(f"{model_path}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{model_path}/{name}")
+
+
+def load_table(spark: SparkSession, model_path: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{model_path}/{name}")
+
+
 def save_parameters(spark: SparkSession, model_path: str, **parameters: object) -> None:
     storage.write_bytes(spark, f"{model_path}/parameters.json", json.dumps(parameters).encode())
 

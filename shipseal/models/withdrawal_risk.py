@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shipseal.models import store
 from shipseal.operators.joins import lookup
+from shipseal.scratch import materialize
 from shipseal.sources import commits
 
 # A component's own withdrawal rate counts as much as the overall one once it has this many builds.
@@ -15,36 +16,53 @@ _PRIOR_BUILDS = 15
 _OVERNIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 
 
-def _features(builds: Column, withdrawn: Column, base_rate: float) -> Column:
-    """The component's smoothed log-odds, and whether the build is a pre-release, ran overnight or follows another."""
-    rate = (withdrawn + _PRIOR_BUILDS * base_rate) / (builds + _PRIOR_BUILDS)
+def _traits() -> Column:
+    """Whether a build is a pre-release, ran overnight, and follows another build, as an array of zeros and ones."""
     utc_hour = F.pmod(F.floor(F.unix_seconds("recorded_time") / 3600), F.lit(24))
     traits = (F.col("version").contains("-"), utc_hour.isin(*_OVERNIGHT_HOURS), F.col("supersedes_id") != "")
-    return F.array(F.round(F.log(rate / (1 - rate)), 1), *(trait.eqNullSafe(True).cast("double") for trait in traits))
+    return F.array(*(trait.eqNullSafe(True).cast("int") for trait in traits))
+
+
+def _log_odds(builds: Column, withdrawn: Column, base_rate: float) -> Column:
+    """A component's smoothed odds of withdrawal, to one decimal."""
+    rate = (withdrawn + _PRIOR_BUILDS * base_rate) / (builds + _PRIOR_BUILDS)
+    return F.round(F.log(rate / (1 - rate)), 1)
+
+
+def _features(log_odds: Column, traits: Column) -> Column:
+    return array_to_vector(F.array_prepend(traits.cast("array<double>"), log_odds))
 
 
 def fit(builds: DataFrame, cutoff: Column, folder: str) -> str:
     """Fit on what was known of ``builds`` (with their fate) before ``cutoff``, and return the saved model's path.
 
     A training build's own fate is left out of its component's rate. The features take a few thousand values at most,
-    so the regression iterates over weighted combinations, not over builds.
+    so the regression iterates over one small partition of weighted combinations, not over builds.
     """
     spark = builds.sparkSession
     label = (F.col("withdrawn_at") < cutoff).eqNullSafe(True).cast("int")
-    training = builds.where(F.col("recorded_time") < cutoff).withColumn("label", label)
+    training = builds.where(F.col("recorded_time") < cutoff)
+    tally = materialize(training.groupBy("component_id", _traits().alias("traits"), label.alias("label")).count())
+    history = tally.groupBy("component_id").agg(
+        F.sum("count").alias("builds"), F.sum(F.col("count") * F.col("label")).alias("withdrawn")
+    )
     with commits.new_commit(spark, folder) as path:
-        history = training.groupBy("component_id").agg(F.count("*").alias("builds"), F.sum("label").alias("withdrawn"))
-        history.write.parquet(f"{path}/components")
-        history = spark.read.schema(history.schema).parquet(f"{path}/components")
+        history = store.save_table(history, path, "components")
         total, withdrawn = history.agg(F.zeroifnull(F.sum("builds")), F.zeroifnull(F.sum("withdrawn"))).first()
         base_rate = (withdrawn + 1) / (total + 2)
         learnable = 0 < withdrawn < total
         if learnable:
-            features = _features(F.col("builds") - 1, F.col("withdrawn") - F.col("label"), base_rate)
-            cells = lookup(training, history, "component_id").groupBy(features.alias("features"), "label").count()
-            cells = cells.repartition(1).sortWithinPartitions("features", "label")
-            regression = LogisticRegression(weightCol="count", regParam=1 / total, tol=1e-5)
-            regression.fit(cells.withColumn("features", array_to_vector("features"))).save(f"{path}/regression")
+            log_odds = _log_odds(F.col("builds") - 1, F.col("withdrawn") - F.col("label"), base_rate)
+            combinations = (
+                lookup(tally, history, "component_id")
+                .groupBy(log_odds.alias("log_odds"), "traits", "label")
+                .agg(F.sum("count").alias("weight"))
+                .repartition(1)
+                .sortWithinPartitions("log_odds", "traits", "label")
+                .withColumn("features", _features(F.col("log_odds"), F.col("traits")))
+            )
+            regression = LogisticRegression(weightCol="weight", regParam=1 / total, tol=1e-5)
+            regression.fit(combinations).save(f"{path}/regression")
         store.save_parameters(spark, path, base_rate=base_rate, learnable=learnable)
     return path
 
@@ -55,10 +73,10 @@ def score(builds: DataFrame, model_path: str) -> DataFrame:
     parameters = store.load_parameters(spark, model_path)
     if not parameters["learnable"]:
         return builds.withColumn("risk", F.lit(parameters["base_rate"]))
-    features = _features(F.zeroifnull("builds"), F.zeroifnull("withdrawn"), parameters["base_rate"])
-    described = lookup(builds, spark.read.parquet(f"{model_path}/components"), "component_id")
+    log_odds = _log_odds(F.zeroifnull("builds"), F.zeroifnull("withdrawn"), parameters["base_rate"])
+    described = lookup(builds, store.load_table(spark, model_path, "components"), "component_id")
     regression = LogisticRegressionModel.load(f"{model_path}/regression")
-    scored = regression.transform(described.withColumn("features", array_to_vector(features)))
+    scored = regression.transform(described.withColumn("features", _features(log_odds, _traits())))
     return scored.select(*builds.columns, vector_to_array("probability")[1].alias("risk"))
 
 

@@ -62,16 +62,19 @@ def reach_between(sketches: DataFrame, first_month: str, last_month: str) -> Dat
 def heavy_tokens(submissions: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """The tokens estimated to carry at least ``min_share`` of all requests. Only sketches are shuffled."""
     tokens = requests.parse_requests(submissions).where(F.isnotnull("request_token"))
-    lanes = tokens.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(_FAN_IN))).groupBy("lane").agg(
-        F.expr(f"approx_top_k_accumulate(request_token, {_TRACKED_TOKENS})").alias("sketch"),
-        F.count("*").alias("total"),
-    )
-    merged = lanes.agg(
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TOKENS})").alias("sketch"), F.sum("total").alias("total")
-    )
+    accumulate = F.expr(f"approx_top_k_accumulate(request_token, {_TRACKED_TOKENS})").alias("sketch")
+    combine = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TOKENS})").alias("sketch")
     counts = F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_TOKENS})")).alias("request_token", "requests")
-    estimated = merged.where(F.col("total") > 0).select(counts, "total")
-    return estimated.where(F.col("requests") >= min_share * F.col("total"))
+    return (
+        tokens.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(_FAN_IN)))
+        .groupBy("lane")
+        .agg(accumulate, F.count("*").alias("total"))
+        # Without a grouping key Spark would also combine the sketches of an empty partition, which fails.
+        .groupBy(F.lit("all"))
+        .agg(combine, F.sum("total").alias("total"))
+        .select(counts, "total")
+        .where(F.col("requests") >= min_share * F.col("total"))
+    )
 
 
 def spot_check(submissions: DataFrame, certificate: str, sample_size: int = 1000, seed: int = 0) -> DataFrame:

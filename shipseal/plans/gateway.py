@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shipseal.jobs.gateway import admit
 from shipseal.operators import admission, estimates, request_audit, requests, signing
-from shipseal.plans.rehearsal import trial_gateway, trusted_certificate
+from shipseal.plans.rehearsal import admit_halfway, trial_gateway, trusted_certificate
 from shipseal.plans.sql import REQUESTS
 from shipseal.sources.inputs import Inputs
 from shipseal.streaming.replay import in_order_of
@@ -72,10 +72,12 @@ def admit_resume(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     state, certificate = trial_gateway(spark, inputs.ledger), trusted_certificate(inputs)
     submissions = inputs.submissions.select("seq", "body")
-    sixth = in_order_of(submissions, "seq", batches=6)
-    first, half_of_second, second, third = sixth < 2, sixth == 2, sixth.between(2, 3), sixth > 3
-    for batch in (first, half_of_second, second, second, third):
-        admit(submissions.where(batch), state, certificate)
+    arrival = in_order_of(submissions, "seq", batches=3)
+    first, second, third = (submissions.where(arrival == number) for number in range(3))
+    admit(first, state, certificate)
+    admit_halfway(second, state, certificate)
+    for batch in (second, first, third):
+        admit(batch, state, certificate)
     entries = admission.with_prior_id(state.ledger.read())
     return entries.select("request_token", "publication_id", "prior_id", "status", "descriptor", "accepted_seq")
 

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipseal.jobs.state import GatewayState, PublisherState
 from shipseal.jobs.transport import Gateway, LedgerGateway
+from shipseal.operators import admission
 from shipseal.operators.keys import current_key
 from shipseal.scratch import scratch_folder
 from shipseal.sources.inputs import Inputs
@@ -51,6 +52,17 @@ def rehearse(inputs: Inputs, from_stored_state: bool = True) -> Rehearsal:
     return Rehearsal(trial_publisher(spark, receipts), key_files, gateway)
 
 
+def _is_spared() -> Column:
+    """Whether a rehearsed failure spares a row. It does for about half of all tokens."""
+    return F.xxhash64("request_token") >= 0
+
+
+def admit_halfway(submissions: DataFrame, state: GatewayState, certificate: str) -> None:
+    """Leave the state of a batch that stopped with only some of its entries stored, and none of its answers."""
+    decisions = admission.decide(submissions, state.ledger.read(), certificate, salt=state.folder)
+    state.ledger.append(admission.new_entries(decisions).where(_is_spared()))
+
+
 @dataclass(frozen=True)
 class PartialOutage:
     """A gateway that is unavailable to about half of the requests."""
@@ -61,9 +73,8 @@ class PartialOutage:
         return self.gateway.current_key_id()
 
     def submit(self, requests: DataFrame) -> DataFrame:
-        gets_through = F.xxhash64("request_token") >= 0
-        turned_away = requests.where(~gets_through).withColumn("http_status", F.lit(_SERVICE_UNAVAILABLE))
-        answered = self.gateway.submit(requests.where(gets_through))
+        turned_away = requests.where(~_is_spared()).withColumn("http_status", F.lit(_SERVICE_UNAVAILABLE))
+        answered = self.gateway.submit(requests.where(_is_spared()))
         return answered.unionByName(turned_away.drop("request_body"), allowMissingColumns=True)
 
 

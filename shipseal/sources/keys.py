@@ -41,7 +41,7 @@ def throwaway_key_files(spark: SparkSession) -> KeyFiles:
 def write_key_metadata(keys: DataFrame, folder: str) -> str:
     """Write one JSON file per key as the folder's new contents, and return where the files lie."""
     with commits.new_commit(keys.sparkSession, folder) as path:
-        keys.select(*schemas.KEY_METADATA.names).coalesce(1).write.option("maxRecordsPerFile", 1).json(path)
+        keys.select(*schemas.KEY_METADATA.names).orderBy("key_id").write.option("maxRecordsPerFile", 1).json(path)
     return path
 
 

@@ -47,6 +47,11 @@ class Table:
         rows = self._scan(paths if rewrites else self._adopted_files() + paths)
         return self._apply(self._net_changes(history[first_merge:]), rows) if merges else rows
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the latest write alone."""
+        history = commits.history(self.spark, self.path)
+        return self._scan([history[-1].path] if history else self._adopted_files())
+
     def last_batch(self) -> str | None:
         """The name that the latest write carried."""
         history = commits.history(self.spark, self.path)
@@ -74,6 +79,10 @@ class Table:
         else:
             self._write(self._apply(changes, self.read()), FULL, batch)
 
+    def compact(self) -> None:
+        """Write the table out whole, so that readers no longer open the many small commits of a stream."""
+        self.replace(self.read().hint("rebalance"))
+
     def _write(self, rows: DataFrame, kind: str, batch: str | None = None, checked: bool = False) -> DataFrame:
         if batch and any(commit.batch == batch for commit in commits.history(self.spark, self.path)):
             return self._scan([])

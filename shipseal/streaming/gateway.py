@@ -34,7 +34,7 @@ def admit_continuously(
     """Admit requests batch by batch. The stored ledger is the only state, so batch jobs can carry on from it."""
 
     def store(arrived: DataFrame, batch: str) -> None:
-        admit(arrived, state, certificate, batch)
+        admit(arrived, state, certificate, batch, small=True)
 
     return runner.start(submissions.select("seq", "body"), state, "admit", store, interval, stateful=False)
 

@@ -80,12 +80,12 @@ def reconcile_continuously(
     state: PublisherState,
     interval: str | None = None,
     lanes: int = DEFAULT_LANES,
-    after_batch: Callable[[], object] | None = None,
+    after_batch: Callable[[DataFrame], object] | None = None,
 ) -> StreamingQuery:
     """Keep ``running_totals`` equal to the reconciliation of all rows so far, in whatever order they come.
 
     A build adds to its bundle when it is first seen and subtracts when it meets a withdrawal. ``lanes`` must stay
-    the same for the life of the checkpoint.
+    the same for the life of the checkpoint. ``after_batch`` is given the new totals of the bundles a batch touched.
     """
     typed = reconcile.typed_rows(reconcile.builds(manifest))
     builds = thin_copies(typed.select("entry_id", "bundle_id", "size_bytes", row_digest(*MANIFEST_COLUMNS).alias("id")))
@@ -96,7 +96,8 @@ def reconcile_continuously(
     def store(arrived: DataFrame, batch: str) -> None:
         adjust_totals(_totals_table(state), arrived, batch)
         if after_batch:
-            after_batch()
+            touched = arrived.select("bundle_id").distinct()
+            after_batch(materialize(lookup(running_totals(state), touched, "bundle_id", "left_semi")))
 
     return runner.start(adjustments, state, "reconcile", store, interval)
 
@@ -104,13 +105,13 @@ def reconcile_continuously(
 def publish_continuously(
     manifest: DataFrame, state: PublisherState, key_files: KeyFiles, gateway: Gateway, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, publish the bundles that have become publishable.
+    """Reconcile continuously, and publish the bundles that each batch leaves publishable and without a receipt.
 
     A failed delivery ends the query; on restart the batch is taken up again and only that delivery is repeated.
     """
 
-    def send() -> None:
-        publisher.send_pending(materialize(running_totals(state)), state, key_files, gateway)
+    def send(bundles: DataFrame) -> None:
+        publisher.send_pending(bundles, state, key_files, gateway)
 
     return reconcile_continuously(manifest, state, interval, after_batch=send)
 

@@ -47,6 +47,10 @@ def test_heavy_tokens_among_far_more_tokens_than_the_sketch_tracks(spark):
     assert (row.request_token, row.total) == ("heavy", 200_000) and abs(row.requests - 2000) <= 400
 
 
+def test_no_requests_have_no_heavy_tokens(spark):
+    assert estimates.heavy_tokens(spark.range(8).selectExpr("'{}' AS body")).isEmpty()
+
+
 def test_component_reach(dataset):
     _, exact = dataset.sql(f"""
         WITH {RECONCILED}, dated AS (

@@ -65,6 +65,16 @@ def test_a_batch_is_stored_once_and_can_be_looked_behind(table, rows):
     assert table.read(before="third").count() == 2
 
 
+def test_compacting_keeps_the_rows_and_the_memory_of_batches(table, rows):
+    table.append(rows(("a", 1)), "first")
+    table.append(rows(("b", 2)), "second")
+    assert_same_rows(table.read_newest(), [("b", 2)])
+    table.compact()
+    table.append(rows(("b", 2)), "second")
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_merges_apply_in_order_and_are_folded_in_time(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "MERGES_BEFORE_REWRITE", 2)
     table.replace(rows(("kept", 0), ("changed", 0), (None, 0)))

@@ -5,6 +5,8 @@ it has little history. A day's score is the deviance of its counts under that pr
 is scaled by how much it ordinarily swings; a kind of request counts only when there is more of it than usual.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from shipseal.operators import admission, requests, signing
 from shipseal.operators.joins import lookup
 from shipseal.sources import commits
 
-WARNING_KINDS = ("invalid", "revoked_key", "foreign_key", "bad_signature", "replayed")
-KINDS = (*WARNING_KINDS, "accepted")
+FAULTY_KINDS = ("invalid", "revoked_key", "foreign_key", "bad_signature")
+TRUSTED_KINDS = ("replayed", "accepted")
+KINDS = (*FAULTY_KINDS, *TRUSTED_KINDS)
 # A day is anomalous if it scores above this share of the days learnt from, and above what chance alone gives.
 _ORDINARY_SHARE = 0.99
 _LEAST_ALARM_SCORE = 25.0
@@ -46,13 +49,24 @@ def _deviance(observed: Column, expected: Column) -> Column:
     return 2 * (F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0) - (observed - expected))
 
 
+def _surplus(kind: str, among: Sequence[str], fleet: dict) -> Column:
+    """The deviance of a kind's share ``among`` some kinds, where it is above the sender's usual share."""
+    fleet_share = fleet["shares"][kind] / sum(fleet["shares"][name] for name in among)
+    seen = sum(F.zeroifnull(f"usual.{name}") for name in among)
+    usual_share = (F.zeroifnull(f"usual.{kind}") + _PRIOR_REQUESTS * fleet_share) / (seen + _PRIOR_REQUESTS)
+    expected = usual_share * sum(F.col(name) for name in among)
+    return _deviance(F.greatest(kind, expected), expected)
+
+
 def _scored(activity: DataFrame, profiles: DataFrame, fleet: dict) -> DataFrame:
-    seen, volume = F.zeroifnull("usual.requests"), F.col("requests")
-    usual_volume = (seen + _PRIOR_DAYS * fleet["volume"]) / (F.zeroifnull("usual.days") + _PRIOR_DAYS)
-    signals = {"volume": _deviance(volume, usual_volume) / (1 + fleet["swing"] * usual_volume)}
-    for kind in WARNING_KINDS:
-        share = (F.zeroifnull(f"usual.{kind}") + _PRIOR_REQUESTS * fleet["shares"][kind]) / (seen + _PRIOR_REQUESTS)
-        signals[kind] = _deviance(F.greatest(kind, volume * share), volume * share)
+    seen, days = F.zeroifnull("usual.requests"), F.zeroifnull("usual.days")
+    usual_volume = (seen + _PRIOR_DAYS * fleet["volume"]) / (days + _PRIOR_DAYS)
+    signals = {
+        "volume": _deviance(F.col("requests"), usual_volume) / (1 + fleet["swing"] * usual_volume),
+        # Only trusted requests are told apart as replays, so moving to the current key is no surge of them.
+        "replayed": _surplus("replayed", TRUSTED_KINDS, fleet),
+        **{kind: _surplus(kind, KINDS, fleet) for kind in FAULTY_KINDS},
+    }
     named = (F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in signals.items())
     return lookup(activity, profiles, "sender").select(
         *activity.columns,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipseal.operators.joins import lookup
-from shipseal.scratch import materialize, materialize_counting
+from shipseal.scratch import materialize_counting
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -13,10 +13,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     Returns node, root and depth, the last two null for a node that lies on a cycle or leads into one.
     Every step doubles the distance covered (pointer jumping), so a chain of n links takes about log2(n) steps.
     """
-    walking = materialize(
-        links.select(
-            "node", F.col("parent").alias("ancestor"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done")
-        )
+    walking = links.select(
+        "node", F.col("parent").alias("ancestor"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done")
     )
     arrived = walking.limit(0)
     while True:

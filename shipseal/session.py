@@ -1,6 +1,7 @@
 """Session set-up. The library also runs on a session that was built elsewhere."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Mapping
 from importlib import resources
@@ -21,6 +22,7 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 _ARCHIVE = "shipseal.zip"
+_shipping = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,11 +42,7 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    if any(name.endswith(f"/{_ARCHIVE}") for name in context.listFiles):
-        return
+def _zipped_sources() -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         folders = [("shipseal", resources.files("shipseal"))]
@@ -55,6 +53,13 @@ def ship_package(spark: SparkSession) -> None:
                     folders.append((f"{prefix}/{item.name}", item))
                 elif item.name.endswith(".py"):
                     archive.writestr(f"{prefix}/{item.name}", item.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    storage.write_bytes(spark, path, buffer.getvalue())
-    context.addPyFile(path)
+    return buffer.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    with _shipping:
+        if not any(name.endswith(f"/{_ARCHIVE}") for name in spark.sparkContext.listFiles):
+            path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+            storage.write_bytes(spark, path, _zipped_sources())
+            spark.sparkContext.addPyFile(path)

@@ -118,7 +118,8 @@ def write_documents(ledger: DataFrame, folder: str, entries_per_document: int =
     entries = ledger.select(
         F.pmod(F.xxhash64("request_token"), F.lit(document_count)).alias("id"), F.struct(*RECORD_FIELDS).alias("entry")
     )
-    # A row without an entry for every document makes even an empty ledger come out as a complete file.
+    # A row without an entry for every document makes even an empty ledger come out as a complete file. Dealing the
+    # documents out by number leaves no task without one, for which Spark might write an empty file.
     documents = (
         entries.unionByName(spark.range(document_count), allowMissingColumns=True)
         .repartitionById(math.ceil(math.sqrt(document_count)), F.col("id").cast("int"))

@@ -1,6 +1,7 @@
 """Start a streaming query whose batches go to stored tables exactly once."""
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,7 @@ _ROCKSDB = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @contextmanager
@@ -61,7 +63,7 @@ def start(
             store(rows, f"{query_id}_{number}")
 
     state_store = {setting: spark.conf.get(setting, value) for setting, value in _ROCKSDB.items()}
-    with _settings(spark, {**state_store, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+    with _starting, _settings(spark, {**state_store, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.foreachBatch(store_batch).start()

@@ -1,26 +1,32 @@
 """Every query that has a DuckDB statement beside it returns exactly what that statement does."""
 
-import importlib
-import pkgutil
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shipseal import plans
+from shipseal.cli import ready_made_queries
 from tests.support import assert_same_rows
 
+QUERIES = ready_made_queries()
+STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
-def queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__, "shipseal.plans."):
-        module = importlib.import_module(found.name)
-        for name, query in vars(module).items():
-            statement = getattr(module, f"{name.upper()}_SQL", None)
-            if statement and getattr(query, "__module__", None) == found.name:
-                yield pytest.param(query, statement, id=name)
 
+@pytest.fixture(scope="module")
+def results(request):
+    """The selected queries, run ahead a few at a time: on tables this small a single one leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, pending = ThreadPoolExecutor(4), {}
+    for case in cases:
+        dataset = request.getfixturevalue(case["dataset"])
+        pending[dataset, case["name"]] = pool.submit(dataset.run, QUERIES[case["name"]])
+    yield pending
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_sql(dataset, query, statement):
-    columns, expected = dataset.sql(statement)
-    rows = dataset.run(query)
+
+@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
+def test_query_matches_sql(results, dataset, name):
+    columns, expected = dataset.sql(STATEMENTS[name])
+    rows = results[dataset, name].result()
     assert rows and list(rows[0].asDict()) == columns
     assert_same_rows(rows, expected)

@@ -44,10 +44,9 @@ def fingerprint(text: Column | str) -> Column:
     return F.sha2(text, 256)
 
 
-def publication_id(token: Column | str, salt: str) -> Column:
+def publication_id(token: Column | str) -> Column:
     """The id of a token's publication. It is a hash, not a random draw, so a retried task mints the same id."""
-    digest = fingerprint(F.concat(F.lit(f"{salt}\n"), token))
-    return F.concat(F.lit(PUBLICATION_PREFIX), F.substring(digest, 1, PUBLICATION_DIGITS))
+    return F.concat(F.lit(PUBLICATION_PREFIX), F.substring(fingerprint(token), 1, PUBLICATION_DIGITS))
 
 
 def report_lines(receipt_id: Column | str = "publication_id") -> Column:

@@ -34,7 +34,7 @@ def admit(
     if small:
         tokens = materialize(requests.parse_requests(submissions).select("request_token").distinct())
         known = known.join(tokens, "request_token", "left_semi")
-    decisions = materialize(admission.decide(submissions, known, certificate, salt=state.folder))
+    decisions = materialize(admission.decide(submissions, known, certificate))
     state.ledger.append(admission.new_entries(decisions), batch)
     state.answers.append(decisions, batch)
     publications = state.ledger.read().count()

@@ -110,15 +110,18 @@ class HttpGateway:
     def _call(
         self, connection: http.client.HTTPConnection, path: str, body: str | None = None
     ) -> tuple[int, str] | tuple[None, None]:
-        """The status and text of one exchange. A connection that breaks is closed, and reopens on its next use."""
+        """The status and text of one exchange. It is tried once more if a kept-alive connection has been dropped."""
         target = urlsplit(self.url).path.rstrip("/") + path
-        try:
-            if body is None:
-                connection.request("GET", target)
-            else:
-                connection.request("POST", target, body.encode(), {"Content-Type": "application/json"})
-            response = connection.getresponse()
-            return response.status, response.read().decode(errors="replace")
-        except (OSError, http.client.HTTPException):
-            connection.close()
-            return None, None
+        for _ in range(2):
+            try:
+                if body is None:
+                    connection.request("GET", target)
+                else:
+                    connection.request("POST", target, body.encode(), {"Content-Type": "application/json"})
+                response = connection.getresponse()
+                return response.status, response.read().decode(errors="replace")
+            except (OSError, http.client.HTTPException) as error:
+                connection.close()
+                if not isinstance(error, ConnectionError):
+                    break
+        return None, None

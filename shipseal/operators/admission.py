@@ -65,16 +65,13 @@ def settle(screened: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def decide(submissions: DataFrame, ledger: DataFrame, certificate: str, salt: str) -> DataFrame:
-    """One decision per request, with its answer and whatever columns came with its ``seq`` and ``body``.
-
-    ``salt`` makes the publication ids of different ledgers differ.
-    """
+def decide(submissions: DataFrame, ledger: DataFrame, certificate: str) -> DataFrame:
+    """One decision per request, with its answer and whatever columns came with its ``seq`` and ``body``."""
     carried = [name for name in submissions.columns if name not in ("seq", "body")]
     trusted_payload = F.when(F.col("trusted"), F.col("payload"))
     screened = screen(submissions, ledger, certificate).withColumn("payload", trusted_payload)
     published = F.col("outcome").isin(ACCEPTED, REPLAYED)
-    publication_id = F.coalesce("known_id", release.publication_id("request_token", salt))
+    publication_id = F.coalesce("known_id", release.publication_id("request_token"))
     status = F.when(published, 200).when(F.col("outcome") == requests.PAYLOAD_TOO_LARGE, 413).otherwise(400)
     receipt = F.struct("publication_id", "request_token", F.lit(release.PUBLISHED).alias("status"))
     advice = first_label({text: F.col("outcome") == error for error, text in _ADVICE.items()})

@@ -81,7 +81,8 @@ def deliver_to_remote_gateway(spark: SparkSession, folder: str, key_files: KeyFi
     inputs = Inputs(spark, folder)
     bundles = reconcile.publishable_bundles(inputs.manifest)
     releases = receipts.pending(bundles, inputs.receipts, remote.current_key_id())
-    return deliveries.with_verdict(publisher.deliver(releases, trial_publisher(spark), key_files, remote))
+    log = publisher.deliver(releases, trial_publisher(spark), key_files, remote)
+    return deliveries.with_verdict(log).drop("attempt_id", "sent_at")
 
 
 def publish_resume(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def _is_spared() -> Column:
 
 def admit_halfway(submissions: DataFrame, state: GatewayState, certificate: str) -> None:
     """Leave the state of a batch that stopped with only some of its entries stored, and none of its answers."""
-    decisions = admission.decide(submissions, state.ledger.read(), certificate, salt=state.folder)
+    decisions = admission.decide(submissions, state.ledger.read(), certificate)
     state.ledger.append(admission.new_entries(decisions).where(_is_spared()))
 
 

@@ -162,8 +162,9 @@ def submission_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def submission_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivery log of sending every pending bundle."""
-    return publisher.deliver(pending_bundles(spark, folder), *rehearse(Inputs(spark, folder)))
+    """What is sent for every pending bundle, with the gateway's raw answer."""
+    log = publisher.deliver(pending_bundles(spark, folder), *rehearse(Inputs(spark, folder)))
+    return log.drop("attempt_id", "sent_at")
 
 
 def receipts_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,11 +190,10 @@ def report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Those lines as they are read back from the written text files."""
+    """The report lines of all stored receipts, as they are read back from the written text files."""
     report_folder = trial_publisher(spark).report_folder
     publisher.write_report(Inputs(spark, folder).receipts, report_folder)
-    text = spark.read.text(commits.latest(spark, report_folder), lineSep="\n")
-    return text.select("_metadata.file_name", F.col("value").alias("line"))
+    return spark.read.text(commits.latest(spark, report_folder), lineSep="\n").toDF("line")
 
 
 def report_mask(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +225,7 @@ SELECT seq, request_token, publication_id FROM requests JOIN gateway_ledger USIN
 
 def _decisions(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return admission.decide(inputs.submissions, inputs.ledger, trusted_certificate(inputs), salt=folder)
+    return admission.decide(inputs.submissions, inputs.ledger, trusted_certificate(inputs))
 
 
 def trust_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,18 @@ def history(spark: SparkSession, folder: str) -> list[Commit]:
     ]
 
 
+def in_effect(spark: SparkSession, folder: str, before: str | None = None) -> list[Commit]:
+    """The last full commit and all after it, optionally as things stood ``before`` a batch was written."""
+    current = []
+    for commit in history(spark, folder):
+        if before and commit.batch == before:
+            break
+        if commit.kind == FULL:
+            current.clear()
+        current.append(commit)
+    return current
+
+
 def latest(spark: SparkSession, folder: str) -> str:
     """Where the newest finished commit lies, such as the current report or export."""
     commits = history(spark, folder)

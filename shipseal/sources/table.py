@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shipseal import schemas
 from shipseal.errors import ConstraintError
 from shipseal.operators.joins import lookup
 from shipseal.sources import commits
-from shipseal.sources.commits import APPEND, CHANGES, FULL, Commit
+from shipseal.sources.commits import APPEND, CHANGES, FULL
 
 DELETED = "deleted"
 # Readers apply merged changes on the fly. After this many merges the table is written out whole again.
@@ -35,17 +36,13 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows now, or as they were before the named batch was written."""
-        history = commits.history(self.spark, self.path)
-        written = [number for number, commit in enumerate(history) if before and commit.batch == before]
-        history = history[: min(written, default=len(history))]
-        rewrites = [number for number, commit in enumerate(history) if commit.kind == FULL]
-        history = history[max(rewrites, default=0) :]
-        merges = [number for number, commit in enumerate(history) if commit.kind == CHANGES]
-        first_merge = min(merges, default=len(history))
-
-        paths = [commit.path for commit in history[:first_merge]]
-        rows = self._scan(paths if rewrites else self._adopted_files() + paths)
-        return self._apply(self._net_changes(history[first_merge:]), rows) if merges else rows
+        current = commits.in_effect(self.spark, self.path, before)
+        rewritten = any(commit.kind == FULL for commit in current)
+        rows = self._scan([] if rewritten else self._adopted_files())
+        for are_changes, run in groupby(current, lambda commit: commit.kind == CHANGES):
+            paths = [commit.path for commit in run]
+            rows = self._apply(self._net_changes(paths), rows) if are_changes else rows.union(self._scan(paths))
+        return rows
 
     def read_newest(self) -> DataFrame:
         """The rows of the latest write alone."""
@@ -57,24 +54,24 @@ class Table:
         history = commits.history(self.spark, self.path)
         return history[-1].batch if history else None
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, FULL, batch)
+        return self._write(rows, FULL)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` unchecked, and return what this call has stored."""
         return self._write(rows, APPEND, batch)
 
-    def insert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+    def insert(self, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or none of them if one lacks a required field or repeats a key."""
-        return self._write(rows, APPEND, batch, checked=True)
+        return self._write(rows, APPEND, checked=True)
 
     def merge(self, changes: DataFrame, batch: str | None = None) -> None:
         """Insert or update one row per key. A row whose optional column ``deleted`` is true removes its key."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        kinds = [commit.kind for commit in reversed(commits.history(self.spark, self.path))] + [FULL]
-        if kinds[: kinds.index(FULL)].count(CHANGES) < MERGES_BEFORE_REWRITE:
+        merges = sum(commit.kind == CHANGES for commit in commits.in_effect(self.spark, self.path))
+        if merges < MERGES_BEFORE_REWRITE:
             self._write(changes, CHANGES, batch)
         else:
             self._write(self._apply(changes, self.read()), FULL, batch)
@@ -94,6 +91,7 @@ class Table:
         return written
 
     def _check(self, rows: DataFrame) -> None:
+        """Check rows that are written but not yet committed, so that they need not be computed twice."""
         incomplete = reduce(lambda found, name: found | F.isnull(name), self.required, F.lit(False))
         taken = self.read().join(rows, list(self.key), "left_semi")
         uses = rows.select(*self.key, incomplete.alias("incomplete")).union(taken.select(*self.key, F.lit(False)))
@@ -109,7 +107,8 @@ class Table:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.range(0).limit(0).select().to(self.schema)
+            # The limit tells Catalyst that there are no rows, so that it drops the joins with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _adopted_files(self) -> list[str]:
@@ -120,10 +119,10 @@ class Table:
                 raise ConstraintError(f"{self.path} holds files without the columns {sorted(missing)}")
         return paths
 
-    def _net_changes(self, history: list[Commit]) -> DataFrame:
+    def _net_changes(self, paths: list[str]) -> DataFrame:
         """The last change to each key."""
         reader = self.spark.read.schema(self._change_schema)
-        numbered = [reader.parquet(commit.path).withColumn("_commit", F.lit(n)) for n, commit in enumerate(history)]
+        numbered = [reader.parquet(path).withColumn("_commit", F.lit(number)) for number, path in enumerate(paths)]
         values = [name for name in self._change_schema.names if name not in self.key]
         last = F.max_by(F.struct(*values), "_commit").alias("last")
         return reduce(DataFrame.union, numbered).groupBy(*self.key).agg(last).select(*self.key, "last.*")

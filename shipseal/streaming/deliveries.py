@@ -10,6 +10,7 @@ from shipseal.operators.deliveries import OK, with_verdict
 from shipseal.schemas import FLAG, LONG, TEXT
 from shipseal.sources.table import Table
 from shipseal.streaming import runner
+from shipseal.streaming.copies import thin_copies
 
 _STATUS = schemas.columns(
     request_token=TEXT,
@@ -30,8 +31,7 @@ def track_status(log: DataFrame, state: PublisherState, interval: str | None = N
     """Keep one row per token in ``status_table``. Attempts count once and rank by id, not by when they arrive."""
     succeeded = F.col("verdict") == OK
     status = (
-        with_verdict(log)
-        .select("attempt_id", "request_token", "verdict", "publication_id")
+        thin_copies(with_verdict(log).select("attempt_id", "request_token", "verdict", "publication_id"))
         .dropDuplicates(["attempt_id"])
         .groupBy("request_token")
         .agg(

@@ -5,17 +5,22 @@ import io
 import json
 from dataclasses import dataclass
 
+# The other end hangs up without notice after this many requests, as servers do.
+_EXCHANGES_PER_CONNECTION = 1
+
 
 class _Wire:
     def __init__(self, respond):
-        self.respond, self.sent = respond, b""
+        self.respond, self.sent, self.exchanges = respond, b"", 0
 
     def sendall(self, data):
         self.sent += data
 
     def makefile(self, mode):
         head, _, content = self.sent.partition(b"\r\n\r\n")
-        self.sent = b""
+        self.sent, self.exchanges = b"", self.exchanges + 1
+        if self.exchanges > _EXCHANGES_PER_CONNECTION:
+            return io.BytesIO()
         status, text = self.respond(head.decode(), content)
         return io.BytesIO(f"HTTP/1.1 {status} X\r\nContent-Length: {len(text.encode())}\r\n\r\n{text}".encode())
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -113,6 +114,19 @@ def test_merge_updates_the_stored_tables_once(spark, tmp_path):
     assert_same_rows(state.rejected_files.read(), [("bad", "BAD_HEADER")])
 
 
+def test_a_merge_that_stops_between_its_two_writes_heals(spark, tmp_path, monkeypatch):
+    def export(entry_id):
+        return frame(spark, [(entry_id, f"{HEADER}\n{entry_id},B,C,1,5,BUILD,,t")], schemas.FILES)
+
+    state = PublisherState(spark, str(tmp_path))
+    jobs.merge_exports(export("E1"), state)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(jobs, "adjust_totals", Mock(side_effect=OSError))
+        jobs.merge_exports(export("E2"), state)
+    jobs.merge_exports(export("E3"), state)
+    assert_same_rows(state.bundles.read(), [("B", 3, 15, 3)])
+
+
 def test_streamed_exports(awkward):
     expected = brute_force.records(brute_force.exported_rows(awkward))
     assert_same_rows(awkward.run(streams.manifest_ingest_stream), expected)

@@ -133,11 +133,9 @@ def test_single_stages(awkward):
     assert {row.bundle_id: json.loads(row.request_body)["descriptor"] for row in envelopes} == known.pending
     log = awkward.run(steps.submission_delivery)
     assert_same_rows([(row.bundle_id, row.http_status) for row in log], [(bundle, 200) for bundle in known.pending])
-    assert len({row.attempt_id for row in log}) == len(log)
     merged = awkward.run(steps.receipts_merge)
     assert_receipts_are_right(merged, known)
     assert sorted(row.bundle_id for row in merged) == sorted(known.descriptors)
     lines = sorted(awkward.run(steps.report_lines))
     assert [row.bundle_id for row in lines[::2]] == sorted(known.stored, key=str.encode)
-    written = sorted(awkward.run(steps.report_sink), key=lambda row: row.file_name)
-    assert [row.line for row in written] == [row.line for row in lines]
+    assert_same_rows(awkward.run(steps.report_sink), [(row.line,) for row in lines])

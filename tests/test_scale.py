@@ -6,8 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shipseal import schemas
+from shipseal.jobs import publisher
 from shipseal.operators import admission, graph, ordering, reconcile
 from shipseal.plans import deliveries, gateway, ledgers, steps
+from shipseal.streaming.copies import thin_copies
 from tests.support import assert_same_rows
 
 
@@ -63,6 +66,20 @@ def test_ranks_run_through_all_partitions_and_through_a_filter(strained):
     assert_same_rows(ranked, [(number, 5000 - number, 700 - number) for number in range(700)])
 
 
+def test_a_report_of_many_files_is_in_order(strained, tmp_path):
+    receipts = strained.range(3000).select(*(F.col("id").cast("string").alias(name) for name in schemas.RECEIPTS.names))
+    lines = sorted(publisher.write_report(receipts, str(tmp_path)).collect())
+    parts = sorted(tmp_path.glob("*/part-*"))
+    assert len(parts) > 8 and [row.bundle_id for row in lines[::2]] == sorted(map(str, range(3000)))
+    assert "".join(part.read_text() for part in parts) == "".join(f"{row.line}\n" for row in lines)
+
+
+def test_streams_thin_out_a_much_repeated_row(spark):
+    rows = spark.range(0, 90_000, numPartitions=1).selectExpr("if(id < 89990, null, id) AS number", "'x' AS text")
+    thinned = thin_copies(rows).collect()
+    assert set(thinned) == set(rows.distinct().collect()) and len(thinned) < 25
+
+
 def test_percentiles_of_groups_that_span_partitions(strained):
     rng = random.Random(4)
     groups = {"wide": rng.choices(range(10**6), k=3000), "flat": [7] * 2000 + [9] * 300, None: [2, 1], "one": [5]}

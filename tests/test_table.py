@@ -65,6 +65,12 @@ def test_a_batch_is_stored_once_and_can_be_looked_behind(table, rows):
     assert table.read(before="third").count() == 2
 
 
+def test_changes_to_an_empty_table_are_read_without_a_join(table, rows, capsys):
+    table.merge(rows(("a", 1)))
+    table.read().explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_compacting_keeps_the_rows_and_the_memory_of_batches(table, rows):
     table.append(rows(("a", 1)), "first")
     table.append(rows(("b", 2)), "second")

@@ -37,7 +37,7 @@ def canonical_json(text: Column, member: str | None = None) -> Column:
         forms = [None if value is None else canonical_form(value, member) for value in texts.to_pylist()]
         return pa.array(forms, pa.string())
 
-    return canonicalize(text)
+    return canonicalize(F.make_valid_utf8(text))
 
 
 def canonical_form(text: str, member: str | None = None) -> str:

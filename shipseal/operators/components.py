@@ -79,19 +79,15 @@ def size_regressions(survivors: DataFrame, tolerance: float = 0.2) -> DataFrame:
 def withdrawal_rates(manifest: DataFrame) -> DataFrame:
     """Per component, the share of its builds that is withdrawn, and exact percentiles of how long that took."""
     delay = F.unix_seconds("withdrawn_at") - F.unix_seconds("recorded_time")
-    timed = F.when(delay >= 0, delay).alias("delay")
-    # Builds without a delay collapse to two rows per component; each of the others stays a row of its own.
-    tally = materialize(
+    builds = materialize(
         reconcile.builds_with_fate(manifest)
         .where(F.isnotnull("entry_id"))
-        .groupBy("component_id", "cancelled", timed, F.when(delay >= 0, reconcile.record_hash()).alias("build"))
-        .count()
-    )
-    rates = tally.groupBy("component_id").agg(
-        F.sum("count").alias("builds"), F.sum(F.col("count") * F.col("cancelled").cast("long")).alias("cancelled")
+        .withColumns({"delay": F.when(delay >= 0, delay), "build": F.when(delay >= 0, reconcile.record_hash())})
+        .select("component_id", "cancelled", "delay", "build")
     )
+    rates = builds.groupBy("component_id").agg(F.count("*").alias("builds"), F.count_if("cancelled").alias("cancelled"))
     delays = exact_percentiles(
-        tally.where(F.isnotnull("delay")), ["component_id"], "delay", {"median_delay_s": 50, "p90_delay_s": 90}
+        builds.where(F.isnotnull("delay")), ["component_id"], "delay", {"median_delay_s": 50, "p90_delay_s": 90}
     )
     return lookup(rates, delays, "component_id").select(
         *rates.columns,

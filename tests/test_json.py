@@ -76,6 +76,12 @@ def test_large_and_deep_descriptors_are_canonicalized_whole(spark):
     assert_same_rows(valid.select("seq", "payload"), enumerate(descriptors))
 
 
+def test_a_body_that_is_not_utf8_does_not_stop_the_job(spark):
+    damaged = body(["?"], "s", "t").encode().replace(b"?", b"\xff")
+    valid = requests.valid_requests(spark.range(1).select(F.lit(damaged).cast("string").alias("body")))
+    assert valid.first().payload == '["\N{REPLACEMENT CHARACTER}"]'
+
+
 def test_canonical_descriptors(awkward):
     rows = awkward.run(steps.canonical_descriptors)
     assert len(rows) == len(awkward.rows("gateway_ledger"))

@@ -19,9 +19,9 @@ def canonical_object(**members: Column) -> Column:
     """The canonical text of an object of strings and integers, in the JVM. Integers keep all their digits."""
     fields = [members[name].alias(name) for name in sorted(members)]
     text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    # JSON text never holds a raw NUL, so one can stand in for escaped backslashes while the escapes are respelled.
     respelled = [(f"\\u{code:04X}", f"\\u{code:04x}") for code in _LETTERED_CONTROLS]
-    for old, new in [("\\\\", "\0"), *respelled, ("\0", "\\\\")]:
+    # Escaped backslashes are spelled in hex meanwhile, so that none is taken for the start of an escape.
+    for old, new in [(r"\\", r"\u005c"), *respelled, (r"\u005c", r"\\")]:
         text = F.replace(text, F.lit(old), F.lit(new))
     return text
 
@@ -37,7 +37,8 @@ def canonical_json(text: Column, member: str | None = None) -> Column:
         forms = [None if value is None else canonical_form(value, member) for value in texts.to_pylist()]
         return pa.array(forms, pa.string())
 
-    return canonicalize(F.make_valid_utf8(text))
+    # Catalyst would otherwise repeat the call wherever its result is used.
+    return canonicalize.asNondeterministic()(F.make_valid_utf8(text))
 
 
 def canonical_form(text: str, member: str | None = None) -> str:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +37,10 @@ class Table:
     def read(self, before: str | None = None) -> DataFrame:
         """The rows now, or as they were before the named batch was written."""
         current = commits.in_effect(self.spark, self.path, before)
-        rewritten = any(commit.kind == FULL for commit in current)
-        rows = self._scan([] if rewritten else self._adopted_files())
-        for are_changes, run in groupby(current, lambda commit: commit.kind == CHANGES):
+        adopted = [] if any(commit.kind == FULL for commit in current) else self._adopted_files()
+        unmerged = [commit.path for commit in takewhile(lambda commit: commit.kind != CHANGES, current)]
+        rows = self._scan(adopted + unmerged)
+        for are_changes, run in groupby(current[len(unmerged) :], lambda commit: commit.kind == CHANGES):
             paths = [commit.path for commit in run]
             rows = self._apply(self._net_changes(paths), rows) if are_changes else rows.union(self._scan(paths))
         return rows

@@ -3,6 +3,8 @@
 import json
 import subprocess
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache, cached_property
 from pathlib import Path
 from types import SimpleNamespace
@@ -64,7 +66,7 @@ class Dataset:
     """A folder of input tables, as Spark, DuckDB and plain Python see it."""
 
     def __init__(self, spark, folder: Path):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder, self.started = spark, folder, {}
 
     @classmethod
     def of(cls, spark, folder, **rows):
@@ -74,6 +76,12 @@ class Dataset:
         return cls(spark, folder)
 
     def run(self, query, **parameters):
+        """The rows of a query, which ``running_ahead`` may have begun to compute."""
+        if query in self.started and not parameters:
+            return self.started.pop(query).result()
+        return self.compute(query, **parameters)
+
+    def compute(self, query, **parameters):
         return query(self.spark, str(self.folder), **parameters).collect()
 
     def rows(self, name):
@@ -92,6 +100,20 @@ class Dataset:
         return database
 
 
+@contextmanager
+def running_ahead(cases):
+    """Compute (dataset, query) pairs a few at a time: on tables this small a single query leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    for dataset, query in cases:
+        dataset.started[query] = pool.submit(dataset.compute, query)
+    try:
+        yield
+    finally:
+        pool.shutdown(cancel_futures=True)
+        for dataset, query in cases:
+            dataset.started.pop(query, None)
+
+
 def openssl(*arguments, data=b""):
     return subprocess.run(["openssl", *map(str, arguments)], input=data, capture_output=True, timeout=60)
 

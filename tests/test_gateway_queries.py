@@ -9,7 +9,15 @@ import pytest
 from shipseal.plans import gateway, steps, streams
 from tests import brute_force
 from tests.brute_force import grouped, sha256
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, running_ahead
+
+
+@pytest.fixture(scope="module", autouse=True)
+def head_start(awkward, sample):
+    slowest = (streams.admit_stream, gateway.admit_resume, streams.rejection_rate_stream)
+    audits = (gateway.token_outcomes, gateway.replay_conflicts, gateway.signature_reuse, gateway.sender_key_adoption)
+    with running_ahead([(awkward, query) for query in slowest + audits] + [(sample, query) for query in audits]):
+        yield
 
 
 def assert_ids_are_sound(rows):

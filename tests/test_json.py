@@ -51,6 +51,7 @@ def test_canonical_form_of_any_value_is_right_and_stable(value):
 
 def test_objects_built_in_the_jvm_are_canonical(spark):
     texts = [chr(code) for code in range(0xA1)] + ["\\u001B", "\\\x1b", "\\\\u001F\x1f", "\u2028\ufffe\U0001f6f0", ""]
+    texts += ["\\u005c", "\\\\u005C"]
     built = frame(spark, [(text,) for text in texts], TEXTS).select(canonical_object(z=F.lit(1), a=F.col("text")))
     assert_same_rows(built, [(brute_force.canonical({"z": 1.0, "a": text}),) for text in texts])
 

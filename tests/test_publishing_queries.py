@@ -5,13 +5,23 @@ import re
 from functools import cache
 from types import SimpleNamespace
 
+import pytest
+
 from shipseal.plans import publishing, steps, streams
 from tests import brute_force
-from tests.support import assert_same_rows, openssl
+from tests.support import assert_same_rows, openssl, running_ahead
 
 NEW_ID = re.compile("pub_[0-9a-f]{24}")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def head_start(awkward, sample):
+    slowest = [streams.publish_stream, publishing.publish_resume, publishing.rerun_diff, publishing.publish_incremental]
+    slowest += [publishing.resign_after_rotation, steps.submission_delivery, steps.receipts_merge]
+    with running_ahead([(sample, publishing.publish_incremental), *((awkward, query) for query in slowest)]):
+        yield
+
+
 @cache
 def facts(dataset):
     totals = brute_force.totals(brute_force.manifest(dataset))

@@ -1,32 +1,26 @@
 """Every query that has a DuckDB statement beside it returns exactly what that statement does."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shipseal.cli import ready_made_queries
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, running_ahead
 
 QUERIES = ready_made_queries()
 STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
 
-@pytest.fixture(scope="module")
-def results(request):
-    """The selected queries, run ahead a few at a time: on tables this small a single one leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool, pending = ThreadPoolExecutor(4), {}
-    for case in cases:
-        dataset = request.getfixturevalue(case["dataset"])
-        pending[dataset, case["name"]] = pool.submit(dataset.run, QUERIES[case["name"]])
-    yield pending
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="module", autouse=True)
+def head_start(request):
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with running_ahead([(request.getfixturevalue(case["dataset"]), QUERIES[case["name"]]) for case in selected]):
+        yield
 
 
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_query_matches_sql(results, dataset, name):
+def test_query_matches_sql(dataset, name):
     columns, expected = dataset.sql(STATEMENTS[name])
-    rows = results[dataset, name].result()
+    rows = dataset.run(QUERIES[name])
     assert rows and list(rows[0].asDict()) == columns
     assert_same_rows(rows, expected)

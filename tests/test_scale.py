@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shipseal import schemas
 from shipseal.jobs import publisher
-from shipseal.operators import admission, graph, ordering, reconcile
+from shipseal.operators import admission, bundles, graph, ordering, reconcile, requests, signing
 from shipseal.plans import deliveries, gateway, ledgers, steps
+from shipseal.sources.inputs import Inputs
 from shipseal.streaming.copies import thin_copies
 from tests.support import assert_same_rows
 
@@ -59,6 +60,15 @@ def test_a_token_with_a_third_of_all_requests_is_split(strained, capsys):
     assert "skew=true" in plan_of(outcomes, capsys)
 
 
+def test_contents_that_a_third_of_all_bundles_share_are_split(strained, capsys):
+    survivors = strained.range(60_000).selectExpr(
+        "md5(string(id)) AS bundle_id", "'C' AS component_id", "'' AS version", "greatest(id div 2, 9999) AS size_bytes"
+    )
+    sizes = bundles.identical(survivors).groupBy("group_size").agg(F.count_distinct("bundle_id"))
+    assert_same_rows(sizes, [(20_000, 20_000), (2, 40_000)])
+    assert "skew=true" in plan_of(sizes, capsys)
+
+
 def test_ranks_run_through_all_partitions_and_through_a_filter(strained):
     ordered = ordering.sort_rows(strained.range(5000), F.desc("id"))
     ranked = ordering.number_rows(ordering.number_rows(ordered, "rank").where("id < 700"), "among_kept")
@@ -127,6 +137,7 @@ def test_withdrawals_are_filtered_in_the_scan_and_read_two_columns(spark, sample
     assert "EqualTo(record_type,WITHDRAWAL)" in plan and "struct<record_type:string,supersedes_id:string>" in plan
 
 
-def test_a_filtered_request_is_parsed_and_verified_once(spark, sample, capsys):
-    plan = plan_of(gateway.verify_signatures(spark, str(sample.folder)).where("trusted"), capsys)
-    assert plan.count("parseJson") == 1 and plan.count("ArrowEvalPython [verify(") == 1
+def test_a_filtered_request_is_parsed_canonicalized_and_verified_once(spark, sample, keyring, capsys):
+    valid = requests.valid_requests(Inputs(spark, str(sample.folder)).submissions)
+    plan = plan_of(signing.verify(valid, keyring.certificate("current")).where("trusted AND payload != ''"), capsys)
+    assert [plan.count(step) for step in ("parseJson", "canonicalize(", "verify(")] == [1, 1, 1]

@@ -34,7 +34,7 @@ def bundle_groups(manifest: DataFrame) -> DataFrame:
     named = manifest.where(F.isnotnull("bundle_id"))
     kind = F.col("record_type")
     touched = F.when(kind == BUILD, F.col("entry_id")).when(kind == WITHDRAWAL, F.col("supersedes_id"))
-    touches = named.select(touched.alias("id"), "bundle_id").where(F.col("id") != "")
+    touches = named.select(touched.alias("id"), "bundle_id").where(F.col("id") != "").distinct()
     shared = (
         touches.groupBy("id")
         .agg(F.min("bundle_id").alias("least"), F.max("bundle_id").alias("greatest"))

@@ -14,6 +14,9 @@ from shipseal.schemas import LONG, TEXT, TIME
 from shipseal.sources.table import DELETED, Table
 from shipseal.streaming import runner
 
+# Up to this many entries, shuffling the ledger costs less than reading a batch twice.
+_LARGE_LEDGER = 1_000_000
+
 _REJECTION_RATES = schemas.columns(
     window_start=TIME, submissions=LONG, invalid=LONG, untrusted=LONG, bad_share=DoubleType()
 )
@@ -34,7 +37,7 @@ def admit_continuously(
     """Admit requests batch by batch. The stored ledger is the only state, so batch jobs can carry on from it."""
 
     def store(arrived: DataFrame, batch: str) -> None:
-        admit(arrived, state, certificate, batch, small=True)
+        admit(arrived, state, certificate, batch, small=state.ledger.read().count() > _LARGE_LEDGER)
 
     return runner.start(submissions.select("seq", "body"), state, "admit", store, interval, stateful=False)
 

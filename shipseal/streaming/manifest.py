@@ -1,6 +1,6 @@
 """Follow the manifest as it grows: keep its records and totals, publish, and raise alerts.
 
-Repeats and withdrawals are matched in Spark's state store, so a batch costs what it brings, not what came before.
+Repeats and withdrawals are matched in Spark's state store, so no batch reads earlier manifest rows again.
 """
 
 from collections.abc import Callable

@@ -5,7 +5,7 @@ Intermediate results are written there instead of being cached, so they outlive
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -43,13 +43,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _store(rows: DataFrame, reader: SparkSession, scope: list[str]) -> DataFrame:
+    path = scratch_folder(reader, "rows")
+    scope.append(path)
+    rows.write.parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table whose true size later joins can plan with."""
-    spark = reader or rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    _made_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, reader or rows.sparkSession, _made_in_scope.get([]))
 
 
 def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -61,17 +64,20 @@ def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFra
 
 
 @contextmanager
-def short_lived(spark: SparkSession) -> Iterator[None]:
-    """Afterwards, remove the tables that the block itself materialized. This keeps a stream from piling them up."""
-    made = []
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """However the block ends, remove the tables that it materialized.
+
+    Yields a function that materializes a result which is to outlive the block.
+    """
+    outer, made = _made_in_scope.get([]), []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda rows: _store(rows, spark, outer)
     finally:
         _made_in_scope.reset(token)
-    for path in made:
-        filesystem, location = storage.locate(spark, path)
-        filesystem.delete(location, True)
+        for path in made:
+            filesystem, location = storage.locate(spark, path)
+            filesystem.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ PART = "struct<type string, text string, uri string, width int, height int, seco
 OPENINGS = {"system": "[SYS]", "user": "[INST]", "assistant": "[/INST]"}
 ROLE_MARKS = ("[ROLE]", "[/ROLE]")
 END_OF_TURN = "</s>"
+_OPENING = r"(?s)^\[(?:ROLE\].*?\[/ROLE|SYS|/?INST)\]"
 _CONTROL_TAIL = r"\\*(?:/?s>|/?(?:SYS|INST|ROLE)\]|(?:IMAGE|AUDIO|DOCUMENT):)"
 
 
@@ -158,7 +159,7 @@ def read_turns(formatted: Column) -> Column:
         return F.struct(role.alias("role"), unescape(F.substr(turn, F.length(opening) + 1)).alias("text"))
 
     def parse(turn: Column) -> Column:
-        return let(F.regexp_extract(turn, r"(?s)^\[(?:ROLE\].*?\[/ROLE|SYS|/?INST)\]", 0), lambda mark: read(turn, mark))
+        return let(F.regexp_extract(turn, _OPENING, 0), lambda opening: read(turn, opening))
 
     return F.transform(F.array_remove(F.split(formatted, END_OF_TURN), ""), parse)
 

@@ -53,10 +53,17 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def _with_results(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` by way of other names. Inside an array function, Spark would take a new column for the old."""
+    drafts = {name: unused_name() for name in results}
+    computed = rows.withColumns({drafts[name]: result for name, result in results.items()})
+    return computed.withColumns({name: F.col(draft) for name, draft in drafts.items()}).drop(*drafts.values())
+
+
 def derive(docs: DataFrame, value: Column, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Add ``columns`` that are all made from one ``value``, which is computed once per row."""
     name = unused_name()
-    return docs.withColumn(name, value).withColumns(dict(columns(F.col(name)))).drop(name)
+    return _with_results(docs.withColumn(name, value), columns(F.col(name))).drop(name)
 
 
 def annotate(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
@@ -65,7 +72,7 @@ def annotate(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], M
     found, (doc, variant) = F.col(name), key_columns()
     side = findings.select(F.struct("*").alias(name))
     joined = docs.join(side, (doc == found["doc"]) & (variant == found["variant"]), "left")
-    return joined.withColumns(dict(columns(found))).drop(name)
+    return _with_results(joined, columns(found)).drop(name)
 
 
 def keeping_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], *needed: str) -> DataFrame:

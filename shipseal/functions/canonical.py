@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shipseal.functions import deep_json
+
 # Control characters that have no short escape and a letter in their code. Spark prints that letter in upper case.
 _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 _SURROGATE = re.compile("[\ud800-\udfff]")
@@ -43,7 +45,7 @@ def canonical_json(text: Column, member: str | None = None) -> Column:
 
 def canonical_form(text: str, member: str | None = None) -> str:
     """``canonical_json`` for one text. It keeps its own stack, so deep nesting cannot exhaust Python's."""
-    parsed = json.loads(text, parse_int=float)
+    parsed = deep_json.loads(text, parse_int=float)
     pieces = []
     stack = [("", parsed if member is None else parsed[member], "")]
     while stack:

@@ -1,11 +1,19 @@
 """Strict JSON (RFC 8259) on Spark's variant type, which keeps the string "5" apart from the number 5."""
 
+import json
 import secrets
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType
+from pyspark.sql.variant_utils import VariantBuilder
 
+from shipseal.functions import deep_json
 from shipseal.functions.values import computed_once, first_label
+from shipseal.session import ship_package
 
 _HIGH_SURROGATE = r"[dD][89abAB]\p{XDigit}{2}"
 _LOW_SURROGATE = r"[dD][c-fC-F]\p{XDigit}{2}"
@@ -18,6 +26,9 @@ _VALUE_START = r'\A[ \t\r\n]*+[\[{"tfn0-9-]'
 # Spark stops reading after the first value. Parsing [text, end mark] shows that nothing followed it,
 # and no sender can guess the mark.
 _END_MARK = secrets.token_hex(12)
+# Spark walks a variant by recursion. So it gets this many levels; the rest is checked, and read from the text.
+_VARIANT_DEPTH = 100
+_LARGEST_ARRAY = 2**31 - 1
 
 
 def _with_safe_escapes(text: Column) -> Column:
@@ -27,17 +38,46 @@ def _with_safe_escapes(text: Column) -> Column:
     return F.when(text.contains("\\u") & text.rlike(_UNUSUAL_ESCAPE), mended).otherwise(text)
 
 
+def _upper_levels(value: object, depth: int) -> object:
+    if isinstance(value, dict):
+        return {name: _upper_levels(inner, depth - 1) for name, inner in value.items() if depth}
+    return [_upper_levels(inner, depth - 1) for inner in value if depth] if isinstance(value, list) else value
+
+
+def _variant_of(text: str) -> tuple[bytes, bytes] | None:
+    try:
+        value = deep_json.loads(text, lambda digits: int(digits) if len(digits) <= 20 else float(digits))
+    except ValueError:
+        return None
+    return VariantBuilder(_LARGEST_ARRAY).build(json.dumps(_upper_levels(value, _VARIANT_DEPTH)))
+
+
+def _second_opinion(refused: Column) -> Column:
+    """Parse in Python what Spark refused. It also refuses valid JSON: deep nesting, long numbers and long names."""
+
+    @F.arrow_udf(VariantType())
+    def parse_refused(texts: pa.Array) -> pa.Array:
+        variants = [None] * len(texts)
+        for index in pc.indices_nonzero(texts.is_valid()).to_pylist():
+            variants[index] = _variant_of(texts[index].as_py())
+        return pa.array(variants, to_arrow_type(VariantType()))
+
+    return parse_refused.asNondeterministic()(F.make_valid_utf8(refused))
+
+
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the variant column ``name``: ``text`` parsed, or null unless it is exactly one JSON value.
 
     Of repeated member names the last counts. Spark offers that only as a session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    ship_package(rows.sparkSession)
     candidate = F.when(text.rlike(_VALUE_START), _with_safe_escapes(text))
     framed = F.try_parse_json(F.concat(F.lit("["), candidate, F.lit(f',"{_END_MARK}"]')))
     complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     value = F.when(complete, F.try_variant_get(name, "$[0]", "variant"))
-    return rows.withColumn(name, computed_once(framed)).withColumn(name, computed_once(value))
+    either = F.coalesce(value, _second_opinion(F.when(~complete.eqNullSafe(True), candidate)))
+    return rows.withColumn(name, computed_once(framed)).withColumn(name, either)
 
 
 def member(value: Column | str, name: str) -> Column:

@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shipseal import schemas
-from shipseal.functions import strict_json
+from shipseal.functions import deep_json, strict_json
 from shipseal.functions.canonical import canonical_form, canonical_object
 from shipseal.operators import requests
-from shipseal.plans import steps
+from shipseal.plans import deliveries, gateway, ledgers, steps
 from tests import brute_force
-from tests.support import assert_same_rows, body, frame
+from tests.support import Dataset, assert_same_rows, body, frame
 
 TEXTS = schemas.columns(text=schemas.TEXT)
 STRINGS = st.text(st.characters(exclude_categories=()), max_size=6)
@@ -77,6 +77,39 @@ def test_large_and_deep_descriptors_are_canonicalized_whole(spark):
     assert_same_rows(valid.select("seq", "payload"), enumerate(descriptors))
 
 
+def test_damage_is_found_at_any_depth():
+    def is_json(text):
+        try:
+            return deep_json.loads('{"a":[' * 10_000 + text + "]}" * 10_000, float) is not None
+        except ValueError:
+            return False
+
+    assert all(map(is_json, ["", '"]\\"["', "[],{}", ' {"a" : [1e5] } ']))
+    assert not any(map(is_json, ["[", "]", "[}", "[][]", "[],", "NaN", "[],NaN", "-[]", "{[]:1}", '"', "[1]2"]))
+
+
+def test_json_beyond_the_limits_of_sparks_parser(spark, keyring, tmp_path):
+    deep, deepest, name = "[" * 2000 + "]" * 2000, '{"a":' * 100_000 + "1" + "}" * 100_000, f'{{"{"n" * 50_001}":1}}'
+    forms = {deep: deep, deepest: deepest, name: name, "1" * 5000: "null", "0.5" + "0" * 1001: "0.5"}
+    receipt = '{"publication_id":"p","request_token":"t","status":"PUBLISHED","more":%s}'
+    claim = '{"artifact_count":1,"bundle_id":"B","total_bytes":2,"more":%s}'
+    bodies = [body("?", keyring.sign(forms[text]), f"t{seq}").replace('"?"', text) for seq, text in enumerate(forms)]
+    data = Dataset.of(
+        spark,
+        tmp_path,
+        signing_keys=[keyring.key_row("current", "current")],
+        submissions=[(seq, None, None, text) for seq, text in enumerate([*bodies, bodies[0][:-1]])],
+        delivery_log=[(at, None, "B", "t", "k", "d", 200, receipt % text) for at, text in enumerate(forms)],
+        ledger_files=[(str(at), f'{{"publications":{{"p":{receipt % text}}}}}') for at, text in enumerate(forms)],
+        gateway_ledger=[(f"old{at}", f"p{at}", "PUBLISHED", claim % text) for at, text in enumerate(forms)],
+    )
+    assert [row.payload for row in sorted(data.run(gateway.canonical_payloads))] == list(forms.values())
+    assert [row.outcome for row in sorted(data.run(gateway.admit_submissions))] == ["ACCEPTED"] * 5 + ["MALFORMED_JSON"]
+    assert [row.verdict for row in data.run(deliveries.validate_responses)] == ["OK"] * 5
+    assert [row.request_token for row in data.run(ledgers.ledger_import)] == ["t"] * 5
+    assert [row.verdict for row in data.run(ledgers.ledger_descriptor_audit)] == ["NOT_PUBLISHABLE"] * 5
+
+
 def test_a_body_that_is_not_utf8_does_not_stop_the_job(spark):
     damaged = body(["?"], "s", "t").encode().replace(b"?", b"\xff")
     valid = requests.valid_requests(spark.range(1).select(F.lit(damaged).cast("string").alias("body")))

@@ -52,14 +52,16 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
         keys = read_key_metadata(spark, options.key_metadata)
         receiver = LedgerGateway(GatewayState(spark, options.gateway_state), keys, trusted)
     state = PublisherState(spark, options.state)
-    publish_exports(options.manifests, state, KeyFiles(options.key, options.certificate), receiver)
+    publish_exports(options.manifests, state, KeyFiles(options.key, options.certificate), receiver, options.split_files)
     print(commits.latest(spark, state.report_folder))
 
 
 def _admit(spark: SparkSession, options: argparse.Namespace) -> None:
     requests = spark.read.parquet(options.requests).select("seq", "body").to(schemas.SUBMISSIONS)
     trusted = storage.read_bytes(spark, options.trusted_certificate).decode()
-    print(admit(requests, GatewayState(spark, options.state), trusted).publications, "publications")
+    state = GatewayState(spark, options.state)
+    admit(requests, state, trusted)
+    print(state.ledger.read().count(), "publications")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,7 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     publish = commands.add_parser("publish", help="publish the new bundles and print where the report lies")
-    publish.add_argument("manifests", help="folder of CSV files")
+    publish.add_argument("manifests", help="a CSV file, or a folder of them")
+    publish.add_argument("--split-files", action="store_true", help="share large files out over tasks, by lines")
     publish.add_argument("--state", required=True, help="the publisher's state folder")
     publish.add_argument("--key", required=True, help="PEM private key to sign with")
     publish.add_argument("--certificate", required=True, help="that key's PEM certificate")

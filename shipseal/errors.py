@@ -13,5 +13,9 @@ class ConstraintError(ShipsealError):
     """Rows would leave a required field empty or repeat a key of a stored table."""
 
 
+class ConflictError(ShipsealError):
+    """Another job wrote to the same table first. Nothing of the refused write is stored."""
+
+
 class DeliveryError(ShipsealError):
     """Some bundles got no receipt. The receipts of the others have been stored."""

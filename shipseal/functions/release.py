@@ -44,9 +44,10 @@ def fingerprint(text: Column | str) -> Column:
     return F.sha2(text, 256)
 
 
-def publication_id(token: Column | str) -> Column:
-    """The id of a token's publication. It is a hash, not a random draw, so a retried task mints the same id."""
-    return F.concat(F.lit(PUBLICATION_PREFIX), F.substring(fingerprint(token), 1, PUBLICATION_DIGITS))
+def new_publication_id() -> Column:
+    """A random id from the JVM's secure generator. Spark's own random functions are seeded and can be predicted."""
+    draw = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    return F.concat(F.lit(PUBLICATION_PREFIX), F.substring(fingerprint(draw), 1, PUBLICATION_DIGITS))
 
 
 def report_lines(receipt_id: Column | str = "publication_id") -> Column:

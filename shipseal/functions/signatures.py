@@ -27,25 +27,27 @@ def signature_of(payload: Column, key_pem: bytes, certificate_pem: str) -> Colum
     return sign.asNondeterministic()(payload)
 
 
-def signature_fault(payload: Column, signature: Column, certificate: Column) -> Column:
+def signature_fault(payload: Column, signature: Column, certificate: Column | str) -> Column:
     """Why each signature isn't trusted under the certificate, and null only if it is.
 
-    A null input costs nothing, so callers pass null for rows that need no verdict.
+    ``certificate`` is one PEM text for all rows, or a column of them. A null input costs nothing, so callers pass
+    null for rows that need no verdict.
     """
+    common = certificate if isinstance(certificate, str) else None
 
     @F.arrow_udf(schemas.TEXT)
-    def verify(payloads: pa.Array, signatures: pa.Array, certificates: pa.Array) -> pa.Array:
+    def verify(*columns: pa.Array) -> pa.Array:
         verifier = cache(openssl.Verifier)
 
         @cache
-        def fault(text: str | None, signature_pem: str | None, certificate_pem: str | None) -> str | None:
+        def fault(text: str | None, signature_pem: str | None, certificate_pem: str | None = common) -> str | None:
             if None in (text, signature_pem, certificate_pem):
                 return "not verified"
             return verifier(certificate_pem).fault(text, signature_pem)
 
-        return pa.array(map(fault, payloads.to_pylist(), signatures.to_pylist(), certificates.to_pylist()), pa.string())
+        return pa.array(map(fault, *(column.to_pylist() for column in columns)), pa.string())
 
-    return verify.asNondeterministic()(payload, signature, certificate)
+    return verify.asNondeterministic()(payload, signature, *([certificate] if common is None else []))
 
 
 def claimed_signer(signature: Column) -> Column:

@@ -1,57 +1,46 @@
 """The receiving side: admit requests to the stored ledger, and move ledgers in and out of JSON documents."""
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipseal.jobs.state import GatewayState
-from shipseal.operators import admission, ledger, requests
-from shipseal.scratch import materialize
+from shipseal.operators import admission, ledger
+from shipseal.scratch import materialize, short_lived
 from shipseal.sources import ledger_json
+from shipseal.sources.files import hidden_files
 
 _log = logging.getLogger(__name__)
 
 
-class Admission(NamedTuple):
-    """The decision on each request of a batch, and the number of publications afterwards."""
+def admit(submissions: DataFrame, state: GatewayState, certificate: str, batch: str | None = None) -> DataFrame:
+    """Admit requests (``seq``, ``body``) under the trusted PEM ``certificate``, and return the stored answers.
 
-    decisions: DataFrame
-    publications: int
-
-
-def admit(
-    submissions: DataFrame, state: GatewayState, certificate: str, batch: str | None = None, small: bool = False
-) -> Admission:
-    """Admit requests (``seq``, ``body``) under the trusted PEM ``certificate``, and store an answer to each.
-
-    The ledger is written before the answers, so no receipt is given for an entry that could still be lost. Requests
-    handed in again are replayed. With a ``batch`` name they get their first outcomes again and are stored once.
-    If the batch is ``small`` next to the ledger, its tokens are read ahead, which spares the ledger a shuffle.
+    Answers are made from what the ledger has stored, so no receipt is given for an entry that could still be lost.
+    If another job adds to the ledger meanwhile, this one stores nothing and raises ConflictError. Requests handed in
+    again are replayed. With a ``batch`` name they get their first outcomes again and are stored once.
     """
-    known = state.ledger.read(before=batch)
-    if small:
-        tokens = materialize(requests.parse_requests(submissions).select("request_token").distinct())
-        known = known.join(tokens, "request_token", "left_semi")
-    decisions = materialize(admission.decide(submissions, known, certificate))
-    state.ledger.append(admission.new_entries(decisions), batch)
-    state.answers.append(decisions, batch)
-    publications = state.ledger.read().count()
-    _log.info("The ledger in %s holds %d publications", state.folder, publications)
-    return Admission(decisions, publications)
+    version = state.ledger.version()
+    with short_lived(state.spark):
+        verdicts = admission.judge(submissions.select("seq", "body"), state.ledger.read(before=batch), certificate)
+        entries = state.ledger.append(admission.new_entries(verdicts), batch, based_on=version)
+        answers = admission.answer(verdicts, state.ledger.read_batch(batch) if batch else entries)
+        stored = state.answers.append(answers, batch)
+    return state.answers.read_batch(batch) if batch else stored
 
 
 def import_documents(documents: str | DataFrame, state: GatewayState) -> DataFrame:
     """Flatten a folder or table of JSON ledgers into the table ``imported``, and return it.
 
-    Corrupt files are listed in ``rejected_files`` and logged as an error, never taken for empty ledgers.
+    Corrupt and hidden files are listed in ``rejected_files`` and logged as an error, never taken for empty ledgers.
     """
-    parsed = ledger_json.read_documents(state.spark, documents)
-    corrupt = state.rejected_files.replace(ledger_json.corrupt_files(parsed)).count()
-    if corrupt:
-        _log.error("%d ledger documents are corrupt; they are listed in %s", corrupt, state.rejected_files.path)
-    return state.imported.replace(ledger_json.flatten(parsed))
+    with short_lived(state.spark):
+        parsed = ledger_json.read_documents(state.spark, documents)
+        rejected = ledger_json.corrupt_files(parsed).union(hidden_files(state.spark, documents))
+        if count := state.rejected_files.replace(rejected).count():
+            _log.error("%d ledger documents are corrupt or hidden; see %s", count, state.rejected_files.path)
+        return state.imported.replace(ledger_json.flatten(parsed))
 
 
 def merge_documents(documents: str | DataFrame, state: GatewayState) -> DataFrame:
@@ -59,8 +48,10 @@ def merge_documents(documents: str | DataFrame, state: GatewayState) -> DataFram
 
     Live entries never change. Unusable and conflicting records go to the table ``set_aside``.
     """
-    contested = materialize(ledger.contest_imports(state.ledger.read(), import_documents(documents, state)))
-    state.set_aside.replace(contested.where(F.isnotnull("reason")))
-    state.ledger.insert(contested.where(F.col("usable") & (F.col("file_name") == F.col("winner.file_name"))))
-    merged = state.ledger.read().drop("accepted_seq").join(ledger.import_summary(contested), "request_token", "left")
+    with short_lived(state.spark):
+        contested = materialize(ledger.contest_imports(state.ledger.read(), import_documents(documents, state)))
+        state.set_aside.replace(contested.where(F.isnotnull("reason")))
+        state.ledger.insert(contested.where(F.col("usable") & (F.col("file_name") == F.col("winner.file_name"))))
+        summary = state.import_summary.replace(ledger.import_summary(contested))
+    merged = state.ledger.read().drop("accepted_seq").join(summary, "request_token", "left")
     return merged.fillna(0, ["imports", "conflicts"])

@@ -10,21 +10,30 @@ from shipseal.jobs.state import PublisherState
 from shipseal.operators import manifest_audit, reconcile
 from shipseal.operators.joins import lookup
 from shipseal.schemas import MANIFEST_COLUMNS
-from shipseal.scratch import materialize
+from shipseal.scratch import materialize, short_lived
 from shipseal.sources import manifest_csv
-from shipseal.sources.files import read_files
+from shipseal.sources.files import hidden_files, read_files
 from shipseal.sources.table import DELETED, Table
 
 
-def _accept_exports(exports: str | DataFrame, state: PublisherState) -> DataFrame:
-    parsed = materialize(manifest_csv.parse_exports(read_files(state.spark, exports)))
-    state.rejected_files.replace(manifest_csv.rejected_files(parsed))
-    return manifest_csv.accepted_rows(parsed)
+def _accept_exports(exports: str | DataFrame, state: PublisherState, split_files: bool) -> DataFrame:
+    if split_files:
+        rows, rejected = manifest_csv.split_exports(state.spark, exports)
+    else:
+        parsed = materialize(manifest_csv.parse_exports(read_files(state.spark, exports)))
+        rows, rejected = manifest_csv.accepted_rows(parsed), manifest_csv.rejected_files(parsed)
+    state.rejected_files.replace(rejected.union(hidden_files(state.spark, exports)))
+    return rows
 
 
-def load_exports(exports: str | DataFrame, state: PublisherState) -> DataFrame:
-    """Replace the stored manifest by a folder or table of CSV files, list the bad ones, and return it."""
-    return state.manifest.replace(_accept_exports(exports, state))
+def load_exports(exports: str | DataFrame, state: PublisherState, split_files: bool = False) -> DataFrame:
+    """Replace the stored manifest by a folder or table of CSV files, list the bad ones, and return it.
+
+    One task reads a whole file. With ``split_files``, the files of a folder are shared out by lines instead and may
+    have any size, but one with a line break inside a quoted field is refused.
+    """
+    with short_lived(state.spark):
+        return state.manifest.replace(_accept_exports(exports, state, split_files))
 
 
 def refresh_totals(manifest: DataFrame, state: PublisherState) -> DataFrame:
@@ -39,7 +48,7 @@ def adjust_totals(totals: Table, adjustments: DataFrame, batch: str) -> None:
     totals.merge(updated.withColumn(DELETED, F.col("artifact_count") == 0), batch)
 
 
-def merge_exports(exports: str | DataFrame, state: PublisherState) -> DataFrame:
+def merge_exports(exports: str | DataFrame, state: PublisherState, split_files: bool = False) -> DataFrame:
     """Add the unseen records of CSV files to the stored manifest, update the totals and return their changes.
 
     Totals gain the new builds that survive and lose the survivors that new withdrawals cancel, so no bundle is
@@ -51,15 +60,17 @@ def merge_exports(exports: str | DataFrame, state: PublisherState) -> DataFrame:
         refresh_totals(stored, state)
     old_totals = state.bundles.read()
 
-    added = state.manifest.append(_unseen_records(_accept_exports(exports, state), stored), batch)
-    gained = reconcile.survivors(state.manifest.read(), among=added)
-    lost = reconcile.survivors(stored, among=lookup(stored, reconcile.withdrawn_ids(added), "entry_id", "left_semi"))
-    adjustments = materialize(reconcile.signed_totals(gained, F.lit(1)).union(reconcile.signed_totals(lost, F.lit(-1))))
-    adjust_totals(state.bundles, adjustments, batch)
+    with short_lived(state.spark):
+        added = state.manifest.append(_unseen_records(_accept_exports(exports, state, split_files), stored), batch)
+        gained = reconcile.signed_totals(reconcile.survivors(state.manifest.read(), among=added), F.lit(1))
+        lost = lookup(reconcile.survivors(stored), materialize(reconcile.withdrawn_ids(added)), "entry_id", "left_semi")
+        adjustments = materialize(gained.union(reconcile.signed_totals(lost, F.lit(-1))))
+        adjust_totals(state.bundles, adjustments, batch)
 
-    touched = adjustments.select("bundle_id").distinct()
-    old, new = (lookup(totals, touched, "bundle_id", "left_semi") for totals in (old_totals, state.bundles.read()))
-    return reconcile.total_changes(old, new)
+        touched = adjustments.select("bundle_id").distinct()
+        old, new = (lookup(totals, touched, "bundle_id", "left_semi") for totals in (old_totals, state.bundles.read()))
+        changes = reconcile.total_changes(old, new)
+        return state.table("total_changes", changes.schema).replace(changes)
 
 
 def _unseen_records(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -70,8 +81,8 @@ def _unseen_records(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("file_name", "size_text")).alias("origin"))
     )
     candidates = materialize(candidates)
-    # Probing the stored rows with the candidates leaves the large side unshuffled when the candidates are few.
-    seen = lookup(reconcile.typed_rows(stored), candidates, MANIFEST_COLUMNS, "left_semi").distinct()
+    # Copies collapse before the join. When the candidates are few, Catalyst moves the join ahead of that shuffle.
+    seen = lookup(reconcile.records(stored), candidates, MANIFEST_COLUMNS, "left_semi")
     unseen = lookup(candidates, seen, MANIFEST_COLUMNS, "left_anti")
     return unseen.withColumns({"file_name": F.col("origin.file_name"), "size_bytes": F.col("origin.size_text")})
 

@@ -1,7 +1,8 @@
 """The sending side: sign what is new, deliver it, keep the receipts and report.
 
 Delivery comes before storing, and a gateway answers a known token with its first receipt. So a run may stop at any
-point: the next one sends whatever has no receipt, and nothing is published twice.
+point: the next one sends whatever has no receipt, and nothing is published twice. Of two runs that overlap,
+one is refused with ConflictError and can simply be started again.
 """
 
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from shipseal.jobs.state import PublisherState
 from shipseal.jobs.transport import Gateway
 from shipseal.operators import deliveries, receipts, reports, signing
 from shipseal.operators.ordering import index_in_partition
-from shipseal.scratch import materialize, materialize_counting
+from shipseal.scratch import materialize, materialize_counting, short_lived
 from shipseal.sources import commits
 from shipseal.sources.keys import KeyFiles
 
@@ -31,10 +32,10 @@ class PublishRun(NamedTuple):
 
 
 def publish_exports(
-    exports: str | DataFrame, state: PublisherState, key_files: KeyFiles, gateway: Gateway
+    exports: str | DataFrame, state: PublisherState, key_files: KeyFiles, gateway: Gateway, split_files: bool = False
 ) -> PublishRun:
-    """Load a folder or table of CSV files as the manifest, and publish it."""
-    return publish_manifest(load_exports(exports, state), state, key_files, gateway)
+    """Load a folder or table of CSV files as the manifest, as ``load_exports`` does, and publish it."""
+    return publish_manifest(load_exports(exports, state, split_files), state, key_files, gateway)
 
 
 def publish_manifest(manifest: DataFrame, state: PublisherState, key_files: KeyFiles, gateway: Gateway) -> PublishRun:
@@ -58,23 +59,25 @@ def send_pending(bundles: DataFrame, state: PublisherState, key_files: KeyFiles,
     # Probing the receipts with the bundles first leaves them unshuffled when the bundles are few.
     releases = receipts.pending(bundles, receipts.published(bundles, state.receipts.read()), gateway.current_key_id())
     attempts = deliveries.with_obstacle(deliver(releases, state, key_files, gateway))
-    state.receipts.insert(deliveries.earned_receipts(attempts))
-    unnamed = bundles.where(F.isnull("bundle_id")).select(F.lit("NO_BUNDLE_ID").alias("reason"))
-    _list_failures(deliveries.unusable_attempts(attempts).unionByName(unnamed, allowMissingColumns=True), state)
+    with short_lived(state.spark):
+        judged = materialize(attempts)
+        state.receipts.insert(deliveries.earned_receipts(judged))
+        unnamed = bundles.where(F.isnull("bundle_id")).select(F.lit("NO_BUNDLE_ID").alias("reason"))
+        _list_failures(deliveries.unusable_attempts(judged).unionByName(unnamed, allowMissingColumns=True), state)
     return attempts
 
 
 def deliver(releases: DataFrame, state: PublisherState, key_files: KeyFiles, gateway: Gateway) -> DataFrame:
     """Sign and submit releases, append every answer to the delivery log, and return the new rows of the log."""
-    releases, counts = materialize_counting(releases, releases=F.lit(True))
-    requests = signing.sign(releases, key_files).drop("signature")
-    log = state.deliveries.read_newest()
-    if not counts["releases"]:
-        return log.limit(0)
+    version, log = state.deliveries.version(), state.deliveries.read_newest()
     next_id = log.agg(F.zeroifnull(F.max("attempt_id")) + 1).first()[0]
     attempt_id = next_id + index_in_partition() * _MAX_PARTITIONS + F.spark_partition_id()
-    answered = gateway.submit(requests)
-    return state.deliveries.append(answered.withColumns({"attempt_id": attempt_id, "sent_at": F.current_timestamp()}))
+    with short_lived(state.spark):
+        releases, counts = materialize_counting(releases.withColumn("attempt_id", attempt_id), releases=F.lit(True))
+        requests = signing.sign(releases, key_files).drop("signature")
+        if not counts["releases"]:
+            return log.limit(0)
+        return state.deliveries.append(gateway.submit(requests), based_on=version)
 
 
 def _list_failures(failures: DataFrame, state: PublisherState) -> None:
@@ -99,10 +102,11 @@ def write_outbox(bundles: DataFrame, state: PublisherState, key_files: KeyFiles,
 
 def recover_receipts(log: DataFrame, state: PublisherState) -> DataFrame:
     """Store the receipts that a delivery log shows and the receipt table lacks, and return them."""
-    attempts = materialize(deliveries.with_obstacle(log))
-    state.failures.replace(deliveries.unusable_attempts(attempts))
-    missing = deliveries.earned_receipts(attempts).join(state.receipts.read(), "bundle_id", "left_anti")
-    return state.receipts.insert(missing)
+    with short_lived(state.spark):
+        attempts = materialize(deliveries.with_obstacle(log))
+        state.failures.replace(deliveries.unusable_attempts(attempts))
+        missing = deliveries.earned_receipts(attempts).join(state.receipts.read(), "bundle_id", "left_anti")
+        return state.receipts.insert(missing)
 
 
 def republish_revoked(
@@ -112,11 +116,11 @@ def republish_revoked(
 
     Returns the new receipts, each with the ``old`` one.
     """
-    releases = materialize(
-        receipts.signed_with_revoked_keys(bundles, state.receipts.read(), keys, gateway.current_key_id())
-    )
-    attempts = deliveries.with_obstacle(deliver(releases.drop("old"), state, key_files, gateway))
+    before = state.receipts.read()
+    releases = receipts.signed_with_revoked_keys(bundles, before, keys, gateway.current_key_id())
+    attempts = deliveries.with_obstacle(deliver(releases, state, key_files, gateway))
     renewed = deliveries.earned_receipts(attempts)
     state.receipts.merge(renewed)
     _list_failures(deliveries.unusable_attempts(attempts), state)
-    return renewed.join(releases.select("bundle_id", "old"), "bundle_id")
+    old = F.struct("key_id", "publication_id", "descriptor").alias("old")
+    return renewed.join(before.select("bundle_id", old), "bundle_id")

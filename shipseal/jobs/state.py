@@ -28,6 +28,7 @@ _ANSWERS = schemas.columns(
 _IMPORTED = schemas.columns(
     file_name=TEXT, map_key=TEXT, publication_id=TEXT, request_token=TEXT, status=TEXT, descriptor=TEXT, indexed=FLAG
 )
+_IMPORT_SUMMARY = schemas.columns(request_token=TEXT, source_file=TEXT, imports=LONG, conflicts=LONG)
 
 
 @dataclass(frozen=True)
@@ -102,3 +103,8 @@ class GatewayState(StateFolder):
     def set_aside(self) -> Table:
         """The imported records that the last merge could not use, and why."""
         return self.table("set_aside", schemas.extended(_IMPORTED, reason=TEXT))
+
+    @property
+    def import_summary(self) -> Table:
+        """How often the last merge met each token, and in which file it found the entry that counts."""
+        return self.table("import_summary", _IMPORT_SUMMARY)

@@ -2,15 +2,18 @@
 
 import http.client
 import json
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Protocol
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shipseal import schemas
 from shipseal.errors import SigningKeyError
@@ -24,13 +27,15 @@ from shipseal.session import ship_package
 CURRENT_KEY_PATH = "/v1/signing-key/current"
 PUBLICATIONS_PATH = "/v1/publications"
 
+ANSWER = schemas.columns(sent_at=schemas.TIME, http_status=schemas.INT, response_body=schemas.TEXT)
+
 
 class Gateway(Protocol):
     def current_key_id(self) -> str:
         """The id of the key in force; raises SigningKeyError if there isn't exactly one."""
 
     def submit(self, requests: DataFrame) -> DataFrame:
-        """Replace each ``request_body`` by the ``http_status`` and ``response_body`` that answer it.
+        """Replace each ``request_body`` by the ``ANSWER`` columns. Every request has an ``attempt_id`` of its own.
 
         Evaluating the result may send the requests, so the caller stores it once and reads that.
         """
@@ -38,7 +43,7 @@ class Gateway(Protocol):
 
 @dataclass(frozen=True)
 class LedgerGateway:
-    """A gateway that is a Spark job: it admits each delivery as one batch to a stored ledger."""
+    """A gateway that is a Spark job: it admits each delivery to a stored ledger, in order of attempt."""
 
     state: GatewayState
     keys: DataFrame
@@ -48,13 +53,10 @@ class LedgerGateway:
         return current_key(self.keys).key_id
 
     def submit(self, requests: DataFrame) -> DataFrame:
-        # Requests sent in parallel have no order of arrival. A hash gives them one that a retried task repeats.
-        arrivals = requests.select(
-            F.xxhash64("request_body").alias("seq"),
-            F.col("request_body").alias("body"),
-            F.struct(*(name for name in requests.columns if name != "request_body")).alias("sent"),
-        )
-        return admit(arrivals, self.state, self.certificate).decisions.select("sent.*", "http_status", "response_body")
+        arrivals = requests.select(F.col("attempt_id").alias("seq"), F.col("request_body").alias("body"))
+        sent = requests.drop("request_body").withColumn("sent_at", F.lit(datetime.now(UTC)))
+        answers = admit(arrivals, self.state, self.certificate)
+        return sent.join(answers.select(F.col("seq").alias("attempt_id"), "http_status", "response_body"), "attempt_id")
 
 
 def open_connection(url: str, timeout: float) -> http.client.HTTPConnection:
@@ -65,16 +67,18 @@ def open_connection(url: str, timeout: float) -> http.client.HTTPConnection:
 
 @dataclass(frozen=True)
 class HttpGateway:
-    """A remote gateway, called from the executors over at most ``connections`` kept-alive connections.
+    """A remote gateway, which every running task calls over a kept-alive connection of its own.
 
-    A retried task posts its rows again, which is safe because the gateway replays known tokens. After ``patience``
-    requests in a row without any answer, a task leaves the rest of its rows unanswered for the next run.
+    ``connections`` limits the tasks for a gateway that cannot take that many. A retried task posts its rows again,
+    which is safe because the gateway replays known tokens. Every row is posted whatever became of the others, but
+    after one that got no answer the task waits: ``pause`` seconds at first, and twice as long after each further one.
     """
 
     url: str
-    connections: int = 32
+    connections: int | None = None
     timeout: float = 30.0
-    patience: int = 20
+    pause: float = 0.05
+    longest_pause: float = 5.0
     connect: Callable[[str, float], http.client.HTTPConnection] = open_connection
 
     def current_key_id(self) -> str:
@@ -89,24 +93,26 @@ class HttpGateway:
         return str(key["key_id"])
 
     def submit(self, requests: DataFrame) -> DataFrame:
-        @F.arrow_udf(schemas.columns(http_status=schemas.INT, response_body=schemas.TEXT))
-        def post(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            silences = 0
-            with closing(self.connect(self.url, self.timeout)) as connection:
-                for bodies in batches:
-                    answers = []
-                    for body in bodies.to_pylist():
-                        gave_up = silences >= self.patience
-                        answers.append((None, None) if gave_up else self._call(connection, PUBLICATIONS_PATH, body))
-                        silences = 0 if answers[-1][0] else silences + 1
-                    yield pa.array(answers, pa.struct({"http_status": pa.int32(), "response_body": pa.string()}))
+        @F.arrow_udf(ANSWER)
+        def post(bodies: pa.Array) -> pa.Array:
+            return self.post_all(bodies)
 
         ship_package(requests.sparkSession)
-        answered = requests.repartition(self.connections, "request_token").withColumn(
-            "answer", post.asNondeterministic()("request_body")
-        )
+        dealt = requests.repartition(self.connections, "request_token") if self.connections else requests
+        answered = dealt.withColumn("answer", post.asNondeterministic()("request_body"))
         return answered.select("*", "answer.*").drop("answer", "request_body")
 
+    def post_all(self, bodies: pa.Array) -> pa.Array:
+        """Post one batch of bodies in turn, and give the ``ANSWER`` to each."""
+        answers, wait = [], 0.0
+        with closing(self.connect(self.url, self.timeout)) as connection:
+            for body in bodies.to_pylist():
+                time.sleep(wait)
+                sent_at, (status, text) = datetime.now(UTC), self._call(connection, PUBLICATIONS_PATH, body)
+                answers.append((sent_at, status, text))
+                wait = 0.0 if status else min(2 * wait or self.pause, self.longest_pause)
+        return pa.array(answers, to_arrow_type(ANSWER))
+
     def _call(
         self, connection: http.client.HTTPConnection, path: str, body: str | None = None
     ) -> tuple[int, str] | tuple[None, None]:

@@ -18,6 +18,7 @@ ACCEPTED = "ACCEPTED"
 REPLAYED = "REPLAYED"
 UNTRUSTED_SIGNATURE = "UNTRUSTED_SIGNATURE"
 
+_VERDICT = ("seq", "request_token", "error", "known_id", "known_seq", "trusted")
 _ADVICE = {
     requests.PAYLOAD_TOO_LARGE: f"Keep the body within {requests.MAX_BODY_BYTES} bytes.",
     requests.MALFORMED_JSON: "Send one JSON object.",
@@ -29,11 +30,18 @@ _ADVICE = {
 
 
 def with_ledger_entry(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add the ``known_id`` and ``known_seq`` that the ledger holds for each request's token, if any."""
-    entries = ledger.select(
+    """Add the ``known_id`` and ``known_seq`` that the ledger holds for each request's token, and deal the rows out.
+
+    The ledger is probed with the batch's tokens, so a small batch leaves it unshuffled. Only row numbers travel by
+    token. The wide requests are shuffled once, evenly, however many of them share a token or have none.
+    """
+    numbered = materialize(parsed.withColumn("_row", F.monotonically_increasing_id()))
+    tokens = numbered.select("_row", "request_token").where(F.isnotnull("request_token"))
+    entries = ledger.join(tokens.select("request_token").distinct(), "request_token", "left_semi").select(
         "request_token", F.col("publication_id").alias("known_id"), F.col("accepted_seq").alias("known_seq")
     )
-    return lookup(parsed, entries, "request_token")
+    known = lookup(tokens, entries, "request_token", "inner").drop("request_token")
+    return signing.spread(numbered, "_row").join(known, "_row", "left").drop("_row")
 
 
 def screen(submissions: DataFrame, ledger: DataFrame, certificate: str, verify_known: bool = False) -> DataFrame:
@@ -41,60 +49,70 @@ def screen(submissions: DataFrame, ledger: DataFrame, certificate: str, verify_k
     looked_up = with_ledger_entry(requests.parse_requests(submissions), ledger)
     wanted = F.isnull("error") & (F.lit(verify_known) | F.isnull("known_id"))
     needed = looked_up.withColumn("payload_source", F.when(wanted, F.col("payload_source")))
-    return signing.verify(requests.with_payload(signing.spread(needed, "seq")), certificate, only=wanted)
+    return signing.verify(requests.with_payload(needed), certificate, only=wanted)
 
 
-def settle(screened: DataFrame, *carried: str) -> DataFrame:
-    """Give each screened request its ``outcome`` and the ``accepted_seq`` that published its token, if any did.
+def _claims(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("trusted") & F.isnull("known_id"))
 
-    The verdicts are stored first, with the ``carried`` columns, because they are read twice.
-    """
-    needed = ("seq", "request_token", "error", "known_id", "known_seq", "trusted")
-    verdicts = materialize(screened.select(*needed, *carried))
-    claims = verdicts.where(F.col("trusted") & F.isnull("known_id"))
-    first_claims = claims.groupBy("request_token").agg(F.min("seq").alias("claim_seq"))
+
+def _with_outcome(verdicts: DataFrame, winners: DataFrame) -> DataFrame:
+    """``winners`` has the ``accepted_seq`` of each token that the batch publishes."""
     outcomes = {
-        REPLAYED: F.isnotnull("known_id") | (F.col("seq") > F.col("claim_seq")),
-        ACCEPTED: F.col("trusted") & (F.col("seq") == F.col("claim_seq")),
+        REPLAYED: F.isnotnull("known_id") | (F.col("seq") > F.col("accepted_seq")),
+        ACCEPTED: F.col("trusted") & (F.col("seq") == F.col("accepted_seq")),
     }
     return (
-        lookup(verdicts, first_claims, "request_token")
+        lookup(verdicts, winners, "request_token")
         .withColumn("outcome", F.coalesce("error", first_label(outcomes, otherwise=UNTRUSTED_SIGNATURE)))
-        .withColumn("accepted_seq", F.coalesce("claim_seq", "known_seq"))
-        .drop("error", "claim_seq", "known_seq")
+        .withColumn("accepted_seq", F.coalesce("accepted_seq", "known_seq"))
+        .drop("error", "known_seq")
     )
 
 
-def decide(submissions: DataFrame, ledger: DataFrame, certificate: str) -> DataFrame:
-    """One decision per request, with its answer and whatever columns came with its ``seq`` and ``body``."""
+def settle(screened: DataFrame, *carried: str) -> DataFrame:
+    """Give each screened request its ``outcome`` and the ``accepted_seq`` that published its token, if any did.
+
+    The verdicts are stored first, with the ``carried`` columns, because they are read twice.
+    """
+    verdicts = materialize(screened.select(*_VERDICT, *carried))
+    return _with_outcome(verdicts, _claims(verdicts).groupBy("request_token").agg(F.min("seq").alias("accepted_seq")))
+
+
+def judge(submissions: DataFrame, ledger: DataFrame, certificate: str) -> DataFrame:
+    """The stored verdict on each request, with whatever columns came with its ``seq`` and ``body``."""
     carried = [name for name in submissions.columns if name not in ("seq", "body")]
-    trusted_payload = F.when(F.col("trusted"), F.col("payload"))
-    screened = screen(submissions, ledger, certificate).withColumn("payload", trusted_payload)
+    trusted_payload = F.when(F.col("trusted"), F.col("payload")).alias("payload")
+    return materialize(screen(submissions, ledger, certificate).select(*_VERDICT, trusted_payload, *carried))
+
+
+def new_entries(verdicts: DataFrame) -> DataFrame:
+    """One ledger entry per token that gets published. Its id is drawn anew at every use, so store the result."""
+    first = _claims(verdicts).groupBy("request_token").agg(F.min(F.struct("seq", "payload")).alias("first"))
+    return first.select(
+        "request_token",
+        release.new_publication_id().alias("publication_id"),
+        F.lit(release.PUBLISHED).alias("status"),
+        F.col("first.payload").alias("descriptor"),
+        F.col("first.seq").alias("accepted_seq"),
+    )
+
+
+def answer(verdicts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The outcome of each request and the answer to it, given the ``new_entries`` as they were stored."""
     published = F.col("outcome").isin(ACCEPTED, REPLAYED)
-    publication_id = F.coalesce("known_id", release.publication_id("request_token"))
+    publication_id = F.when(published, F.coalesce("known_id", "publication_id"))
     status = F.when(published, 200).when(F.col("outcome") == requests.PAYLOAD_TOO_LARGE, 413).otherwise(400)
     receipt = F.struct("publication_id", "request_token", F.lit(release.PUBLISHED).alias("status"))
     advice = first_label({text: F.col("outcome") == error for error, text in _ADVICE.items()})
     refusal = F.struct(F.col("outcome").alias("error"), advice.alias("message"))
     return (
-        settle(screened, "payload", *carried)
-        .withColumns({"http_status": status, "publication_id": F.when(published, publication_id)})
+        _with_outcome(verdicts.drop("payload"), entries.select("request_token", "publication_id", "accepted_seq"))
+        .withColumns({"http_status": status, "publication_id": publication_id})
         .withColumn("response_body", F.when(published, F.to_json(receipt)).otherwise(F.to_json(refusal)))
     )
 
 
-def new_entries(decisions: DataFrame) -> DataFrame:
-    """The ledger entries of the accepted requests: one per token, even if a request came twice under one ``seq``."""
-    accepted = decisions.where(F.col("outcome") == ACCEPTED).dropDuplicates(["request_token"])
-    return accepted.select(
-        "request_token",
-        "publication_id",
-        F.lit(release.PUBLISHED).alias("status"),
-        F.col("payload").alias("descriptor"),
-        "accepted_seq",
-    )
-
-
 def with_prior_id(rows: DataFrame) -> DataFrame:
     """Add ``prior_id``: the ``publication_id`` if the ledger had taken it over rather than admitted it."""
     return rows.withColumn("prior_id", F.when(F.isnull("accepted_seq"), F.col("publication_id")))

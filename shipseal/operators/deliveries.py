@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipseal.functions import strict_json
+from shipseal.functions import release, strict_json
 from shipseal.functions.release import PUBLISHED
 from shipseal.functions.values import computed_once, first_label
 from shipseal.operators import reconcile
 from shipseal.operators.joins import lookup
 from shipseal.operators.ordering import number_rows, sort_rows
+from shipseal.scratch import materialize
 
 OK = "OK"
 _TOO_MANY_REQUESTS = 429
@@ -118,3 +119,25 @@ def lead_times(log: DataFrame, manifest: DataFrame) -> DataFrame:
         )
         .withColumn("lead_seconds", F.unix_seconds("published_at") - F.unix_seconds("last_build_at"))
     )
+
+
+def provenance(log: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The builds that each bundle's first delivered release covered, and whether they give its signed descriptor.
+
+    A release that covered nothing has one row without a build. No release needs a reconciliation of its own: a build
+    was alive at a moment if it was dated by then and its first withdrawal was not.
+    """
+    delivered = with_verdict(log.where(F.isnotnull("bundle_id") & F.isnotnull("sent_at"))).where(F.col("verdict") == OK)
+    attempt = F.struct(F.col("sent_at").alias("published_at"), "attempt_id", "publication_id", "descriptor")
+    releases = materialize(delivered.groupBy("bundle_id").agg(F.min(attempt).alias("it")).select("bundle_id", "it.*"))
+    moments = releases.select("bundle_id", "published_at")
+    builds = lookup(reconcile.builds_with_fate(manifest), moments, "bundle_id", "inner")
+    alive = builds.where("recorded_time <= published_at AND (withdrawn_at <= published_at) IS NOT TRUE")
+    described = ("entry_id", "component_id", "version", "size_bytes")
+    covered = materialize(alive.select("bundle_id", *described, F.col("cancelled").alias("cancelled_since")))
+    has_builds = F.isnotnull("artifact_count")
+    judged = releases.join(reconcile.bundle_totals(covered), "bundle_id", "left")
+    judged = judged.withColumn("reproduced", has_builds & (release.descriptor() == F.col("descriptor")))
+    rows = lookup(covered, judged, "bundle_id", "inner")
+    rows = rows.unionByName(judged.where(~has_builds), allowMissingColumns=True)
+    return rows.select("bundle_id", "publication_id", "published_at", *described, "cancelled_since", "reproduced")

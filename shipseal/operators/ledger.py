@@ -66,7 +66,8 @@ def contest_imports(ledger: DataFrame, imported: DataFrame) -> DataFrame:
     """
     complete = F.isnotnull("publication_id") & F.isnotnull("status") & F.isnotnull("descriptor")
     imported = imported.withColumn("usable", F.col("indexed") & complete)
-    live = ledger.withColumn("file_name", F.lit(None).cast("string"))
+    contested = ledger.join(imported.select("request_token").distinct(), "request_token", "left_semi")
+    live = contested.withColumn("file_name", F.lit(None).cast("string"))
     # A null file name sorts first, which is what lets the live entry win.
     entry = F.struct("file_name", "publication_id", "descriptor").alias("entry")
     winners = (

@@ -67,9 +67,9 @@ def withdrawal_effects(manifest: DataFrame) -> DataFrame:
             F.min("recorded_time").alias("first_withdrawn"),
         )
     )
-    named_rows = lookup(manifest.where(F.isnotnull("entry_id")), reconcile.withdrawn_ids(manifest), "entry_id", "semi")
+    with_id = reconcile.records(manifest.where(F.isnotnull("entry_id")))
     named = (
-        reconcile.records(named_rows)
+        lookup(with_id, reconcile.withdrawn_ids(manifest), "entry_id", "semi")
         .groupBy(F.col("entry_id").alias("target_id"))
         .agg(
             F.count_if(is_build).alias("builds"),

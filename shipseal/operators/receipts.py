@@ -32,17 +32,13 @@ def published(bundles: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def signed_with_revoked_keys(bundles: DataFrame, receipts: DataFrame, keys: DataFrame, key_id: str) -> DataFrame:
-    """The live bundles whose receipt names a revoked key, each as a new release next to its ``old`` receipt.
+    """The live bundles whose receipt names a revoked key, each as a new release.
 
     The old token would only be replayed, so the new one also names the key.
     """
     revoked = lookup(receipts, keys.where(F.col("status") == release.REVOKED).select("key_id"), "key_id", "left_semi")
     token = F.concat(release.request_token("bundle_id"), F.lit(f"@{key_id}"))
-    return (
-        revoked.select("bundle_id", F.struct("key_id", "publication_id", "descriptor").alias("old"))
-        .join(bundles, "bundle_id")
-        .select("bundle_id", *_release_columns(token, key_id), "old")
-    )
+    return bundles.join(revoked, "bundle_id", "left_semi").select("bundle_id", *_release_columns(token, key_id))
 
 
 def audit(bundles: DataFrame, receipts: DataFrame, key_id: str) -> DataFrame:

@@ -37,10 +37,11 @@ def verify(requests: DataFrame, certificate: str, only: Column | None = None) ->
     """
     openssl.Verifier(certificate)  # Raises for a bad certificate now, even if there is nothing to verify.
     ship_package(requests.sparkSession)
-    inputs = [F.col("payload"), F.col("signature"), F.lit(certificate)]
+    inputs = [F.col("payload"), F.col("signature")]
     if only is not None:
         inputs = [F.when(only, value) for value in inputs]
-    return requests.withColumn("detail", signature_fault(*inputs)).withColumn("trusted", F.isnull("detail"))
+    verified = requests.withColumn("detail", signature_fault(*inputs, certificate))
+    return verified.withColumn("trusted", F.isnull("detail"))
 
 
 def explain_signatures(requests: DataFrame, keys: DataFrame) -> DataFrame:

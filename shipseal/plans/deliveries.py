@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shipseal.jobs import publisher
 from shipseal.operators import deliveries
 from shipseal.plans.rehearsal import trial_publisher
-from shipseal.plans.sql import ATTEMPTS, RECONCILED
+from shipseal.plans.sql import ATTEMPTS, DESCRIPTOR, RECONCILED
 from shipseal.sources.inputs import Inputs
 
 
@@ -75,3 +75,27 @@ SELECT bundle_id, published_at, count(*) FILTER (recorded_time <= published_at)
     max(recorded_time) FILTER (recorded_time <= published_at) AS last_build_at,
     (epoch_us(published_at) - epoch_us(last_build_at)) // 1000000 AS lead_seconds
 FROM published LEFT JOIN builds USING (bundle_id) GROUP BY bundle_id, published_at"""
+
+
+def release_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """The builds that each release covered when it was delivered, and whether they reproduce what was signed."""
+    inputs = Inputs(spark, folder)
+    return deliveries.provenance(inputs.delivery_log, inputs.manifest)
+
+
+RELEASE_PROVENANCE_SQL = f"""
+WITH {RECONCILED}, {ATTEMPTS},
+releases AS (
+    SELECT bundle_id, publication_id, sent_at AS published_at, descriptor FROM attempts
+    WHERE verdict = 'OK' AND bundle_id IS NOT NULL AND sent_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY bundle_id ORDER BY sent_at, attempt_id) = 1
+),
+covered AS (
+    SELECT b.* FROM builds b JOIN releases USING (bundle_id)
+    WHERE b.recorded_time <= published_at AND NOT EXISTS (
+        FROM withdrawals w WHERE w.recorded_time <= published_at AND (w.supersedes_id = b.entry_id) IS NOT FALSE)
+),
+totals AS (SELECT bundle_id, count(*) AS artifact_count, sum(size_bytes) AS total_bytes FROM covered GROUP BY bundle_id)
+SELECT bundle_id, publication_id, published_at, entry_id, component_id, version, size_bytes,
+    cancelled AS cancelled_since, (descriptor = {DESCRIPTOR}) IS TRUE AS reproduced
+FROM releases LEFT JOIN covered USING (bundle_id) LEFT JOIN totals USING (bundle_id)"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipseal.jobs.gateway import admit
+from shipseal.jobs.state import GatewayState
 from shipseal.operators import admission, estimates, request_audit, requests, signing
 from shipseal.plans.rehearsal import admit_halfway, trial_gateway, trusted_certificate
 from shipseal.plans.sql import REQUESTS
@@ -62,8 +63,7 @@ def admit_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Admit all requests to a copy of the ledger, and return the stored answer to each."""
     inputs = Inputs(spark, folder)
     state = trial_gateway(spark, inputs.ledger)
-    admit(inputs.submissions.select("seq", "body"), state, trusted_certificate(inputs))
-    answers = admission.with_prior_id(state.answers.read())
+    answers = admission.with_prior_id(admit(inputs.submissions, state, trusted_certificate(inputs)))
     return answers.select("seq", "request_token", "outcome", "http_status", "publication_id", "prior_id")
 
 
@@ -82,6 +82,30 @@ def admit_resume(spark: SparkSession, folder: str) -> DataFrame:
     return entries.select("request_token", "publication_id", "prior_id", "status", "descriptor", "accepted_seq")
 
 
+def unguessable_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Show that two ledgers mint unrelated ids for the same requests, and that a reopened one replays its own."""
+    inputs = Inputs(spark, folder)
+    certificate, states = trusted_certificate(inputs), [trial_gateway(spark, inputs.ledger) for _ in range(2)]
+    for state in states:
+        admit(inputs.submissions, state, certificate)
+    ledgers = {"id_a": states[0].ledger.read(), "id_b": states[1].ledger.read(), "prior_id": inputs.ledger}
+    a, b, prior = (rows.select("request_token", rows.publication_id.alias(name)) for name, rows in ledgers.items())
+    reopened = GatewayState(spark, states[0].folder)
+    replayed = admit(inputs.submissions, reopened, certificate).where(F.col("outcome") == admission.REPLAYED)
+    answers = replayed.groupBy("request_token", "publication_id").count()
+    changed = F.when(~F.equal_null("publication_id", "id_a"), F.col("count"))
+    return (
+        reopened.ledger.read()
+        .select("request_token")
+        .join(a, "request_token", "full")
+        .join(b, "request_token", "full")
+        .join(prior, "request_token", "left")
+        .join(answers, "request_token", "left")
+        .groupBy("request_token", "prior_id", "id_a", "id_b", F.equal_null("id_a", "id_b").alias("same_id"))
+        .agg(F.zeroifnull(F.sum("count")).alias("replays"), F.zeroifnull(F.sum(changed)).alias("changed_ids"))
+    )
+
+
 def token_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per token, how its attempts ended, to find releases that are stuck or needed many tries."""
     inputs = Inputs(spark, folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipseal.errors import ShipsealError
 from shipseal.functions.canonical import canonical_object
 from shipseal.jobs import gateway
 from shipseal.operators import ledger, receipts, reconcile
@@ -107,6 +108,8 @@ def ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ledger as JSON documents that a gateway can start from, and read every record back."""
     export = ledger_json.write_documents(Inputs(spark, folder).ledger, scratch_folder(spark, "export"))
     documents = ledger_json.read_documents(spark, export)
+    if unreadable := ledger_json.corrupt_files(documents).first():
+        raise ShipsealError(f"The exported document {unreadable.file_name} cannot be read back")
     record = canonical_object(**{name: F.col(name) for name in ledger_json.RECORD_FIELDS})
     return (
         ledger_json.record_rows(documents)

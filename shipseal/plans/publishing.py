@@ -1,19 +1,23 @@
 """Publisher runs, rehearsed against a gateway that really verifies and keeps a ledger, and checks on receipts."""
 
+import logging
 from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipseal.errors import DeliveryError
+from shipseal import schemas
+from shipseal.errors import ConflictError, DeliveryError
 from shipseal.jobs import publisher
-from shipseal.jobs.manifest import refresh_totals
-from shipseal.jobs.transport import HttpGateway
+from shipseal.jobs.manifest import load_exports, refresh_totals
+from shipseal.jobs.state import PublisherState
+from shipseal.jobs.transport import Gateway
 from shipseal.operators import deliveries, keys, receipts, reconcile, reports, requests, signing
-from shipseal.plans.rehearsal import LostAnswers, PartialOutage, rehearse, trial_publisher
+from shipseal.operators.joins import lookup
+from shipseal.plans.rehearsal import LostAnswers, PartialOutage, overtaken, rehearse, trial_publisher
 from shipseal.plans.sql import CURRENT_KEY_ID, PENDING, RECONCILED
-from shipseal.scratch import scratch_folder
+from shipseal.scratch import materialize, scratch_folder
 from shipseal.sources.inputs import Inputs
 from shipseal.sources.keys import KeyFiles, read_key_metadata, throwaway_key_files, write_key_metadata
 
@@ -76,13 +80,51 @@ def publish_incremental(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def deliver_to_remote_gateway(spark: SparkSession, folder: str, key_files: KeyFiles, remote: HttpGateway) -> DataFrame:
-    """Post the pending bundles to a remote gateway under the key that it names, and return the log of its answers."""
+def deliver_to_remote_gateway(spark: SparkSession, folder: str, key_files: KeyFiles, remote: Gateway) -> DataFrame:
+    """Post the pending bundles to a remote gateway under the key that it names, and return the log of its answers.
+
+    ``prior_id`` is a publication id that the stored ledger or an earlier answer already had.
+    """
     inputs = Inputs(spark, folder)
-    bundles = reconcile.publishable_bundles(inputs.manifest)
-    releases = receipts.pending(bundles, inputs.receipts, remote.current_key_id())
-    log = publisher.deliver(releases, trial_publisher(spark), key_files, remote)
-    return deliveries.with_verdict(log).drop("attempt_id", "sent_at")
+    state = trial_publisher(spark, inputs.receipts)
+    with suppress(DeliveryError):
+        publisher.send_pending(refresh_totals(inputs.manifest, state), state, key_files, remote)
+    receipt = ["request_token", "publication_id"]
+    earlier = inputs.ledger.select(receipt).union(deliveries.with_verdict(inputs.delivery_log).select(receipt))
+    known = earlier.distinct().withColumn("prior_id", F.col("publication_id"))
+    log = deliveries.with_verdict(state.deliveries.read()).join(known, receipt, "left")
+    sent = ("bundle_id", "request_token", "key_id", "descriptor", "sent_at")
+    return log.select(*sent, "http_status", "verdict", "publication_id", "prior_id", "error")
+
+
+def publish_overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The receipts after two runs that overlap. The second also has the new exports; it is refused and run again."""
+    inputs = Inputs(spark, folder)
+    state, key_files, gateway = rehearse(inputs)
+    exported = load_exports(inputs.manifest_files, trial_publisher(spark)).drop("file_name")
+    manifests = inputs.manifest, inputs.manifest.unionByName(exported)
+    first, second = (materialize(reconcile.publishable_bundles(manifest)) for manifest in manifests)
+    after_first = []
+
+    def run_first() -> None:
+        publisher.send_pending(first, PublisherState(spark, state.folder), key_files, gateway)
+        after_first.append(state.receipts.read())
+
+    try:
+        publisher.send_pending(second, state, key_files, overtaken(gateway, run_first))
+    except ConflictError as refusal:
+        logging.getLogger(__name__).warning("The second run starts again: %s", refusal)
+    if not after_first:  # The second run had nothing to send.
+        run_first()
+    publisher.publish(second, state, key_files, gateway)
+
+    ledger = gateway.state.ledger.read()
+    earlier = after_first[0].select("bundle_id", F.lit("FIRST").alias("run"))
+    origin = F.when(F.col("added"), F.coalesce("run", F.lit("SECOND"))).otherwise("STORED").alias("origin")
+    traced = receipts.trace(state.receipts.read(), inputs.receipts, ledger).join(earlier, "bundle_id", "left")
+    entries = ledger.select("request_token", F.col("descriptor").alias("ledger_descriptor"))
+    evidence = ("ledger_entries", "ledger_descriptor", "id_matches")
+    return lookup(traced, entries, "request_token").select("bundle_id", origin, *schemas.RECEIPTS.names[1:], *evidence)
 
 
 def publish_resume(spark: SparkSession, folder: str) -> DataFrame:

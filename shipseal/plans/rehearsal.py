@@ -1,6 +1,7 @@
 """A publisher and a gateway in scratch space, so that real jobs can run without touching real state."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from shipseal.operators.keys import current_key
 from shipseal.scratch import scratch_folder
 from shipseal.sources.inputs import Inputs
 from shipseal.sources.keys import KeyFiles, throwaway_key_files
+from shipseal.sources.table import Table
 
 _SERVICE_UNAVAILABLE = 503
 
@@ -59,8 +61,22 @@ def _is_spared() -> Column:
 
 def admit_halfway(submissions: DataFrame, state: GatewayState, certificate: str) -> None:
     """Leave the state of a batch that stopped with only some of its entries stored, and none of its answers."""
-    decisions = admission.decide(submissions, state.ledger.read(), certificate)
-    state.ledger.append(admission.new_entries(decisions).where(_is_spared()))
+    verdicts = admission.judge(submissions, state.ledger.read(), certificate)
+    state.ledger.append(admission.new_entries(verdicts).where(_is_spared()))
+
+
+def overtaken(gateway: LedgerGateway, rival: Callable[[], object]) -> LedgerGateway:
+    """A gateway that lets a ``rival`` job run between deciding on its requests and storing the new entries."""
+
+    class SlowLedger(Table):
+        def append(self, rows: DataFrame, batch: str | None = None, based_on: int | None = None) -> DataFrame:
+            rival()
+            return super().append(rows, batch, based_on)
+
+    class SlowState(GatewayState):
+        ledger = SlowLedger(**vars(gateway.state.ledger))
+
+    return replace(gateway, state=SlowState(gateway.state.spark, gateway.state.folder))
 
 
 @dataclass(frozen=True)
@@ -73,7 +89,8 @@ class PartialOutage:
         return self.gateway.current_key_id()
 
     def submit(self, requests: DataFrame) -> DataFrame:
-        turned_away = requests.where(~_is_spared()).withColumn("http_status", F.lit(_SERVICE_UNAVAILABLE))
+        refusal = {"sent_at": F.current_timestamp(), "http_status": F.lit(_SERVICE_UNAVAILABLE)}
+        turned_away = requests.where(~_is_spared()).withColumns(refusal)
         answered = self.gateway.submit(requests.where(_is_spared()))
         return answered.unionByName(turned_away.drop("request_body"), allowMissingColumns=True)
 

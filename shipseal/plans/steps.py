@@ -14,6 +14,7 @@ from shipseal.plans.publishing import pending_bundles
 from shipseal.plans.rehearsal import rehearse, trial_gateway, trial_publisher, trusted_certificate
 from shipseal.plans.sql import CURRENT_KEY_ID, DESCRIPTOR, RECONCILED, REQUESTS, SIZE
 from shipseal.schemas import MANIFEST_COLUMNS
+from shipseal.scratch import materialize
 from shipseal.session import ship_package
 from shipseal.sources import commits, manifest_csv
 from shipseal.sources.inputs import Inputs
@@ -223,9 +224,14 @@ WITH {REQUESTS}
 SELECT seq, request_token, publication_id FROM requests JOIN gateway_ledger USING (request_token) WHERE error IS NULL"""
 
 
-def _decisions(spark: SparkSession, folder: str) -> DataFrame:
+def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return admission.decide(inputs.submissions, inputs.ledger, trusted_certificate(inputs))
+    return admission.judge(inputs.submissions, inputs.ledger, trusted_certificate(inputs))
+
+
+def _decisions(spark: SparkSession, folder: str) -> DataFrame:
+    verdicts = _verdicts(spark, folder)
+    return admission.answer(verdicts, materialize(admission.new_entries(verdicts)))
 
 
 def trust_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +248,7 @@ def first_accepted_wins(spark: SparkSession, folder: str) -> DataFrame:
 
 def publication_id(spark: SparkSession, folder: str) -> DataFrame:
     """The id that is minted for each accepted request."""
-    return admission.new_entries(_decisions(spark, folder)).select("request_token", "publication_id")
+    return materialize(admission.new_entries(_verdicts(spark, folder)).select("request_token", "publication_id"))
 
 
 def ledger_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,6 @@ from shipseal.errors import ShipsealError
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def _scratch_root(spark: SparkSession) -> str:
     """This application's checkpoint folder, set up on first use."""
     context = spark.sparkContext
@@ -32,7 +28,7 @@ def _scratch_root(spark: SparkSession) -> str:
         if not (in_use and in_use.startswith(f"{storage.qualified(spark, shared)}/")):
             context.setCheckpointDir(shared)
     elif not in_use:
-        if not runs_on_one_machine(spark):
+        if context.master.partition("[")[0] != "local":
             raise ShipsealError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="shipseal-")).as_uri())
     return context.getCheckpointDir()
@@ -76,8 +72,7 @@ def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            filesystem, location = storage.locate(spark, path)
-            filesystem.delete(location, True)
+            storage.discard(spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ import threading
 import zipfile
 from collections.abc import Mapping
 from importlib import resources
+from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
 from shipseal import storage
-from shipseal.scratch import runs_on_one_machine, scratch_folder
+from shipseal.scratch import scratch_folder
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +24,7 @@ _SETTINGS = {
 }
 _ARCHIVE = "shipseal.zip"
 _shipping = threading.Lock()
+_shipped = WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,11 +37,9 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to give a stage that adaptive execution cannot size.
 
     That holds for signing and verifying, whose cost has little to do with their bytes, and for streaming state.
+    It is one per core, or ``spark.sql.shuffle.partitions`` where that has been set to more.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if runs_on_one_machine(spark):
-        return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def _zipped_sources() -> bytes:
@@ -59,7 +59,8 @@ def _zipped_sources() -> bytes:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
     with _shipping:
-        if not any(name.endswith(f"/{_ARCHIVE}") for name in spark.sparkContext.listFiles):
+        if spark.sparkContext not in _shipped:
             path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
             storage.write_bytes(spark, path, _zipped_sources())
             spark.sparkContext.addPyFile(path)
+            _shipped.add(spark.sparkContext)

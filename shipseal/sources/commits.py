@@ -1,13 +1,14 @@
 """All-or-nothing output folders.
 
 Spark's overwrite mode deletes the old output before the new one exists, and its append mode can stop half way.
-So every write goes to a new numbered subfolder, which counts once a marker file has been added to it. Nothing is
-deleted or renamed, readers of older output are not disturbed, and a failed write is never seen.
-A folder takes one writer at a time.
+So every write goes to a new numbered subfolder, which counts once it has claimed its number with a file in
+``_commits``. Only one write can do that, so of two that overlap the later one is refused. Readers of older output are
+not disturbed, and a failed write is never seen.
 """
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -15,19 +16,31 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from shipseal import storage
+from shipseal.errors import ConflictError
 
 FULL = "full"
 APPEND = "append"
 CHANGES = "changes"
+# A fold holds the rows of the commits in effect just before it, and takes their place. Their number is part of the
+# stored format.
+FOLD = "fold"
+FOLDED_AT_ONCE = 16
 
-_MARKER = "_COMMITTED"
-_NAME = re.compile(rf"(?P<number>\d{{10}})\.(?P<kind>{FULL}|{APPEND}|{CHANGES})\.[0-9a-f]+(?:\.(?P<batch>[\w-]+))?")
+_CLAIMS = "_commits"
+# Before there were claims, a write counted once it held this file.
+_OLD_MARKER = "_COMMITTED"
+_KIND = "|".join([FULL, APPEND, CHANGES, FOLD])
+_NAME = re.compile(rf"(?P<number>\d{{10}})\.(?P<kind>{_KIND})\.[0-9a-f]+(?:\.(?P<batch>[\w-]+))?")
 
 
 class Commit(NamedTuple):
+    """``folds`` is how often its rows have been folded, which ``in_effect`` fills in."""
+
     path: str
+    number: int
     kind: str
     batch: str | None
+    folds: int = 0
 
 
 def _listing(spark: SparkSession, folder: str) -> list[tuple[str, re.Match | None]]:
@@ -37,22 +50,39 @@ def _listing(spark: SparkSession, folder: str) -> list[tuple[str, re.Match | Non
 
 
 def history(spark: SparkSession, folder: str) -> list[Commit]:
-    """The finished commits, oldest first."""
-    return [
-        Commit(path, name["kind"], name["batch"])
-        for path, name in _listing(spark, folder)
-        if name and storage.exists(spark, f"{path}/{_MARKER}")
-    ]
+    """The finished commits, oldest first, from two listings however many there are.
+
+    A claim is opened only if a write that was cut off has left another subfolder with its number.
+    """
+    claims = {path.rpartition("/")[2]: path for path in storage.children(spark, f"{folder}/{_CLAIMS}")}
+    writes = [(path, name) for path, name in _listing(spark, folder) if name]
+    rivals = Counter(name["number"] for _, name in writes)
+
+    def is_finished(path: str, name: re.Match) -> bool:
+        if name["number"] not in claims:
+            return storage.exists(spark, f"{path}/{_OLD_MARKER}")
+        return rivals[name["number"]] == 1 or storage.read_bytes(spark, claims[name["number"]]).decode() == name[0]
+
+    finished = (write for write in writes if is_finished(*write))
+    return [Commit(path, int(name["number"]), name["kind"], name["batch"]) for path, name in finished]
+
+
+def version(spark: SparkSession, folder: str) -> int:
+    """The number of the newest commit, and 0 if there is none."""
+    return max((commit.number for commit in history(spark, folder)), default=0)
 
 
 def in_effect(spark: SparkSession, folder: str, before: str | None = None) -> list[Commit]:
-    """The last full commit and all after it, optionally as things stood ``before`` a batch was written."""
+    """The commits that make up the contents, optionally as things stood ``before`` a batch was written."""
     current = []
     for commit in history(spark, folder):
         if before and commit.batch == before:
             break
         if commit.kind == FULL:
             current.clear()
+        elif commit.kind == FOLD:
+            commit = commit._replace(folds=current[-1].folds + 1)
+            del current[-FOLDED_AT_ONCE:]
         current.append(commit)
     return current
 
@@ -71,11 +101,24 @@ def other_paths(spark: SparkSession, folder: str) -> list[str]:
 
 
 @contextmanager
-def new_commit(spark: SparkSession, folder: str, kind: str = FULL, batch: str | None = None) -> Iterator[str]:
-    """Yield the path to write to, and mark it as finished unless the block raises."""
-    number = 1 + max((int(name["number"]) for _, name in _listing(spark, folder) if name), default=0)
-    name = f"{number:010d}.{kind}.{uuid.uuid4().hex[:8]}" + (f".{batch}" if batch else "")
+def new_commit(
+    spark: SparkSession, folder: str, kind: str = FULL, batch: str | None = None, based_on: int | None = None
+) -> Iterator[str]:
+    """Yield the path to write to, and claim the next number for it unless the block raises.
+
+    Raises ConflictError if another write has finished since the block began, or since the ``version`` that this one
+    is ``based_on``. What a failed or refused block wrote is removed.
+    """
+    number = f"{1 + (version(spark, folder) if based_on is None else based_on):010d}"
+    name = f"{number}.{kind}.{uuid.uuid4().hex}" + (f".{batch}" if batch else "")
     if not _NAME.fullmatch(name):
         raise ValueError(f"A batch name may hold only letters, digits, '_' and '-': {batch!r}")
-    yield f"{folder}/{name}"
-    storage.write_bytes(spark, f"{folder}/{name}/{_MARKER}", b"")
+    path = f"{folder}/{name}"
+    try:
+        yield path
+    except Exception:
+        storage.discard(spark, path)
+        raise
+    if not storage.create_once(spark, f"{folder}/{_CLAIMS}/{number}", name.encode(), draft=f"{path}/_claim"):
+        storage.discard(spark, path)
+        raise ConflictError(f"Another job has written to {folder} meanwhile, so this write was refused. Run it again.")

@@ -1,34 +1,97 @@
-"""Folders of documents as rows of ``file_name`` and ``content``."""
+"""Folders of documents as rows of ``file_name`` and ``content``.
+
+Files are found at any depth and named by their path inside the folder. A folder of exports stands for its newest one.
+"""
+
+import re
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipseal import schemas, storage
+from shipseal.sources import commits
+
+HIDDEN_NAME = "HIDDEN_NAME"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+# The names that Spark's readers pass over, and those among them that Spark and this library leave as markers.
+_HIDDEN = "{[_.]*,*._COPYING_}"
+_MARKER = re.compile(r"_SUCCESS|_COMMITTED|_claim|_temporary|_spark_metadata|\..*\.crc")
 
 
-def _decoded(uri_name: Column) -> Column:
-    return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _contents_of(spark: SparkSession, folder: str) -> str:
+    return commits.latest(spark, folder) if commits.version(spark, folder) else storage.qualified(spark, folder)
 
 
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.select(_decoded(F.col("_metadata.file_name")), F.col("content").cast("string"))
+def _name_inside(folder: str, uri: Column) -> Column:
+    """A file's path below ``folder``, or its own name if ``folder`` is that file."""
+    steps = F.split(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/+")
+    first = F.least(F.lit(len(re.split("/+", folder)) + 1), F.size(steps))
+    return F.array_join(F.slice(steps, first, F.size(steps)), "/").alias("file_name")
 
 
-def read_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """One row per file of a folder. A DataFrame that already has this shape is passed through.
+def _as_text(files: DataFrame, folder: str) -> DataFrame:
+    return files.select(_name_inside(folder, F.col("_metadata.file_path")), F.col("content").cast("string"))
 
-    Spark's readers skip empty files. They are added back here, so that they can be reported as damaged.
-    """
+
+def _filled_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _as_text(spark.read.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True), folder)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes, which Spark lists but never reads. The list of names stays in the JVM."""
+    folder = _contents_of(spark, folder)
+    filled = _filled_files(spark, folder)
+    listed = storage.input_files(filled).select(_name_inside(folder, F.col("uri")))
+    return listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(""))
+
+
+def read_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """One row per file of a folder, but for ``hidden_files``. A DataFrame of this shape is passed through."""
     if isinstance(source, DataFrame):
         return source.select("file_name", "content")
-    files = _as_text(spark.read.format("binaryFile").schema(_BINARY_FILE).load(source))
-    names = pa.array([path.rpartition("/")[2] for path in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"name": names}))
-    empty = listed.select(_decoded(F.col("name"))).join(files, "file_name", "left_anti")
-    return files.union(empty.withColumn("content", F.lit("")))
+    folder = _contents_of(spark, source)
+    return _filled_files(spark, folder).union(empty_files(spark, folder))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of a folder's files, which Spark splits over tasks.
+
+    A file's lines are in order of ``block`` and then of ``row``, which is unique. Store them before relying on that.
+    """
+    folder = _contents_of(spark, folder)
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        _name_inside(folder, F.col("_metadata.file_path")),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files of a folder as they land."""
-    return _as_text(spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(folder))
+    """The files of a folder as they land, but for ``empty_files`` and ``hidden_files``."""
+    landed = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    return _as_text(landed, storage.qualified(spark, folder))
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)
+
+
+def hidden_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """The files and subfolders that Spark cannot read because of their names, as rejected files."""
+    names = []
+    if isinstance(source, str):
+        folder = _contents_of(spark, source)
+        for depth in count(1):
+            parents = folder + "/*" * (depth - 1)
+            if not storage.matches_any(spark, f"{parents}/*"):
+                break
+            for path in storage.matching(spark, f"{parents}/{_HIDDEN}"):
+                *above, name = path.split("/")[-depth:]
+                if _is_hidden(name) and not _MARKER.fullmatch(name) and not any(map(_is_hidden, above)):
+                    names.append("/".join([*above, name]))
+        if depth == 1 and _is_hidden(own_name := folder.rpartition("/")[2]):
+            names.append(own_name)
+    return spark.createDataFrame([(name, HIDDEN_NAME) for name in names], schemas.REJECTED_FILES).limit(len(names))

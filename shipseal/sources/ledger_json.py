@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shipseal.functions import strict_json
 from shipseal.functions.values import computed_once, first_label
 from shipseal.scratch import materialize
+from shipseal.session import task_count
 from shipseal.sources import commits
 from shipseal.sources.files import read_files
 
@@ -122,7 +123,7 @@ def write_documents(ledger: DataFrame, folder: str, entries_per_document: int =
     # documents out by number leaves no task without one, for which Spark might write an empty file.
     documents = (
         entries.unionByName(spark.range(document_count), allowMissingColumns=True)
-        .repartitionById(math.ceil(math.sqrt(document_count)), F.col("id").cast("int"))
+        .repartitionById(min(document_count, task_count(spark)), F.col("id").cast("int"))
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     )

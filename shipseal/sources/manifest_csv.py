@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipseal.functions.values import computed_once, first_label
+from shipseal.operators.joins import lookup
 from shipseal.schemas import MANIFEST_COLUMNS
+from shipseal.scratch import materialize
+from shipseal.sources.files import empty_files, read_lines
 
 # Possessive quantifiers keep matching linear in the size of a file. A doubled quote is two quoted runs in a row.
 _QUOTED = r'(?:"[^"]*+")++'
@@ -26,6 +29,23 @@ def _value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
+def _is_misquoted(text: Column) -> Column:
+    return text.contains('"') & ~text.rlike(_WELL_QUOTED)
+
+
+def _is_bad_header(header: Column) -> Column:
+    return F.sort_array(F.filter(header, lambda name: name.isin(*MANIFEST_COLUMNS))) != F.lit(sorted(MANIFEST_COLUMNS))
+
+
+def _positions(header: Column) -> Column:
+    return F.array(*(F.array_position(header, name).cast("int") - 1 for name in MANIFEST_COLUMNS)).alias("positions")
+
+
+def _bound_columns() -> list[Column]:
+    """The manifest's columns, from a record's ``fields`` and the ``positions`` in its file's header."""
+    return [_value(F.get("fields", F.col("positions")[at])).alias(name) for at, name in enumerate(MANIFEST_COLUMNS)]
+
+
 def parse_exports(files: DataFrame) -> DataFrame:
     """Parse rows of ``file_name`` and ``content``, in batch or as a stream.
 
@@ -35,32 +55,65 @@ def parse_exports(files: DataFrame) -> DataFrame:
     """
     content, text, lines, header = (F.col(name) for name in ("content", "text", "lines", "header"))
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    known_names = F.filter(header, lambda name: name.isin(*MANIFEST_COLUMNS))
     reason = first_label(
         {
             "MISSING": text.isNull(),
             "NOT_UTF8": ~F.is_valid_utf8(text),
-            "BROKEN_QUOTING": text.contains('"') & ~text.rlike(_WELL_QUOTED),
+            "BROKEN_QUOTING": _is_misquoted(text),
             "EMPTY": F.size(lines) == 0,
-            "BAD_HEADER": F.sort_array(known_names) != F.lit(sorted(MANIFEST_COLUMNS)),
+            "BAD_HEADER": _is_bad_header(header),
             "RAGGED_RECORD": F.exists(lines, lambda fields: F.size(fields) != F.size(header)),
         }
     )
-    positions = F.array(*(F.array_position(header, name).cast("int") - 1 for name in MANIFEST_COLUMNS))
     data_lines = F.when(F.isnull("reason"), F.slice(lines, 2, F.size(lines)))
     return (
         files.select("file_name", unmarked.alias("text"))
         .withColumn("lines", computed_once(F.transform(F.regexp_extract_all(text, F.lit(_NON_EMPTY_LINE), 0), _fields)))
         .withColumn("header", computed_once(F.transform(F.get(lines, 0), _value)))
-        .select("file_name", "lines", F.inline(F.array(F.struct(reason.alias("reason"), positions.alias("positions")))))
+        .select("file_name", "lines", F.inline(F.array(F.struct(reason.alias("reason"), _positions(header)))))
         .select("file_name", "reason", "positions", F.explode_outer(data_lines).alias("fields"))
         .where(F.isnotnull("reason") | F.isnotnull("fields"))
-        .select(
-            "file_name",
-            *(_value(F.get("fields", F.col("positions")[at])).alias(name) for at, name in enumerate(MANIFEST_COLUMNS)),
-            "reason",
-        )
+        .select("file_name", *_bound_columns(), "reason")
+    )
+
+
+def split_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows and the rejected files of a folder whose files may each be too large for one task.
+
+    The rules are those of ``parse_exports``, but a record must be one line. A first pass judges each file by all its
+    lines, so that a second one takes rows only from the good files.
+    """
+    line, filled = F.col("line"), F.col("line") != ""
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = materialize(read_lines(spark, folder).withColumn("line", without_return))
+    width = F.when(filled, F.size(_fields(line)))
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.min(F.when(filled, F.col("row"))).alias("row"),
+        F.bool_and(F.is_valid_utf8(line)).alias("valid"),
+        F.bool_or(_is_misquoted(line)).alias("misquoted"),
+        F.min(width).alias("narrowest"),
+        F.max(width).alias("widest"),
+    )
+    tallies = blocks.groupBy("file_name").agg(
+        F.min_by("row", F.when(F.isnotnull("row"), F.col("block"))).alias("header_row"),
+        F.bool_and("valid").alias("valid"),
+        F.bool_or("misquoted").alias("misquoted"),
+        (F.min("narrowest") != F.max("widest")).alias("ragged"),
     )
+    tallies, header = materialize(tallies), F.transform(_fields(line), _value)
+    headers = lines.select(F.col("row").alias("header_row"), line).join(tallies, "header_row", "left_semi")
+    reasons = {
+        "NOT_UTF8": ~F.col("valid"),
+        "BROKEN_QUOTING": F.col("misquoted"),
+        "EMPTY": F.isnull("header_row"),
+        "BAD_HEADER": _is_bad_header(header),
+        "RAGGED_RECORD": F.col("ragged"),
+    }
+    judged = tallies.join(headers, "header_row", "left").withColumn("reason", first_label(reasons))
+    files = materialize(judged.select("file_name", "header_row", "reason", _positions(header)))
+    records = lookup(lines.where(filled), accepted_rows(files), "file_name", "inner").where("row != header_row")
+    rows = records.withColumn("fields", computed_once(_fields(line))).select("file_name", *_bound_columns())
+    return rows, rejected_files(files).union(rejected_files(parse_exports(empty_files(spark, folder))))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored state as Parquet commits in a folder."""
 
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, takewhile
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shipseal import schemas
-from shipseal.errors import ConstraintError
+from shipseal.errors import ConflictError, ConstraintError
 from shipseal.operators.joins import lookup
 from shipseal.sources import commits
-from shipseal.sources.commits import APPEND, CHANGES, FULL
+from shipseal.sources.commits import APPEND, CHANGES, FOLD, FOLDED_AT_ONCE, FULL
 
 DELETED = "deleted"
 # Readers apply merged changes on the fly. After this many merges the table is written out whole again.
@@ -25,7 +26,7 @@ class Table:
 
     An absent folder is an empty table, plain Parquet files in the folder are its first contents, and anything
     unreadable is an error. A write may carry the name of its ``batch``. Writing under that name again does
-    nothing, which lets a job repeat a batch after a stop.
+    nothing, which lets a job repeat a batch after a stop. Of two writes that overlap, the later raises ConflictError.
     """
 
     spark: SparkSession
@@ -47,21 +48,32 @@ class Table:
 
     def read_newest(self) -> DataFrame:
         """The rows of the latest write alone."""
-        history = commits.history(self.spark, self.path)
-        return self._scan([history[-1].path] if history else self._adopted_files())
+        newest = self._newest_write()
+        return self._scan([newest.path] if newest else self._adopted_files())
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that were written under a batch's name."""
+        return self._scan([commit.path for commit in commits.history(self.spark, self.path) if commit.batch == batch])
 
     def last_batch(self) -> str | None:
         """The name that the latest write carried."""
-        history = commits.history(self.spark, self.path)
-        return history[-1].batch if history else None
+        newest = self._newest_write()
+        return newest and newest.batch
+
+    def version(self) -> int:
+        """A number that changes with every write. Take it before reading what a later write will depend on."""
+        return commits.version(self.spark, self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, FULL)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows`` unchecked, and return what this call has stored."""
-        return self._write(rows, APPEND, batch)
+    def append(self, rows: DataFrame, batch: str | None = None, based_on: int | None = None) -> DataFrame:
+        """Add ``rows`` unchecked, unless the table has left the ``version`` that they are ``based_on``.
+
+        Returns what this call has stored.
+        """
+        return self._write(rows, APPEND, batch, based_on=based_on)
 
     def insert(self, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or none of them if one lacks a required field or repeats a key."""
@@ -71,26 +83,42 @@ class Table:
         """Insert or update one row per key. A row whose optional column ``deleted`` is true removes its key."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        merges = sum(commit.kind == CHANGES for commit in commits.in_effect(self.spark, self.path))
-        if merges < MERGES_BEFORE_REWRITE:
+        current = commits.in_effect(self.spark, self.path)
+        if sum(commit.kind == CHANGES for commit in current) < MERGES_BEFORE_REWRITE:
             self._write(changes, CHANGES, batch)
         else:
-            self._write(self._apply(changes, self.read()), FULL, batch)
+            self._write(self._apply(changes, self.read()), FULL, batch, based_on=current[-1].number)
 
     def compact(self) -> None:
-        """Write the table out whole, so that readers no longer open the many small commits of a stream."""
-        self.replace(self.read().hint("rebalance"))
+        """Write the table out whole, after which all older subfolders may be expired."""
+        version = self.version()
+        self._write(self.read().hint("rebalance"), FULL, based_on=version)
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None = None, checked: bool = False) -> DataFrame:
+    def _newest_write(self) -> commits.Commit | None:
+        return next((one for one in reversed(commits.history(self.spark, self.path)) if one.kind != FOLD), None)
+
+    def _write(
+        self, rows: DataFrame, kind: str, batch: str | None = None, checked: bool = False, based_on: int | None = None
+    ) -> DataFrame:
         if batch and any(commit.batch == batch for commit in commits.history(self.spark, self.path)):
             return self._scan([])
-        with commits.new_commit(self.spark, self.path, kind, batch) as path:
+        with commits.new_commit(self.spark, self.path, kind, batch, based_on) as path:
             rows.to(self._change_schema if kind == CHANGES else self.schema).write.parquet(path)
             written = self._scan([path])
             if checked:
                 self._check(written)
+        if kind in (APPEND, FOLD):
+            self._fold_appends()
         return written
 
+    def _fold_appends(self) -> None:
+        """Fold appends together like the digits of a counter, so that a reader opens few folders at any age."""
+        last = commits.in_effect(self.spark, self.path)[-FOLDED_AT_ONCE:]
+        if sum(commit.kind in (APPEND, FOLD) and commit.folds == last[-1].folds for commit in last) == FOLDED_AT_ONCE:
+            rows = self._scan([commit.path for commit in last]).hint("rebalance")
+            with suppress(ConflictError):
+                self._write(rows, FOLD, based_on=last[-1].number)
+
     def _check(self, rows: DataFrame) -> None:
         """Check rows that are written but not yet committed, so that they need not be computed twice."""
         incomplete = reduce(lambda found, name: found | F.isnull(name), self.required, F.lit(False))

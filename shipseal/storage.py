@@ -1,7 +1,12 @@
 """Small file operations through Hadoop, so that a path may name any file system that Spark can read."""
 
+import os
+from contextlib import suppress
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_NO_PATH = "\0\0"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -21,12 +26,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(array).toList()
+
+
+def _paths_of(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """The paths of a listing in order of name. They leave the JVM in one piece, not by a call for each."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(_as_sequence(spark, paths).mkString(_NO_PATH).split(_NO_PATH))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The paths in a folder in order of name: none if it is absent, and the file itself if it is a file."""
     filesystem, location = locate(spark, path)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().toString() for status in filesystem.listStatus(location))
+    return _paths_of(spark, filesystem.listStatus(location)) if filesystem.exists(location) else []
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    filesystem, location = locate(spark, pattern)
+    return _paths_of(spark, filesystem.globStatus(location))
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = locate(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """``rows.inputFiles()`` as a column ``uri``, without bringing the names into Python."""
+    spark = rows.sparkSession
+    names = _as_sequence(spark, rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -48,6 +81,28 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         stream.close()
 
 
+def create_once(spark: SparkSession, path: str, data: bytes, draft: str) -> bool:
+    """Make a complete file appear at ``path``, by way of ``draft``. Of several callers, only the first gets True.
+
+    That rests on a rename which replaces nothing. A local rename would, so a hard link is used there.
+    """
+    write_bytes(spark, draft, data)
+    (filesystem, target), (_, source) = locate(spark, path), locate(spark, draft)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.getUri().getScheme() == "file":
+        with suppress(FileExistsError):
+            os.link(source.toUri().getPath(), target.toUri().getPath())
+    elif not filesystem.exists(target):
+        filesystem.rename(source, target)
+    return read_bytes(spark, path) == data
+
+
+def discard(spark: SparkSession, own_path: str) -> None:
+    """Remove a folder that the caller has itself just made, under a name of its own choosing."""
+    filesystem, location = locate(spark, own_path)
+    filesystem.delete(location, True)
+
+
 def make_private_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that only its owner can enter."""
     filesystem, location = locate(spark, path)

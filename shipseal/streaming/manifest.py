@@ -3,13 +3,14 @@
 Repeats and withdrawals are matched in Spark's state store, so no batch reads earlier manifest rows again.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shipseal import schemas
+from shipseal import schemas, storage
 from shipseal.functions.values import parse_size, row_digest
 from shipseal.jobs import publisher
 from shipseal.jobs.manifest import adjust_totals
@@ -19,7 +20,9 @@ from shipseal.operators import reconcile
 from shipseal.operators.joins import lookup
 from shipseal.schemas import MANIFEST_COLUMNS, TEXT
 from shipseal.scratch import materialize
+from shipseal.session import task_count
 from shipseal.sources import manifest_csv
+from shipseal.sources.files import empty_files, hidden_files, stream_files
 from shipseal.sources.keys import KeyFiles
 from shipseal.sources.table import Table
 from shipseal.streaming import runner
@@ -27,7 +30,7 @@ from shipseal.streaming.copies import thin_copies
 
 # Streaming state cannot be split after the fact. So the builds of every entry id are spread over lanes from the
 # start, and each target is copied to all of its lanes. Builds without an id are by far the likeliest to pile up.
-DEFAULT_LANES = 8
+_FEWEST_LANES = 8
 _LANES_WITHOUT_ID = 1024
 
 _ALERTS = schemas.columns(bundle_id=TEXT, entry_id=TEXT, publication_id=TEXT, key_id=TEXT)
@@ -50,19 +53,42 @@ def running_totals(state: PublisherState) -> DataFrame:
     return _totals_table(state).read().select(*schemas.BUNDLES.names)
 
 
-def ingest_exports(files: DataFrame, state: PublisherState, interval: str | None = None) -> StreamingQuery:
-    """Append the unseen records of a stream of CSV files to ``records_table``, and list the files refused."""
+def ingest_exports(exports: str | DataFrame, state: PublisherState, interval: str | None = None) -> StreamingQuery:
+    """Append the unseen records of CSV files to ``records_table`` as they land, and list the files refused.
+
+    ``exports`` is a folder or a stream of files. Each batch also lists a folder's new empty and hidden files.
+    """
+    spark = state.spark
+    files = stream_files(spark, exports) if isinstance(exports, str) else exports
     parsed = manifest_csv.parse_exports(files).withColumns(
         {"size_bytes": parse_size(F.col("size_bytes")), "file_name": F.when(F.isnotnull("reason"), F.col("file_name"))}
     )
 
     def store(unseen: DataFrame, batch: str) -> None:
         records_table(state).append(manifest_csv.accepted_rows(unseen), batch)
-        state.rejected_files.append(manifest_csv.rejected_files(unseen), batch)
+        rejected = manifest_csv.rejected_files(unseen)
+        if isinstance(exports, str):
+            empty = manifest_csv.rejected_files(manifest_csv.parse_exports(empty_files(spark, exports)))
+            rejected = rejected.union(empty.union(hidden_files(spark, exports)).subtract(state.rejected_files.read()))
+        state.rejected_files.append(rejected, batch)
 
     return runner.start(thin_copies(parsed).dropDuplicates(), state, "ingest", store, interval)
 
 
+def _lanes(state: PublisherState, name: str) -> int:
+    """Over how many lanes a stream spreads an entry id. It is chosen at the first start and kept with the checkpoint.
+
+    More lanes thin out a hot id's builds, but every target is copied to each. The two balance near the square root
+    of the number of state partitions.
+    """
+    spark, checkpoint = state.spark, runner.checkpoint_folder(state, name)
+    if not storage.exists(spark, f"{checkpoint}/lanes"):
+        is_older = storage.exists(spark, f"{checkpoint}/metadata")
+        lanes = _FEWEST_LANES if is_older else max(_FEWEST_LANES, math.isqrt(4 * task_count(spark)))
+        storage.write_bytes(spark, f"{checkpoint}/lanes", str(lanes).encode())
+    return int(storage.read_bytes(spark, f"{checkpoint}/lanes"))
+
+
 def _once_withdrawn(builds: DataFrame, manifest: DataFrame, salt: Column, lanes: int) -> DataFrame:
     """Each row of ``builds`` once, in the batch in which both it and a withdrawal of its entry id have arrived."""
     lane_count = F.when(F.isnull("entry_id"), _LANES_WITHOUT_ID).otherwise(lanes)
@@ -79,24 +105,23 @@ def reconcile_continuously(
     manifest: DataFrame,
     state: PublisherState,
     interval: str | None = None,
-    lanes: int = DEFAULT_LANES,
     after_batch: Callable[[DataFrame], object] | None = None,
 ) -> StreamingQuery:
     """Keep ``running_totals`` equal to the reconciliation of all rows so far, in whatever order they come.
 
-    A build adds to its bundle when it is first seen and subtracts when it meets a withdrawal. ``lanes`` must stay
-    the same for the life of the checkpoint. ``after_batch`` is given the new totals of the bundles a batch touched.
+    A build adds to its bundle when it is first seen and subtracts when it meets a withdrawal. ``after_batch`` is given
+    the new totals of the bundles that a batch touched, and always those of the builds without a bundle.
     """
     typed = reconcile.typed_rows(reconcile.builds(manifest))
     builds = thin_copies(typed.select("entry_id", "bundle_id", "size_bytes", row_digest(*MANIFEST_COLUMNS).alias("id")))
-    cancelled = _once_withdrawn(builds, manifest, F.xxhash64("id"), lanes)
+    cancelled = _once_withdrawn(builds, manifest, F.xxhash64("id"), _lanes(state, "reconcile"))
     events = builds.withColumn("sign", F.lit(1)).unionByName(cancelled.withColumn("sign", F.lit(-1)))
     adjustments = reconcile.signed_totals(events.dropDuplicates(["id", "sign"]), F.col("sign"))
 
     def store(arrived: DataFrame, batch: str) -> None:
         adjust_totals(_totals_table(state), arrived, batch)
         if after_batch:
-            touched = arrived.select("bundle_id").distinct()
+            touched = arrived.select("bundle_id").union(state.spark.range(1).select(F.lit(None))).distinct()
             after_batch(materialize(lookup(running_totals(state), touched, "bundle_id", "left_semi")))
 
     return runner.start(adjustments, state, "reconcile", store, interval)
@@ -117,15 +142,15 @@ def publish_continuously(
 
 
 def alert_on_withdrawals(
-    manifest: DataFrame,
-    receipts: DataFrame,
-    state: PublisherState,
-    interval: str | None = None,
-    lanes: int = DEFAULT_LANES,
+    manifest: DataFrame, receipts: DataFrame, state: PublisherState, interval: str | None = None
 ) -> StreamingQuery:
-    """Append one alert to ``alerts_table`` for each entry that is withdrawn from a bundle that has a receipt."""
+    """Append one alert to ``alerts_table`` for each entry that is withdrawn from a bundle that has a receipt.
+
+    ``receipts`` is fixed, so only the builds of its bundles are kept waiting.
+    """
     builds = thin_copies(reconcile.builds(manifest).select("bundle_id", "entry_id").dropna())
-    hits = _once_withdrawn(builds, manifest, F.xxhash64("bundle_id"), lanes).dropDuplicates()
+    published = builds.join(receipts, "bundle_id", "left_semi")
+    hits = _once_withdrawn(published, manifest, F.xxhash64("bundle_id"), _lanes(state, "alerts")).dropDuplicates()
 
     def store(withdrawn: DataFrame, batch: str) -> None:
         alerts_table(state).append(lookup(withdrawn, receipts, "bundle_id", "inner"), batch)

@@ -38,6 +38,10 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def checkpoint_folder(state: StateFolder, name: str) -> str:
+    return f"{state.folder}/checkpoints/{name}"
+
+
 def start(
     stream: DataFrame,
     state: StateFolder,
@@ -51,7 +55,7 @@ def start(
 
     The query polls every ``interval``, such as "1 minute"; without one it takes what has arrived and ends.
     """
-    spark, checkpoint = state.spark, f"{state.folder}/checkpoints/{name}"
+    spark, checkpoint = state.spark, checkpoint_folder(state, name)
 
     def store_batch(rows: DataFrame, number: int) -> None:
         query_id = json.loads(storage.read_bytes(spark, f"{checkpoint}/metadata"))["id"]

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, running_ahead
 
 @pytest.fixture(scope="module", autouse=True)
 def head_start(awkward, sample):
-    slowest = (streams.admit_stream, gateway.admit_resume, streams.rejection_rate_stream)
+    slowest = (streams.admit_stream, gateway.admit_resume, streams.rejection_rate_stream, gateway.unguessable_receipts)
     audits = (gateway.token_outcomes, gateway.replay_conflicts, gateway.signature_reuse, gateway.sender_key_adoption)
     with running_ahead([(awkward, query) for query in slowest + audits] + [(sample, query) for query in audits]):
         yield
@@ -94,6 +94,17 @@ def test_ledger_after_interrupted_and_repeated_batches(awkward):
     assert_ids_are_sound(rows)
 
 
+def test_two_ledgers_mint_unrelated_ids_and_keep_their_own(awkward):
+    rows = awkward.run(gateway.unguessable_receipts)
+    prior = {entry.request_token: entry.publication_id for entry in awkward.rows("gateway_ledger")}
+    valid = Counter(r.token for r in brute_force.requests(awkward) if not r.error)
+    expected = [(token, prior.get(token), token in prior, valid[token], 0) for token, *_ in final_ledger(awkward)]
+    assert_same_rows([(*row[:2], *row[4:]) for row in rows], expected)
+    minted = [one for row in rows for one in (row.id_a, row.id_b) if one != row.prior_id]
+    assert len(set(minted)) == 2 * (len(rows) - len(prior)) > 0
+    assert all(re.fullmatch("pub_[0-9a-f]{24}", one) for one in minted)
+
+
 def test_token_outcomes(dataset):
     known = {entry.request_token for entry in dataset.rows("gateway_ledger")}
     expected = []

@@ -13,6 +13,7 @@ from shipseal.jobs import manifest as jobs
 from shipseal.jobs.state import PublisherState
 from shipseal.plans import manifest, steps, streams
 from shipseal.sources import manifest_csv
+from shipseal.sources.files import read_lines
 from tests import brute_force
 from tests.awkward_data import CSV_FILES
 from tests.support import HEADER, assert_same_rows, build, frame
@@ -59,6 +60,38 @@ def test_a_long_file_with_a_long_quoted_field(spark):
     assert_same_rows(parsed.groupBy("recorded_at").count(), [("8", 50_000), ('x"\n' * 100_000, 1)])
 
 
+@pytest.mark.parametrize("split_files", [False, True])
+def test_every_file_of_a_folder_is_loaded_or_listed(spark, tmp_path, split_files):
+    exports, state = tmp_path / "my exports", PublisherState(spark, str(tmp_path / "state"))
+    loaded, hidden = ["a.csv", "2026-01/a.csv", "day=1/deep/b +%.csv"], ["_c.csv", "2026-01/.d.csv"]
+    for name in [*loaded, *hidden, "_old/_e.csv", "_SUCCESS", "2026-01/empty.csv"]:
+        (exports / name).parent.mkdir(parents=True, exist_ok=True)
+        (exports / name).write_text("" if "empty" in name else f"{HEADER}\nE,,,,,,,\n")
+    assert_same_rows(jobs.load_exports(str(exports), state, split_files).select("file_name"), zip(loaded))
+    expected = [("2026-01/empty.csv", "EMPTY"), *((name, "HIDDEN_NAME") for name in [*hidden, "_old"])]
+    assert_same_rows(state.rejected_files.read(), expected)
+    assert jobs.load_exports(str(exports / "a.csv"), state, split_files).first().file_name == "a.csv"
+
+
+def test_split_files_are_read_by_many_tasks_and_still_refused_whole(spark, tmp_path):
+    session, exports = spark.newSession(), tmp_path / "exports"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    large = f"\n{HEADER}\r\n" + "".join(f'{number},"B,""1",3,4,5,6,7,8\r\n' for number in range(20_000))
+    files = {name: content for name, content in CSV_FILES.items() if content is not None}
+    files |= {"large": large, "cut": large[:-5], "two lines": f'{HEADER}\n1,2,3,4,5,6,7,"8\n"'}
+    exports.mkdir()
+    for name, content in files.items():
+        (exports / name).write_bytes(content.encode())
+    assert read_lines(session, str(exports / "large")).rdd.getNumPartitions() > 4
+
+    state, rows = PublisherState(session, str(tmp_path / "state")), rows_of(files.items())
+    broken = {name for name, *fields in rows if "\n" in "".join(filter(None, fields))}
+    expected = [row for row in rows if row[0] not in broken]
+    assert_same_rows(jobs.load_exports(str(exports), state, split_files=True), expected)
+    rejected = [*REJECTIONS[1:], ("cut", "RAGGED_RECORD"), *((name, "BROKEN_QUOTING") for name in broken)]
+    assert_same_rows(state.rejected_files.read(), rejected)
+
+
 def test_loading_a_folder_replaces_the_snapshot_and_lists_bad_files(spark, tmp_path):
     exports, state = tmp_path / "exports", PublisherState(spark, str(tmp_path / "state"))
     exports.mkdir()

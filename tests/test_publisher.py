@@ -1,6 +1,7 @@
 """What a publisher run leaves behind when things go wrong."""
 
 import json
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -8,11 +9,11 @@ import pytest
 from pyspark import cloudpickle
 
 from shipseal import schemas
-from shipseal.errors import DeliveryError, SigningKeyError
+from shipseal.errors import ConflictError, DeliveryError, SigningKeyError
 from shipseal.jobs import publisher
 from shipseal.jobs.state import GatewayState, PublisherState
 from shipseal.jobs.transport import HttpGateway, LedgerGateway
-from shipseal.plans.rehearsal import LostAnswers, PartialOutage
+from shipseal.plans.rehearsal import LostAnswers, PartialOutage, overtaken
 from shipseal.sources import commits
 from shipseal.sources.inputs import Inputs
 from tests import fake_http
@@ -122,12 +123,27 @@ def test_delivery_over_http_logs_every_answer_and_stores_the_good_ones(spark, st
     assert state.deliveries.read().count() == 5
 
 
-def test_a_task_stops_calling_a_gateway_that_stays_silent(spark):
-    tokens = ["answered", "silent 1", "answered too", "silent 2", "silent 3", "never sent"]
+def test_every_row_is_posted_after_a_long_silence_and_has_its_own_time(spark):
+    tokens = [*(f"silent {number}" for number in range(25)), "answered", "answered too"]
     rows = [(token, json.dumps({"request_token": token})) for token in tokens]
     requests = spark.createDataFrame(rows, "request_token string, request_body string").coalesce(1)
-    remote = HttpGateway("http://gateway.invalid/base", connections=1, patience=2, connect=fake_http.ScriptedGateway())
-    assert [row.http_status for row in remote.submit(requests).collect()] == [200, None, 200, None, None, None]
+    remote = HttpGateway("http://gateway.invalid/base", longest_pause=0.01, connect=fake_http.ScriptedGateway())
+    answers = remote.submit(requests).collect()
+    assert [row.http_status for row in answers] == [None] * 25 + [200, 200]
+    gaps = [(later.sent_at - earlier.sent_at).total_seconds() for earlier, later in pairwise(answers)]
+    assert min(gaps[:25]) >= 0.01 and gaps[25] > 0
+
+
+def test_an_overtaken_run_is_refused_and_no_run_leaves_scratch_tables(spark, state, gateway, keyring):
+    def scratch_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows-*"))
+
+    before, key_files = scratch_tables(), keyring.files("current")
+    slow = overtaken(gateway, lambda: publisher.publish(bundles(spark, "A"), state, key_files, gateway))
+    with pytest.raises(ConflictError):
+        publisher.publish(bundles(spark, "A", "B"), state, key_files, slow)
+    assert [token for token, _ in ids_by_token(gateway.state.ledger)] == ["token-A"]
+    assert ids_by_token(state.receipts) == ids_by_token(gateway.state.ledger) and scratch_tables() <= before
 
 
 @pytest.mark.parametrize(

@@ -18,6 +18,7 @@ NEW_ID = re.compile("pub_[0-9a-f]{24}")
 def head_start(awkward, sample):
     slowest = [streams.publish_stream, publishing.publish_resume, publishing.rerun_diff, publishing.publish_incremental]
     slowest += [publishing.resign_after_rotation, steps.submission_delivery, steps.receipts_merge]
+    slowest += [publishing.publish_overlapping_runs]
     with running_ahead([(sample, publishing.publish_incremental), *((awkward, query) for query in slowest)]):
         yield
 
@@ -82,6 +83,17 @@ def test_resumed_run(awkward):
     assert_same_rows([(row.bundle_id, row.added, row.ledger_entries, row.id_matches) for row in rows], expected)
 
 
+def test_overlapping_runs(awkward):
+    known, rows = facts(awkward), awkward.run(publishing.publish_overlapping_runs)
+    later = brute_force.totals(brute_force.manifest(awkward) + brute_force.exported_rows(awkward))
+    origins = dict.fromkeys(later.keys() - {None}, "SECOND") | dict.fromkeys(known.pending, "FIRST")
+    assert_same_rows([row[:2] for row in rows], (origins | dict.fromkeys(known.stored, "STORED")).items())
+    assert_receipts_are_right([row for row in rows if row.origin != "SECOND"], known)
+    assert all(row.ledger_entries == 1 and row.id_matches for row in rows if row.origin != "STORED")
+    second = [row for row in rows if row.origin == "SECOND"]
+    assert second and all(row.descriptor == brute_force.descriptor(row[0], *later[row[0]]) for row in second)
+
+
 def test_continuous_publishing(awkward):
     known, rows = facts(awkward), awkward.run(streams.publish_stream)
     assert_receipts_are_right(rows, known, descriptors_are_final=False)

@@ -2,14 +2,16 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from shipseal import schemas
 from shipseal.jobs import publisher
-from shipseal.operators import admission, bundles, graph, ordering, reconcile, requests, signing
+from shipseal.operators import admission, bundles, graph, manifest_audit, ordering, reconcile, requests, signing
 from shipseal.plans import deliveries, gateway, ledgers, steps
+from shipseal.scratch import materialize
 from shipseal.sources.inputs import Inputs
 from shipseal.streaming.copies import thin_copies
 from tests.support import assert_same_rows
@@ -60,6 +62,40 @@ def test_a_token_with_a_third_of_all_requests_is_split(strained, capsys):
     assert "skew=true" in plan_of(outcomes, capsys)
 
 
+def exchanges(rows, capsys):
+    """The columns and the partitioning of every shuffle in a plan."""
+    rows.explain("formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", capsys.readouterr().out)
+
+
+def test_a_small_batch_shuffles_no_ledger(spark, sample, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    ledger = session.range(50_000).selectExpr("uuid() request_token", "uuid() publication_id", "id accepted_seq")
+    batch = requests.parse_requests(Inputs(session, str(sample.folder)).submissions.limit(20))
+    plan = plan_of(admission.with_ledger_entry(batch, materialize(ledger)), capsys)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*Filter.*\n)?.*FileScan.*accepted_seq", plan)
+
+
+def test_no_signature_is_shuffled_by_token(strained, sample, keyring, capsys):
+    inputs = Inputs(strained, str(sample.folder))
+    shuffles = exchanges(admission.screen(inputs.submissions, inputs.ledger, keyring.certificate("current")), capsys)
+    assert any("request_token" in key for _, key in shuffles)
+    assert ["request_token" in key for columns, key in shuffles if "signature" in columns] == [False]
+
+
+def test_copies_that_make_up_a_third_of_the_manifest_collapse_before_any_join(strained, capsys):
+    manifest = strained.range(60_000).selectExpr(
+        "string(greatest(id, 19999)) AS entry_id",
+        *(f"'{name}' AS {name}" for name in ("bundle_id", "component_id", "version", "size_bytes", "recorded_at")),
+        "if(id < 59999, 'BUILD', 'WITHDRAWAL') AS record_type",
+        "'19999' AS supersedes_id",
+    )
+    audit = manifest_audit.withdrawal_effects(materialize(manifest))
+    assert all("version" in key for columns, key in exchanges(audit, capsys) if "version" in columns)
+    assert_same_rows(audit.select("target_id", "builds_cancelled"), [("19999", 1)])
+
+
 def test_contents_that_a_third_of_all_bundles_share_are_split(strained, capsys):
     survivors = strained.range(60_000).selectExpr(
         "md5(string(id)) AS bundle_id", "'C' AS component_id", "'' AS version", "greatest(id div 2, 9999) AS size_bytes"
@@ -126,9 +162,10 @@ def test_components_of_a_shuffled_path_and_of_a_star_around_its_greatest_node(sp
         ledgers.ledger_file_check,
     ],
 )
-def test_reconciling_and_parsing_need_no_python(spark, sample, capsys, query):
+def test_reconciling_and_parsing_need_python_only_for_refused_json(spark, sample, capsys, query):
     plan = plan_of(query(spark, str(sample.folder)), capsys)
-    assert not any(operator in plan for operator in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    assert plan.count("Python") == plan.count("ArrowEvalPython [parse_refused(")
+    assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "SinglePartition"))
 
 
 def test_withdrawals_are_filtered_in_the_scan_and_read_two_columns(spark, sample, capsys):

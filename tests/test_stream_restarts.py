@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from shipseal import schemas
 from shipseal.jobs.state import GatewayState, PublisherState
-from shipseal.sources.files import stream_files
+from shipseal.jobs.transport import LedgerGateway
 from shipseal.streaming import deliveries, gateway, manifest, runner
 from tests.support import HEADER, arrow_table, assert_same_rows, body, build, frame, withdrawal
 
@@ -77,15 +77,38 @@ def test_an_alert_is_raised_once_whichever_side_waits(spark, feed, tmp_path):
     assert_same_rows(manifest.alerts_table(state).read(), [("A", entry, "pub", "key") for entry in ("E1", "E2")])
 
 
-def test_csv_files_are_taken_in_once(spark, feed, tmp_path):
-    state, files = PublisherState(spark, str(tmp_path / "state")), stream_files(spark, str(feed.folder))
-    (feed.folder / "1.csv").write_text(f"{HEADER}\nE1,,,,5,,,\n")
-    manifest.ingest_exports(files, state).awaitTermination()
-    (feed.folder / "2.csv").write_text(f"{HEADER}\nE1,,,,05,,,\nE2,,,,5,,,\n")
+def test_lanes_follow_the_cluster_once_and_then_the_checkpoint(spark, tmp_path):
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", "2500")
+    states = [PublisherState(session, str(tmp_path)) for session in (large, spark)]
+    assert [manifest._lanes(state, "reconcile") for state in states] == [100, 100]
+
+
+def test_a_bundle_without_an_id_stays_listed_through_later_batches(spark, feed, keyring, tmp_path):
+    state = PublisherState(spark, str(tmp_path / "state"))
+    keys = frame(spark, [keyring.key_row("current", "current")], schemas.SIGNING_KEYS)
+    receiver = LedgerGateway(GatewayState(spark, str(tmp_path / "gateway")), keys, keyring.certificate("current"))
+    for row in (build("E1", None), build("E2", "A")):
+        stream = feed.land([row], schemas.MANIFEST)
+        manifest.publish_continuously(stream, state, keyring.files("current"), receiver).awaitTermination()
+    assert_same_rows(state.failures.read().select("bundle_id", "reason"), [(None, "NO_BUNDLE_ID")])
+    assert state.receipts.read().first().bundle_id == "A"
+
+
+def test_csv_files_are_taken_in_or_listed_once(spark, feed, tmp_path):
+    state, folder = PublisherState(spark, str(tmp_path / "state")), str(feed.folder)
+    for name, content in {"1.csv": f"{HEADER}\nE1,,,,5,,,\n", "_hidden.csv": HEADER}.items():
+        (feed.folder / name).write_text(content)
+    manifest.ingest_exports(folder, state).awaitTermination()
+    (feed.folder / "later").mkdir()
+    (feed.folder / "later/2.csv").write_text(f"{HEADER}\nE1,,,,05,,,\nE2,,,,5,,,\n")
     (feed.folder / "3.csv").write_text(f"{HEADER}\nE3,")
-    feed.run_with_a_stop(lambda: manifest.ingest_exports(files, state))
+    feed.run_with_a_stop(lambda: manifest.ingest_exports(folder, state))
+    (feed.folder / "4.csv").touch()
+    manifest.ingest_exports(folder, state).awaitTermination()
     assert_same_rows(manifest.records_table(state).read().select("entry_id", "size_bytes"), [("E1", 5), ("E2", 5)])
-    assert_same_rows(state.rejected_files.read(), [("3.csv", "RAGGED_RECORD")])
+    rejected = [("_hidden.csv", "HIDDEN_NAME"), ("3.csv", "RAGGED_RECORD"), ("4.csv", "EMPTY")]
+    assert_same_rows(state.rejected_files.read(), rejected)
 
 
 def test_a_repeated_batch_of_requests_keeps_its_outcomes(spark, feed, keyring, tmp_path):

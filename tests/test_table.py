@@ -1,6 +1,7 @@
 """Stored tables and scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
@@ -8,8 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shipseal import schemas, scratch
-from shipseal.errors import ConstraintError, ShipsealError
+from shipseal import schemas, scratch, storage
+from shipseal.errors import ConflictError, ConstraintError, ShipsealError
 from shipseal.sources import commits
 from shipseal.sources import table as table_module
 from shipseal.sources.table import Table
@@ -93,6 +94,49 @@ def test_merges_apply_in_order_and_are_folded_in_time(table, rows, monkeypatch):
     assert kinds == ["full", "changes", "changes", "full", "changes"]
 
 
+def test_of_two_overlapping_writes_the_later_is_refused(table, rows):
+    seen = table.version()
+    with pytest.raises(ConflictError), commits.new_commit(table.spark, table.path, commits.APPEND) as path:
+        rows(("a", 2)).write.parquet(path)
+        table.insert(rows(("a", 1)))
+    with pytest.raises(ConflictError):
+        table.append(rows(("a", 3)), based_on=seen)
+    assert_same_rows(table.read(), [("a", 1)])
+    assert not Path(path).exists()
+
+
+def test_a_write_that_was_cut_off_never_counts_but_one_with_an_old_marker_does(table, rows):
+    rows(("old", 1)).write.parquet(f"{table.path}/0000000001.append.0a")
+    Path(table.path, "0000000001.append.0a", "_COMMITTED").touch()
+    rows(("cut off", 1)).write.parquet(f"{table.path}/0000000002.append.0b")
+    table.append(rows(("new", 1)))
+    assert_same_rows(table.read(), [("old", 1), ("new", 1)])
+
+
+def test_finding_commits_takes_as_many_calls_for_a_thousand_as_for_ten(spark, tmp_path, monkeypatch):
+    def calls(size):
+        (tmp_path / f"{size}/_commits").mkdir(parents=True)
+        for number in range(1, size + 1):
+            (tmp_path / f"{size}/{number:010d}.append.0a").mkdir()
+            (tmp_path / f"{size}/_commits/{number:010d}").touch()
+        storage.locate.reset_mock()
+        assert commits.version(spark, f"{tmp_path}/{size}") == size
+        return storage.locate.call_count
+
+    monkeypatch.setattr(storage, "locate", Mock(wraps=storage.locate))
+    assert calls(10) == calls(1000) == 2
+
+
+def test_appends_are_folded_together_and_their_batches_remembered(table, rows, monkeypatch):
+    for module in (commits, table_module):
+        monkeypatch.setattr(module, "FOLDED_AT_ONCE", 2)
+    for number in [*range(7), 2]:
+        table.append(rows(("a", number)), f"batch-{number}")
+    assert [commit.folds for commit in commits.in_effect(table.spark, table.path)] == [2, 1, 0]
+    assert_same_rows(table.read(), [("a", number) for number in range(7)])
+    assert table.read(before="batch-3").count() == 3 and table.read_batch("batch-3").first().value == 3
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     lasting = scratch.materialize(spark.range(1))
     with scratch.short_lived(spark):

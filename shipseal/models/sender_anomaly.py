@@ -28,8 +28,9 @@ _PRIOR_DAYS = 0.1
 
 def daily_activity(submissions: DataFrame, keys: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per sender and UTC day, its ``requests`` and how many were of each kind. Requests need a time to count."""
-    explained = signing.explain_signatures(requests.ready_to_verify(submissions), keys)
-    settled = admission.settle(admission.with_ledger_entry(explained, ledger), "sender", "received_at", "finding")
+    looked_up = admission.with_ledger_entry(requests.parse_requests(submissions), ledger)
+    explained = signing.explain_signatures(requests.with_payload(looked_up), keys)
+    settled = admission.settle(explained, "sender", "received_at", "finding")
     kinds = {
         "invalid": ~F.col("outcome").isin(admission.ACCEPTED, admission.REPLAYED, admission.UNTRUSTED_SIGNATURE),
         "revoked_key": F.col("finding") == "REVOKED_KEY",
@@ -45,6 +46,15 @@ def daily_activity(submissions: DataFrame, keys: DataFrame, ledger: DataFrame) -
     )
 
 
+def with_silent_days(activity: DataFrame) -> DataFrame:
+    """Add a row of zeros for each day, after a sender's first, on which only other senders were heard from."""
+    days = F.lit(activity.agg(F.collect_set("day")).first()[0]).cast("array<date>")
+    senders = activity.groupBy("sender").agg(F.min("day").alias("first_day"))
+    due = senders.select("sender", F.explode(F.filter(days, lambda day: day > F.col("first_day"))).alias("day"))
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("requests", *KINDS))
+    return activity.unionByName(due, allowMissingColumns=True).groupBy("sender", "day").agg(*counts)
+
+
 def _deviance(observed: Column, expected: Column) -> Column:
     return 2 * (F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0) - (observed - expected))
 

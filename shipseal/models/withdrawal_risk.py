@@ -13,13 +13,13 @@ from shipseal.sources import commits
 
 # A component's own withdrawal rate counts as much as the overall one once it has this many builds.
 _PRIOR_BUILDS = 15
-_OVERNIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
+_HOURS = range(24)
 
 
 def _traits() -> Column:
-    """Whether a build is a pre-release, ran overnight, and follows another build, as an array of zeros and ones."""
-    utc_hour = F.pmod(F.floor(F.unix_seconds("recorded_time") / 3600), F.lit(24))
-    traits = (F.col("version").contains("-"), utc_hour.isin(*_OVERNIGHT_HOURS), F.col("supersedes_id") != "")
+    """Whether a build is a pre-release, follows another build, and ran in each UTC hour, as zeros and ones."""
+    utc_hour = F.pmod(F.floor(F.unix_seconds("recorded_time") / 3600), F.lit(len(_HOURS)))
+    traits = (F.col("version").contains("-"), F.col("supersedes_id") != "", *(utc_hour == hour for hour in _HOURS))
     return F.array(*(trait.eqNullSafe(True).cast("int") for trait in traits))
 
 
@@ -36,7 +36,7 @@ def _features(log_odds: Column, traits: Column) -> Column:
 def fit(builds: DataFrame, cutoff: Column, folder: str) -> str:
     """Fit on what was known of ``builds`` (with their fate) before ``cutoff``, and return the saved model's path.
 
-    A training build's own fate is left out of its component's rate. The features take a few thousand values at most,
+    A training build's own fate is left out of its component's rate. The features take a bounded number of values,
     so the regression iterates over one small partition of weighted combinations, not over builds.
     """
     spark = builds.sparkSession

@@ -44,6 +44,7 @@ def sender_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     activity = materialize(sender_anomaly.daily_activity(inputs.submissions, inputs.keys, inputs.ledger))
     middle_day = activity.agg(F.percentile_approx("day", 0.5)).first()[0]
+    activity = materialize(sender_anomaly.with_silent_days(activity))
     later = F.col("day") >= F.lit(middle_day)
     model = sender_anomaly.fit(activity.where(~later), scratch_folder(spark, "sender-profiles"))
     return sender_anomaly.score(activity.where(later), model)

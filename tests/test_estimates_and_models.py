@@ -131,16 +131,18 @@ def test_a_change_of_habit_stands_out(spark, tmp_path):
         return spark.createDataFrame(rows, ["sender", "day", "requests", *sender_anomaly.KINDS])
 
     usual, lagging = {"accepted": 40, "replayed": 10}, {"revoked_key": 50}
-    history = [(sender, day, usual) for sender in ("steady", "stolen", "looping") for day in (1, 2, 3)]
+    history = [(sender, day, usual) for sender in ("steady", "stolen", "looping", "broken") for day in (1, 2, 3)]
     model = sender_anomaly.fit(activity(*history, *(("lagging", day, lagging) for day in (1, 2, 3))), str(tmp_path))
     later = activity(
+        ("broken", 3, usual),
         ("steady", 4, {"accepted": 44, "replayed": 8, "invalid": 1}),
         ("lagging", 4, lagging),
         ("stolen", 4, {"accepted": 30, "foreign_key": 20}),
         ("looping", 4, {"accepted": 400, "replayed": 100}),
     )
-    alarms = {row.sender: row.main_signal for row in sender_anomaly.score(later, model).collect() if row.anomalous}
-    assert alarms == {"stolen": "foreign_key", "looping": "volume"}
+    scored = sender_anomaly.score(sender_anomaly.with_silent_days(later), model)
+    alarms = {(row.sender, row.day.day): row.main_signal for row in scored.collect() if row.anomalous}
+    assert alarms == {("stolen", 4): "foreign_key", ("looping", 4): "volume", ("broken", 4): "volume"}
 
 
 def test_sender_days_account_for_all_their_requests(awkward):
@@ -149,5 +151,8 @@ def test_sender_days_account_for_all_their_requests(awkward):
     later = (r for r in brute_force.requests(awkward) if r.received_at and r.received_at.date() >= first_day)
     days = brute_force.grouped(later, lambda r: (r.sender, r.received_at.date()))
     expected = [(*key, len(sent), sum(r.outcome == "ACCEPTED" for r in sent)) for key, sent in days.items()]
+    heard = {(r.sender, r.received_at.date()) for r in brute_force.requests(awkward) if r.received_at}
+    due = {(sender, day) for sender, since in heard for _, day in days if day > since}
+    expected += [(*key, 0, 0) for key in due - heard]
     assert_same_rows([(*row[:3], row.accepted) for row in rows], expected)
     assert all(row.score >= 0 and row.requests == sum(row[kind] for kind in sender_anomaly.KINDS) for row in rows)

@@ -16,20 +16,23 @@ _SLICE_BYTES = 1 << 20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _slices(batch: pa.RecordBatch, weights: pa.Array, total: int) -> Iterator[pa.RecordBatch]:
+    for start, size in zip(*groups_of(changes(np.cumsum(weights.to_numpy(), dtype=np.int64) // total))):
+        yield batch.slice(start, size)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches down to about a megabyte of ``text``, since working arrays are many times as large."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        for start, size in zip(*groups_of(changes(ends // _SLICE_BYTES))):
-            yield batch.slice(start, size)
+        yield from _slices(batch, pc.binary_length(batch["text"]), _SLICE_BYTES)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by ``key`` into blocks of about ``rows`` rows, never inside a group."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, weight: str, total: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``key`` into blocks of about ``total`` in ``weight``, never inside a group."""
     waiting = []
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            block = pa.concat_batches([*waiting, batch.slice(start, rows)])
+        for part in _slices(batch, batch[weight], total):
+            block = pa.concat_batches([*waiting, part])
             last_group = np.flatnonzero(changes(block[key].to_numpy()))[-1]
             if last_group:
                 yield block.slice(0, last_group)

@@ -6,8 +6,8 @@ anchor and are handled together as one *piece*. A piece whose anchor occurs nowh
 pieces are like that. This is known from the hashes alone, so only the text of the others is ever sorted. A hash
 collision merely lets one piece more through.
 
-An anchor is *crowded* if it has too many pieces for one task, as in boilerplate, or recurs inside one piece, as in a
-row of dashes. Its windows are settled by aggregation, which spreads over tasks however many they are.
+An anchor is *crowded* if it occurs too often for one task, as in boilerplate or a long row of dashes. Its windows are
+settled by aggregation, which spreads over tasks however many they are.
 """
 
 from collections.abc import Iterator
@@ -27,13 +27,13 @@ from shipseal.session import ship_package
 
 SPANS = "doc long, variant long, start int, stop int"
 
-_PIECE_FIELDS = ("start", "windows", "lead", "first_byte", "n_bytes")
+_PIECE_FIELDS = ("start", "windows", "lead", "uses", "first_byte", "n_bytes")
 _WINDOWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``length`` bytes or words. An anchor with more than ``crowd`` pieces is crowded."""
+    """Windows of ``length`` bytes or words. An anchor that occurs more than ``crowd`` times is crowded."""
 
     length: int
     by_word: bool
@@ -50,7 +50,7 @@ class Windows:
 
 
 def _cut_pieces(symbols: np.ndarray, bounds: np.ndarray, windows: Windows) -> Iterator[dict[str, np.ndarray]]:
-    """The pieces of flat texts: their row, first symbol, number of windows and anchor, and the symbols before that."""
+    """The pieces of flat texts: each one's row and first symbol, and the columns of ``shared_pieces``."""
     choices = windows.length - windows.gram + 1
     edges = np.concatenate([bounds, bounds - windows.length + 1])
     for base in range(0, len(symbols) - windows.length + 1, _WINDOWS_AT_ONCE):
@@ -67,7 +67,7 @@ def _cut_pieces(symbols: np.ndarray, bounds: np.ndarray, windows: Windows) -> It
             "windows": sizes,
             "anchor": anchors[starts].view(np.int64),
             "lead": np.lib.stride_tricks.sliding_window_view(grams, choices)[starts].argmin(axis=1),
-            "recurs": np.logical_or.reduceat(outlasts_its_gram, starts),
+            "uses": 1 + np.add.reduceat(outlasts_its_gram, starts, dtype=np.int32),
         }
         inside_one_text = base + starts + windows.length <= bounds[rows + 1]
         yield {name: values[inside_one_text] for name, values in pieces.items()}
@@ -86,26 +86,26 @@ def _all_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
             row, first, last = cut["row"], cut["first"], cut["first"] + cut["windows"] + windows.length - 2
             head, tail = (words.starts[first], words.stops[last]) if words else (first, last + 1)
             cut.update(start=first - bounds[row], first_byte=head - byte_bounds[row], n_bytes=tail - head)
-            columns = {name: batch[name].take(row) for name in KEY} | {"anchor": cut["anchor"], "recurs": cut["recurs"]}
+            columns = {name: batch[name].take(row) for name in KEY} | {"anchor": cut["anchor"]}
             yield pa.record_batch(columns | {name: cut[name].astype(np.int32) for name in _PIECE_FIELDS})
 
     fields = ", ".join(f"{name} int" for name in _PIECE_FIELDS)
-    return texts.mapInArrow(locate, f"doc long, variant long, anchor long, recurs boolean, {fields}")
+    return texts.mapInArrow(locate, f"doc long, variant long, anchor long, {fields}")
 
 
 def shared_pieces(docs: DataFrame, windows: Windows) -> DataFrame:
     """The pieces that may hold a repeat.
 
     Each has ``KEY``, its ``start`` in the document, its number of ``windows``, its bytes as ``body``, its ``anchor``,
-    the symbols before that as ``lead``, and whether the anchor is ``crowded``.
+    the symbols before that as ``lead``, and whether the anchor is ``crowded``. In text that runs in a short cycle, the
+    windows of one piece find the anchor at several places, and ``uses`` is more than 1.
     """
     ship_package(docs.sparkSession)
     texts = keyed_texts(docs)
     with short_lived(docs.sparkSession) as keep:
         pieces = materialize(_all_pieces(texts, windows))
-        tallies = pieces.groupBy("anchor").agg(F.count("*").alias("pieces"), F.max("recurs").alias("recurs"))
-        crowded = F.col("recurs") | (F.col("pieces") > windows.crowd)
-        shared = materialize(tallies.where("pieces > 1 or recurs").select("anchor", crowded.alias("crowded")))
+        tallies = pieces.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1")
+        shared = materialize(tallies.select("anchor", (F.col("uses") > windows.crowd).alias("crowded")))
         listed = F.collect_set(F.struct("anchor", "crowded", *_PIECE_FIELDS)).alias("pieces")
         wanted = keep(pieces.join(shared, "anchor").groupBy(KEY).agg(listed))
 

@@ -22,16 +22,18 @@ from shipseal.llm.deep_shallow import sort_suffixes
 from shipseal.llm.expressions import let
 from shipseal.scratch import materialize
 
-_PIECES_AT_ONCE = 1024
+_SUFFIXES_AT_ONCE = 1 << 15
 
 
 def _later_occurrences(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The spans of the windows that also start earlier, among pieces that are sorted by anchor."""
     text, bounds = arrays.flat_bytes(pieces["body"])
-    doc, variant, start, lead = (pieces[name].to_numpy() for name in (*KEY, "start", "lead"))
+    doc, variant, start, lead, uses = (pieces[name].to_numpy() for name in (*KEY, "start", "lead", "uses"))
     piece, offset = arrays.expand(pieces["windows"].to_numpy())
     anchor = np.cumsum(arrays.changes(pieces["anchor"].to_numpy()))
-    order, opens = sort_suffixes(text, bounds[piece] + offset, (anchor * length - lead)[piece] + offset, length)
+    # An anchor that recurs inside a piece has no one distance, so all its suffixes share a bucket.
+    distance = np.where(np.isin(anchor, anchor[uses > 1])[piece], 0, lead[piece] - offset)
+    order, opens = sort_suffixes(text, bounds[piece] + offset, anchor[piece] * length - distance, length)
 
     by_document, document = np.lexsort((variant, doc)), np.empty(len(doc), np.int64)
     document[by_document] = np.cumsum(arrays.changes(doc[by_document]) | arrays.changes(variant[by_document]))
@@ -52,12 +54,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_size: int =
     Adds ``n_bytes``, the ``removed`` runs (start and stop, in bytes), ``n_removed`` and the ``kept_bytes``. A cut
     may fall inside a character, so the new ``text`` has U+FFFD for what is left of one.
 
-    ``bucket_size`` is the most suffixes that one task must sort together. It has no effect on the result.
+    ``bucket_size`` is the most occurrences of an anchor that are sorted together. It has no effect on the result.
     """
     windows = repeats.Windows(length, by_word=False, crowd=bucket_size)
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.whole_groups(batches, "anchor", _PIECES_AT_ONCE):
+        for block in arrays.whole_groups(batches, "anchor", "windows", _SUFFIXES_AT_ONCE):
             yield _later_occurrences(block, length)
 
     with working_space(docs.sparkSession) as keep:

@@ -56,20 +56,29 @@ def build_forest(suffixes: np.ndarray, roots: np.ndarray) -> Forest:
     return Forest(leaves, *np.concatenate(nodes, axis=1))
 
 
-def _read_from(words: np.ndarray, bounds: np.ndarray, origins: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """One row per text, with the words at its origin plus ``steps``. Outside the text stands a word of its own."""
-    places = origins[:, None] + steps
-    inside = (places >= bounds[:-1, None]) & (places < bounds[1:, None])
-    return np.where(inside, words.take(places, mode="clip"), -1 - np.arange(len(origins), dtype=words.dtype)[:, None])
+def _anchor_places(words: np.ndarray, bounds: np.ndarray, lead: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The piece and the position of every occurrence of a piece's anchor in that piece."""
+    piece, anchors, steps = arrays.expand(np.diff(bounds))[0], bounds[:-1] + lead, np.arange(gram)
+    places = np.flatnonzero(words == words[anchors][piece])
+    places = places[places + gram <= bounds[piece[places] + 1]]
+    places = places[(words[places[:, None] + steps] == words[anchors[piece[places], None] + steps]).all(axis=1)]
+    return piece[places], places
 
 
 def _maximal_repeats(pieces: pa.RecordBatch, windows: repeats.Windows) -> pa.RecordBatch:
     """The spans of the long repeats around the anchors of pieces that are sorted by prefix."""
-    words, lead = arrays.split_words(*arrays.flat_bytes(pieces["body"])), pieces["lead"].to_numpy()
-    ids, anchors, steps = words.encoded.indices.to_numpy(), words.bounds[:-1] + lead, np.arange(windows.length + 1)
-    ahead, behind = _read_from(ids, words.bounds, anchors, steps), _read_from(ids, words.bounds, anchors - 1, -steps)
-    roots = arrays.changes(pieces["prefix"].to_numpy())
-    forest = build_forest(ahead, roots)
+    encoded, bounds, _, _ = arrays.split_words(*arrays.flat_bytes(pieces["body"]))
+    words, steps = encoded.indices.to_numpy(), np.arange(windows.length)
+    piece, origins = _anchor_places(words, bounds, pieces["lead"].to_numpy(), windows.gram)
+
+    def read(shifts: np.ndarray) -> np.ndarray:
+        """The words at each origin plus ``shifts``. After them, and outside the piece, stands a word of its own."""
+        places, own = origins[:, None] + shifts, -1 - np.arange(len(origins), dtype=words.dtype)[:, None]
+        inside = (places >= bounds[piece, None]) & (places < bounds[piece + 1, None])
+        return np.hstack([np.where(inside, words.take(places, mode="clip"), own), own])
+
+    roots, behind = arrays.changes(pieces["prefix"].to_numpy()[piece]), read(-1 - steps)
+    forest = build_forest(read(steps), roots)
 
     deep = np.flatnonzero(forest.depths >= windows.gram)
     node, place = arrays.expand(forest.sizes[deep])
@@ -79,8 +88,8 @@ def _maximal_repeats(pieces: pa.RecordBatch, windows: repeats.Windows) -> pa.Rec
     agreed = np.where(place > 0, (behind[leaf] != behind[np.roll(leaf, 1)]).argmax(axis=1), 0)
     left = np.maximum(agreed, np.roll(agreed, -1))
 
-    long = left + depth >= windows.length
-    return repeats.spans_of(pieces, leaf[long], (lead[leaf] - left)[long], (lead[leaf] + depth)[long])
+    long, origin = left + depth >= windows.length, (origins - bounds[piece])[leaf]
+    return repeats.spans_of(pieces, piece[leaf[long]], (origin - left)[long], (origin + depth)[long])
 
 
 def _prefix_lengths(windows: repeats.Windows) -> list[int]:
@@ -117,7 +126,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, group_size: int
     windows = repeats.Windows(length, by_word=True, crowd=group_size)
 
     def walk_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.whole_groups(batches, "prefix", _SUFFIXES_AT_ONCE):
+        for block in arrays.whole_groups(batches, "prefix", "uses", _SUFFIXES_AT_ONCE):
             yield _maximal_repeats(block, windows)
 
     with working_space(docs.sparkSession) as keep:

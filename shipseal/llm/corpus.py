@@ -23,6 +23,7 @@ KEY = ["doc", "variant"]
 NO_ID = 2**63 - 1
 
 _BROADCAST_ROWS = 500_000
+_BROADCAST_ROW_BYTES = 200
 _WORKING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -82,9 +83,10 @@ def keeping_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], *
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize narrow ``rows``. They are broadcast in joins if they prove to be few, and shuffled otherwise."""
-    stored, counts = materialize_counting(rows, written=F.lit(True))
-    return F.broadcast(stored) if counts["written"] <= _BROADCAST_ROWS else stored
+    """Materialize ``rows``. They are broadcast in joins if they prove to be few and narrow, and shuffled otherwise."""
+    is_wide = F.octet_length(F.to_json(F.struct(*rows.columns))) > _BROADCAST_ROW_BYTES
+    stored, counts = materialize_counting(rows, written=F.lit(True), wide=is_wide)
+    return F.broadcast(stored) if counts["written"] <= _BROADCAST_ROWS and not counts["wide"] else stored
 
 
 @contextmanager

@@ -28,7 +28,10 @@ _FOUND = pa.schema({"path": pa.string(), "block": pa.int64(), "ends": pa.list_(p
 
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
-    """The ``path`` and ``length`` of the matching files at any depth of ``folder``. Their content is not read."""
+    """The ``path`` and ``length`` of the matching files at any depth of ``folder``. Their content is not read.
+
+    As everywhere in Spark, names that start with ``_`` or ``.`` are taken for markers and left out.
+    """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     return reader.load(folder).select("path", "length")
 

@@ -41,7 +41,7 @@ def test_any_text_and_role_come_back(spark):
 
     talks = [[(rng.choice([*chat.OPENINGS, hostile()]), hostile()) for _ in range(6)] for _ in range(400)]
     rows = [(conv_id, turn, *said) for conv_id, talk in enumerate(talks) for turn, said in enumerate(talk)]
-    found = read_back(chat.format_conversations(spark.createDataFrame(rows[::-1], MESSAGES))).orderBy("conv_id").collect()
+    found = sorted(read_back(chat.format_conversations(spark.createDataFrame(rows[::-1], MESSAGES))).collect())
     assert [row.turns for row in found] == talks
     assert [row.loss for row in found] == [[text for role, text in talk if role == "assistant"] for talk in talks]
 

@@ -21,7 +21,8 @@ from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 END = 2
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}'.sé中", "  ", "\n\n", "the", "42", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}'.sé中", "  ", "\n\n"]
+FRAGMENTS += ["the", "42", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=5)
 
 

@@ -55,11 +55,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the documents in ``sf_dir``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    with short_lived(spark) as keep_result:
-        for _, stage in STAGES:
-            with short_lived(spark) as keep:
-                docs = keep(stage(spark, docs, sf_dir))
-        return keep_result(docs)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to the documents in ``sf_dir``, with the token files going to ``output``.
+
+    Each result is written as Parquet and read by the next stage, and removed once that has written its own.
+    """
+
+    def result_after(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        options = {"output": output} if stage is encode_tokens else {}
+        with short_lived(spark) as keep:
+            return keep(stage(spark, result_after(count - 1), sf_dir, **options))
+
+    return result_after(len(STAGES))

@@ -1,6 +1,7 @@
 """Keep the stored manifest and its bundle totals."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ def merge_exports(exports: str | DataFrame, state: PublisherState, split_files:
     with short_lived(state.spark):
         added = state.manifest.append(_unseen_records(_accept_exports(exports, state, split_files), stored), batch)
         gained = reconcile.signed_totals(reconcile.survivors(state.manifest.read(), among=added), F.lit(1))
-        lost = lookup(reconcile.survivors(stored), materialize(reconcile.withdrawn_ids(added)), "entry_id", "left_semi")
+        hit = records_matching(reconcile.builds(stored), materialize(reconcile.withdrawn_ids(added)), ["entry_id"])
+        lost = lookup(hit, reconcile.withdrawn_ids(stored), "entry_id", "left_anti")
         adjustments = materialize(gained.union(reconcile.signed_totals(lost, F.lit(-1))))
         adjust_totals(state.bundles, adjustments, batch)
 
@@ -73,6 +75,15 @@ def merge_exports(exports: str | DataFrame, state: PublisherState, split_files:
         return state.table("total_changes", changes.schema).replace(changes)
 
 
+def records_matching(manifest: DataFrame, probes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The records that agree with one of ``probes`` in ``key``.
+
+    Copies collapse before they reach the join. When the probes are few, Catalyst broadcasts them and moves the join
+    ahead of that shuffle, so that the rest of the manifest is only scanned.
+    """
+    return lookup(reconcile.records(manifest), probes, key, "left_semi")
+
+
 def _unseen_records(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """One raw row for each incoming record that the stored manifest lacks."""
     candidates = (
@@ -81,9 +92,7 @@ def _unseen_records(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("file_name", "size_text")).alias("origin"))
     )
     candidates = materialize(candidates)
-    # Copies collapse before the join. When the candidates are few, Catalyst moves the join ahead of that shuffle.
-    seen = lookup(reconcile.records(stored), candidates, MANIFEST_COLUMNS, "left_semi")
-    unseen = lookup(candidates, seen, MANIFEST_COLUMNS, "left_anti")
+    unseen = lookup(candidates, records_matching(stored, candidates, MANIFEST_COLUMNS), MANIFEST_COLUMNS, "left_anti")
     return unseen.withColumns({"file_name": F.col("origin.file_name"), "size_bytes": F.col("origin.size_text")})
 
 

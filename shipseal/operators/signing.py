@@ -30,17 +30,18 @@ def sign(releases: DataFrame, key_files: KeyFiles) -> DataFrame:
     )
 
 
-def verify(requests: DataFrame, certificate: str, only: Column | None = None) -> DataFrame:
+def verify(requests: DataFrame, certificate: str, only: Column | None = None, **alongside: Column) -> DataFrame:
     """Add whether each ``signature`` is ``trusted`` for its ``payload``, and if not a ``detail`` on why.
 
-    Rows that fail ``only`` skip the work and come out untrusted. A bad signature never fails the job.
+    Rows that fail ``only`` skip the work and come out untrusted. A bad signature never fails the job. Columns given
+    as ``alongside`` are added in the same pass through Python.
     """
     openssl.Verifier(certificate)  # Raises for a bad certificate now, even if there is nothing to verify.
     ship_package(requests.sparkSession)
     inputs = [F.col("payload"), F.col("signature")]
     if only is not None:
         inputs = [F.when(only, value) for value in inputs]
-    verified = requests.withColumn("detail", signature_fault(*inputs, certificate))
+    verified = requests.withColumns({"detail": signature_fault(*inputs, certificate), **alongside})
     return verified.withColumn("trusted", F.isnull("detail"))
 
 
@@ -56,11 +57,8 @@ def explain_signatures(requests: DataFrame, keys: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.min(F.struct("key_id", "status", "certificate_pem")).alias("signer"))
     )
-    claimed = (
-        verify(requests, current_key(keys).certificate_pem)
-        .withColumn("claim", claimed_signer(F.col("signature")))
-        .withColumn("name", F.col("claim.name"))
-    )
+    checked = verify(requests, current_key(keys).certificate_pem, claim=claimed_signer(F.col("signature")))
+    claimed = checked.withColumn("name", F.col("claim.name"))
     doubtful = ~F.col("trusted") & F.isnotnull("signer")
     inputs = (F.when(doubtful, F.col(name)) for name in ("payload", "signature", "signer.certificate_pem"))
     findings = {

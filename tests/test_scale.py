@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shipseal import schemas
 from shipseal.jobs import publisher
-from shipseal.operators import admission, bundles, graph, manifest_audit, ordering, reconcile, requests, signing
+from shipseal.jobs.manifest import records_matching
+from shipseal.models import artifact_size
+from shipseal.operators import admission, bundles, graph, lineage, manifest_audit, ordering, reconcile, requests, signing
 from shipseal.plans import deliveries, gateway, ledgers, steps
 from shipseal.scratch import materialize
 from shipseal.sources.inputs import Inputs
@@ -91,9 +93,40 @@ def test_copies_that_make_up_a_third_of_the_manifest_collapse_before_any_join(st
         "if(id < 59999, 'BUILD', 'WITHDRAWAL') AS record_type",
         "'19999' AS supersedes_id",
     )
-    audit = manifest_audit.withdrawal_effects(materialize(manifest))
+    manifest = materialize(manifest)
+    audit = manifest_audit.withdrawal_effects(manifest)
     assert all("version" in key for columns, key in exchanges(audit, capsys) if "version" in columns)
     assert_same_rows(audit.select("target_id", "builds_cancelled"), [("19999", 1)])
+    hit = records_matching(manifest, reconcile.withdrawn_ids(manifest), ["entry_id"])
+    assert all(re.search("count|copies", columns) for columns, _ in exchanges(hit, capsys) if "version" in columns)
+    assert_same_rows(hit.select("entry_id", "copies"), [("19999", 20_000)])
+
+
+def test_a_small_merge_filters_the_manifest_before_shuffling_it(spark, sample, capsys):
+    manifest = Inputs(spark, str(sample.folder)).manifest
+    probes = materialize(reconcile.typed_rows(manifest).limit(5))
+    plan = plan_of(records_matching(manifest, probes, schemas.MANIFEST_COLUMNS), capsys)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_a_component_and_a_group_with_a_third_of_all_bundles_are_split(strained, tmp_path, capsys):
+    hot = "if(id < 20000, 'hot', string(id))"
+    builds = strained.range(60_000, numPartitions=12).selectExpr(
+        f"{hot} AS entry_id",
+        "md5(string(id)) AS bundle_id",
+        f"{hot} AS component_id",
+        "string(id div 30000) AS version",
+        "10 AS size_bytes",
+        "'BUILD' AS record_type",
+        "'' AS supersedes_id",
+        "timestamp_seconds(0) AS recorded_time",
+    )
+    scored = artifact_size.score(builds, artifact_size.fit(builds, F.timestamp_seconds(F.lit(1)), str(tmp_path)))
+    estimates = scored.groupBy("estimated_bytes").agg(F.count_distinct("bundle_id"))
+    groups = lineage.bundle_groups(builds).groupBy("group_size").agg(F.count_distinct("bundle_id"))
+    assert_same_rows(estimates, [(10, 60_000)])
+    assert_same_rows(groups, [(20_000, 20_000), (1, 40_000)])
+    assert "skew=true" in plan_of(estimates, capsys) and "skew=true" in plan_of(groups, capsys)
 
 
 def test_contents_that_a_third_of_all_bundles_share_are_split(strained, capsys):

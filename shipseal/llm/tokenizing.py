@@ -2,20 +2,23 @@
 
 import json
 import os
-from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shipseal.llm import arrays
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 40
+_SLOTS = 1 << 21
+_POOL_BYTES = 40 << 20
+_WORDS_PER_CALL = 256
 # Every white space character of Unicode starts with one of these bytes in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -42,25 +45,23 @@ class Vocabulary:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut at the space or line feed before it without changing its ids.
-
-    The byte-level pre-tokenizer itself cuts at the last white space before a word. For others nothing is assumed.
-    """
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    cuts_at_words = (
+def _cuts_at_words(definition: dict) -> bool:
+    """Whether ids spell a text byte for byte, and none reaches over the last white space before a word."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    return (
         splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+        and all(
+            token["content"].split() == [token["content"]] and not (token["lstrip"] or token["rstrip"])
+            for token in definition.get("added_tokens", [])
+        )
     )
-    openers = np.full(256, cuts_at_words)
-    openers[_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return openers
 
 
-class _Encoder:
-    """Gives the tokenizer each distinct word once, and remembers a bounded number of its answers."""
+class _TextEncoder:
+    """Gives the tokenizer whole texts."""
 
     def __init__(self, vocabulary: Vocabulary):
         # A task has one core, and the library would start a thread for each core of the machine.
@@ -69,35 +70,74 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
-        self._openers = _word_openers(json.loads(vocabulary.definition))
-        self._remembered: dict[str, bytes] = {}
-
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        packed = list(map(self._remembered.get, words))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([words[index] for index in new], add_special_tokens=False)
-        for index, encoding in zip(new, encodings):
-            packed[index] = array("I", encoding.ids).tobytes()
-            if len(words[index]) <= _LONGEST_REMEMBERED:
-                self._remembered[words[index]] = packed[index]
-        return packed
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = arrays.flat_bytes(texts)
+        strings = texts.cast(pa.large_string()).to_pylist()
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), arrays.bounds_of(list(map(len, ids)))
+
+
+class _WordEncoder(_TextEncoder):
+    """Gives the tokenizer only the words that it has not seen lately, which makes for the same ids much sooner.
+
+    Ids are remembered in a pool, under a 128-bit hash of their word. A word takes over the slot of an earlier one,
+    and all are forgotten when the pool is full.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary)
+        spellings, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
+        self._id_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
+        self._id_bytes[list(spellings.values())] = list(map(len, spellings))
+        self._id_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        self._opens_word = np.ones(256, bool)
+        self._opens_word[_SPACE_LEADS + [token.content.encode()[0] for token in added.values()]] = False
+        self._slots, self._pool = np.zeros(_SLOTS, [("key", "u8"), ("start", "i4"), ("size", "i4")]), bytearray()
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Which positions hold a space or a line feed that a word of the same text follows."""
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = ((data[:-1] == 32) | (data[:-1] == 10)) & self._openers[data[1:]]
+        blanks = np.flatnonzero((data[:-1] == 32) | (data[:-1] == 10))
+        is_cut[blanks] = self._opens_word[data[blanks + 1]]
         is_cut[bounds - 1] = False
+        return is_cut
+
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words in runs, since a call costs more than a word, and part the ids by the bytes that they spell."""
+        data, bounds = arrays.flat_bytes(words)
+        opens_run = ~self._cuts(data, bounds)[bounds]
+        opens_run[::_WORDS_PER_CALL] = True
+        ids, _ = super().encode(arrays.cut_bytes(data, bounds[opens_run]))
+        return ids, np.searchsorted(arrays.bounds_of(self._id_bytes[ids]), bounds)
+
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """The slots that say where in the pool the ids of distinct ``words`` lie."""
+        if len(self._pool) > _POOL_BYTES:
+            self._slots["key"], self._pool = 0, bytearray()
+        digests = b"".join(map(xxhash.xxh3_128_digest, words.to_numpy(zero_copy_only=False)))
+        places, keys = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        found = self._slots[places % _SLOTS]
+        new = np.flatnonzero(found["key"] != keys)
+        ids, bounds = self._encode_new(words.take(new))
+        found[new] = np.rec.fromarrays([keys[new], len(self._pool) // 4 + bounds[:-1], np.diff(bounds)], found.dtype)
+        self._slots[places[new] % _SLOTS] = found[new]
+        self._pool += ids.tobytes()
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = arrays.flat_bytes(texts)
+        is_cut = self._cuts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        packed, ends = arrays.flat_bytes(pa.array(self._packed_ids(distinct), pa.large_binary()).take(words.indices))
-        return packed.view(np.uint32), ends[np.searchsorted(cuts, bounds)] // 4
+        found, numbers = self._find(words.dictionary), words.indices.to_numpy()
+        sizes = found["size"][numbers]
+        ends = arrays.bounds_of(sizes)
+        places = np.repeat(found["start"][numbers] - ends[:-1], sizes) + np.arange(ends[-1])
+        return np.frombuffer(self._pool, np.uint32)[places], ends[np.searchsorted(cuts, bounds)]
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> _Encoder:
+def _encoder(vocabulary: Vocabulary) -> _TextEncoder:
     """One per Python worker, so that what it remembers outlasts a task."""
-    return _Encoder(vocabulary)
+    return (_WordEncoder if _cuts_at_words(json.loads(vocabulary.definition)) else _TextEncoder)(vocabulary)

@@ -1,4 +1,4 @@
-"""Exact Jaccard comparisons between sets, each given as a ``node`` and its distinct ``elements``."""
+"""Exact Jaccard comparisons between sets, each given as a ``node`` and its distinct ``elements``, which are hashes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from shipseal.operators.joins import lookup
 from shipseal.scratch import materialize
 
+_BITMAP_WORDS = 16
+
 
 def _suffices(shared: Column, total: Column, percent: int) -> Column:
     """Whether two sets whose sizes add up to ``total`` are similar if they have ``shared`` elements in common."""
@@ -25,34 +27,53 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """The elements by which each set can be found from another group, with ``rest``: the most it can then share.
 
     Only elements that a second group has count, rarest first. A similar set must have one of the first few, and a
-    set with too much of its own is left with none.
+    set with too much of its own is left with none. Each of these ``foreign`` elements flips one of the set's ``bits``.
     """
     size = F.size("elements").cast("long").alias("size")
     held = sets.select("node", "group", size, F.explode("elements").alias("element"))
     mixed = (F.min("group") != F.max("group")).alias("mixed")
     tallies = held.groupBy("element").agg(F.count("*").alias("holders"), mixed).where("mixed")
     ranked = F.sort_array(F.collect_list(F.struct("holders", "element")))["element"].alias("ranked")
-    ordered = lookup(held, tallies, "element", "inner").groupBy("node", "group", "size").agg(ranked)
+    word, bit = F.pmod(F.shiftright("element", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(element & 63))")
+    bits = F.array(*(F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_BITMAP_WORDS))).alias("bits")
+    ordered = lookup(held, tallies, "element", "inner").groupBy("node", "group", "size").agg(ranked, bits)
     spare = F.size("ranked") - F.ceil(F.col("size") * percent / 100).cast("int")
     prefix = F.slice("ranked", 1, F.greatest(spare + 1, F.lit(0)))
-    entries = F.transform(prefix, lambda element, place: F.struct(element, F.size("ranked") - place))
-    return ordered.select("node", "group", "size", F.inline(entries).alias("element", "rest"))
+    entries = F.inline(F.transform(prefix, lambda element, place: F.struct(element, F.size("ranked") - place)))
+    foreign = F.size("ranked").alias("foreign")
+    return ordered.select("node", "group", "size", foreign, "bits", entries.alias("element", "rest"))
+
 
+def _may_be_similar(smaller: Column, larger: Column, percent: int) -> Column:
+    """Every bit in which two sets differ takes an element that only one has (Sandes et al., 2020)."""
+    differing = sum(F.bit_count(smaller["bits"][at].bitwiseXOR(larger["bits"][at])) for at in range(_BITMAP_WORDS))
+    by_position, total = F.least(smaller["rest"], larger["rest"]), smaller["size"] + larger["size"]
+    by_bitmap = F.shiftright(smaller["foreign"] + larger["foreign"] - differing, 1)
+    return _suffices(by_position, total, percent) & _suffices(by_bitmap, total, percent)
 
-def pairs_between_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes, with different values of ``group``, that sizes and positions cannot rule out.
+
+def pairs_between_groups(sets: DataFrame, percent: int, lane_size: int = 1000) -> DataFrame:
+    """The pairs of nodes, with different values of ``group``, that sizes, positions and bitmaps cannot rule out.
 
     This is the prefix filter of Xiao et al. (2008), and it misses no similar pair. Under each element, the members
-    of the largest group look only at the others, never at each other.
+    of the largest group look only at the others, never at each other. Those that look are split into lanes of about
+    ``lane_size``, so that no task holds more of them.
     """
     entries = materialize(_prefix_entries(sets, percent))
-    sizes = entries.groupBy("element", "group").count()
-    largest = sizes.groupBy("element").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    entries = lookup(entries, largest, "element", "inner").withColumn("major", F.col("group") == F.col("largest"))
+    largest = F.max(F.struct("count", "group")).alias("largest")
+    tallies = entries.groupBy("element", "group").count().groupBy("element").agg(largest, F.sum("count").alias("total"))
+    entries = lookup(entries, tallies, "element", "inner").withColumn("major", F.col("group") == F.col("largest.group"))
+    described = F.struct("node", "group", "size", "foreign", "bits", "rest")
+    looking = F.when(F.col("major"), F.col("largest.count")).otherwise(F.col("total") - F.col("largest.count"))
+    lanes = F.floor(looking / lane_size) + 1
+
+    larger = entries.select("element", "major", F.pmod(F.xxhash64("node"), lanes).alias("lane"), described.alias("b"))
     seen_by = F.when(F.col("major"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    smaller = entries.where(_suffices(F.col("rest"), 2 * F.col("size"), percent))
-    described = F.struct("node", "group", "size", "rest").alias("other")
-    others = smaller.select("element", F.explode(seen_by).alias("major"), described)
-    reachable = _suffices(F.least("rest", "other.rest"), F.col("size") + F.col("other.size"), percent)
-    apart = (F.col("group") != F.col("other.group")) & (F.struct("other.size", "other.node") < F.struct("size", "node"))
-    return entries.join(others, ["element", "major"]).where(apart & reachable).select("node", "other.node")
+    smaller = (
+        entries.where(_suffices(F.col("rest"), 2 * F.col("size"), percent))
+        .withColumn("major", F.explode(seen_by))
+        .select("element", "major", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), described.alias("a"))
+    )
+    apart = F.expr("if(a.size = b.size, a.group < b.group, a.size < b.size AND a.group != b.group)")
+    meeting = smaller.join(larger, ["element", "major", "lane"])
+    return meeting.where(apart & _may_be_similar(F.col("a"), F.col("b"), percent)).select("a.node", "b.node")

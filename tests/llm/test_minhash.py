@@ -46,10 +46,11 @@ def test_half_keys_agree_as_often_as_the_similarity_says():
 
 def test_the_prefix_filter_misses_no_link_between_groups(spark):
     rng = random.Random(4)
-    sets = [set(rng.sample(range(16), rng.randrange(1, 16))) for _ in range(120)]
+    pool = [rng.getrandbits(54) * 1024 + rng.choice([0, 63, 500, 1023]) - 2**63 for _ in range(16)]
+    sets = [set(rng.sample(pool, rng.randrange(1, 16))) for _ in range(120)]
     groups = [rng.choice([0, 0, 1, 2, node]) for node in range(120)]
     table = sets_table(spark, sets, groups)
-    links = set_join.confirm(set_join.pairs_between_groups(table, 80), table, 80)
+    links = set_join.confirm(set_join.pairs_between_groups(table, 80, lane_size=7), table, 80)
     apart = [(a, b) for a, b in combinations(range(120), 2) if groups[a] != groups[b]]
     similar = [(a, b) for a, b in apart if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     assert len(similar) > 50
@@ -63,6 +64,13 @@ def test_neither_a_large_group_nor_a_shared_passage_gives_pairs(spark):
     assert set_join.pairs_between_groups(table, 80).isEmpty()
 
 
+def test_a_crowd_of_variants_that_just_miss_each_other_gives_few_pairs(spark):
+    rng = random.Random(7)
+    original = [rng.getrandbits(63) for _ in range(150)]
+    variants = [{*rng.sample(original, 138), *(rng.getrandbits(63) for _ in range(12))} for _ in range(600)]
+    assert set_join.pairs_between_groups(sets_table(spark, variants, range(600)), 80).count() < 600
+
+
 def test_odd_rows(spark):
     first, second, third = (prose(seed, 40) for seed in range(3))
     rows = [(None, first), (5, first), (5, first), (5, second), (None, third), (6, None), (7, None)]

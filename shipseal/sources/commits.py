@@ -67,6 +67,11 @@ def history(spark: SparkSession, folder: str) -> list[Commit]:
     return [Commit(path, int(name["number"]), name["kind"], name["batch"]) for path, name in finished]
 
 
+def are_in(spark: SparkSession, folder: str) -> bool:
+    """Whether whole outputs have been written to ``folder``. Unlike ``history``, it brings no listing to Python."""
+    return storage.matches_any(spark, f"{folder}/{'[0-9]' * 10}.{FULL}.*/_*")
+
+
 def version(spark: SparkSession, folder: str) -> int:
     """The number of the newest commit, and 0 if there is none."""
     return max((commit.number for commit in history(spark, folder)), default=0)

@@ -21,7 +21,7 @@ _MARKER = re.compile(r"_SUCCESS|_COMMITTED|_claim|_temporary|_spark_metadata|\..
 
 
 def _contents_of(spark: SparkSession, folder: str) -> str:
-    return commits.latest(spark, folder) if commits.version(spark, folder) else storage.qualified(spark, folder)
+    return commits.latest(spark, folder) if commits.are_in(spark, folder) else storage.qualified(spark, folder)
 
 
 def _name_inside(folder: str, uri: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import threading
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -19,9 +20,12 @@ from shipseal.llm import arrays
 _SLOTS = 1 << 21
 _POOL_BYTES = 40 << 20
 _WORDS_PER_CALL = 256
+_IDLE_SECONDS = 10
 # Every white space character of Unicode starts with one of these bytes in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
+_countdown: list[threading.Timer] = []
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -42,6 +46,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and the bounds of whole ``texts``, with ``end_id`` after each and no other id added."""
         ids, bounds = _encoder(self).encode(texts)
+        _drop_encoder_when_idle()
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
@@ -141,3 +146,18 @@ class _WordEncoder(_TextEncoder):
 def _encoder(vocabulary: Vocabulary) -> _TextEncoder:
     """One per Python worker, so that what it remembers outlasts a task."""
     return (_WordEncoder if _cuts_at_words(json.loads(vocabulary.definition)) else _TextEncoder)(vocabulary)
+
+
+def _drop_encoder_when_idle() -> None:
+    """Python workers live on after a job, and should not hold on to its memory while the next job needs that."""
+
+    def drop() -> None:
+        _encoder.cache_clear()
+        pa.default_memory_pool().release_unused()
+
+    while _countdown:
+        _countdown.pop().cancel()
+    timer = threading.Timer(_IDLE_SECONDS, drop)
+    timer.daemon = True
+    timer.start()
+    _countdown.append(timer)

@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from tokenizers import Tokenizer
 
+from shipseal.llm import tokenizing
 from shipseal.llm.prefix_scan import scan_before
 from shipseal.llm.token_counts import count_tokens, list_token_files
 from shipseal.llm.token_planes import compress_planes, decompress_planes, write_tokens
@@ -47,6 +48,17 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(file, specials_as_te
     check()
 
 
+def test_an_encoder_forgets_when_full_and_is_dropped_when_idle(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_POOL_BYTES", 500)
+    monkeypatch.setattr(tokenizing, "_IDLE_SECONDS", 0.5)
+    vocabulary = Vocabulary.from_file()
+    encode = plain_encoder(vocabulary)
+    for text in (prose(1, count) for count in (10, 20, 80, 40)):
+        assert list(vocabulary.encode(pa.array([text]), END)[0]) == encode(text)
+    tokenizing._countdown[-1].join()
+    assert not tokenizing._encoder.cache_info().currsize
+
+
 @pytest.mark.parametrize(("largest", "bits"), [(0, 1), (255, 8), (50_256, 16), (2**32 - 1, 32)])
 def test_planes_round_trip(largest, bits):
     ids = np.append(np.random.default_rng(0).integers(0, largest + 1, 1000), largest).astype(np.uint32)

@@ -86,8 +86,12 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when all passages of 35 words that occur more than once are cut out."""
     cleaned = suffix_tree.remove_repeated_passages(read_table(spark, folder, "documents"))
-    kept = F.concat_ws(" ", spaced_words(F.col("text")))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept", spaced_words(F.col("text"))).select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
 
 
 SUBSTRING_DEDUP_SQL = r"""

@@ -65,6 +65,13 @@ def _anchor_places(words: np.ndarray, bounds: np.ndarray, lead: np.ndarray, gram
     return piece[places], places
 
 
+def _merge_overlaps(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A leaf has a repeat for each deep node above it. Only the runs that they cover need to leave the task."""
+    starts, stops, opens = np.sort(starts), np.sort(stops), np.ones(len(starts), bool)
+    opens[1:] = starts[1:] >= stops[:-1]
+    return starts[opens], stops[np.roll(opens, -1)]
+
+
 def _maximal_repeats(pieces: pa.RecordBatch, windows: repeats.Windows) -> pa.RecordBatch:
     """The spans of the long repeats around the anchors of pieces that are sorted by prefix."""
     encoded, bounds, _, _ = arrays.split_words(*arrays.flat_bytes(pieces["body"]))
@@ -88,8 +95,10 @@ def _maximal_repeats(pieces: pa.RecordBatch, windows: repeats.Windows) -> pa.Rec
     agreed = np.where(place > 0, (behind[leaf] != behind[np.roll(leaf, 1)]).argmax(axis=1), 0)
     left = np.maximum(agreed, np.roll(agreed, -1))
 
-    long, origin = left + depth >= windows.length, (origins - bounds[piece])[leaf]
-    return repeats.spans_of(pieces, piece[leaf[long]], (origin - left)[long], (origin + depth)[long])
+    long = left + depth >= windows.length
+    starts, stops = _merge_overlaps((origins[leaf] - left)[long], (origins[leaf] + depth)[long])
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    return repeats.spans_of(pieces, rows, starts - bounds[rows], stops - bounds[rows])
 
 
 def _prefix_lengths(windows: repeats.Windows) -> list[int]:

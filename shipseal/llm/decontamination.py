@@ -70,9 +70,9 @@ def _terms_by_rarity(phrases: DataFrame, postings: DataFrame) -> DataFrame:
     """Every word of every phrase with its ``place`` in it and its ``rarity``, which is 1 for the rarest."""
     placed = phrases.select("phrase", F.posexplode("words").alias("place", "word"))
     terms = placed.select("phrase", "place", F.xxhash64("word").alias("term"))
-    counts = postings.join(lookup_table(terms.select("term").distinct()), "term").groupBy("term").count()
+    counts = postings.groupBy("term").count().join(lookup_table(terms.select("term").distinct()), "term", "left_semi")
     by_count = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "place")
-    return terms.join(counts, "term", "left").withColumn("rarity", F.row_number().over(by_count)).drop("count")
+    return lookup(terms, lookup_table(counts), "term").withColumn("rarity", F.row_number().over(by_count))
 
 
 def _intersect(postings: DataFrame, terms: DataFrame, search: Search) -> DataFrame:
@@ -117,7 +117,7 @@ def _confirm(starts: DataFrame, docs: DataFrame, phrases: DataFrame, search: Sea
 
     by_document = starts.groupBy(KEY).agg(F.collect_set(F.struct("phrase", "start")).alias("found"))
     texts = lookup(keyed_texts(docs), by_document, KEY, "inner")
-    compared = texts.select(*KEY, F.inline(let(_words(F.col("text")), passages))).join(phrases, "phrase")
+    compared = lookup(texts.select(*KEY, F.inline(let(_words(F.col("text")), passages))), phrases, "phrase", "inner")
     exact = F.slice("passage", F.greatest("lead", F.lit(0)) + 1, F.size("words")) == F.col("words")
     stop = F.col("start") + F.size("words")
     near = compared.where(~F.array_contains(F.transform("words", is_near), False))

@@ -11,7 +11,17 @@ from shipseal import schemas
 from shipseal.jobs import publisher
 from shipseal.jobs.manifest import records_matching
 from shipseal.models import artifact_size
-from shipseal.operators import admission, bundles, graph, lineage, manifest_audit, ordering, reconcile, requests, signing
+from shipseal.operators import (
+    admission,
+    bundles,
+    graph,
+    lineage,
+    manifest_audit,
+    ordering,
+    reconcile,
+    requests,
+    signing,
+)
 from shipseal.plans import deliveries, gateway, ledgers, steps
 from shipseal.scratch import materialize
 from shipseal.sources.inputs import Inputs

@@ -1,15 +1,18 @@
 """Streaming jobs that stop after their tables have a batch, but before Spark has recorded it as done."""
 
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shipseal import schemas
 from shipseal.jobs.state import GatewayState, PublisherState
 from shipseal.jobs.transport import LedgerGateway
+from shipseal.operators import reconcile
 from shipseal.streaming import deliveries, gateway, manifest, runner
 from tests.support import HEADER, arrow_table, assert_same_rows, body, build, frame, withdrawal
 
@@ -84,6 +87,25 @@ def test_lanes_follow_the_cluster_once_and_then_the_checkpoint(spark, tmp_path):
     assert [manifest._lanes(state, "reconcile") for state in states] == [100, 100]
 
 
+@pytest.mark.parametrize("hot_id", ["hot", None])
+def test_an_entry_id_with_a_third_of_all_builds_waits_in_many_partitions(spark, feed, tmp_path, hot_id):
+    state, met = PublisherState(spark, str(tmp_path / "state")), []
+    stream = feed.land([build(f"E{at}" if at % 3 else hot_id, f"B{at}") for at in range(3000)], schemas.MANIFEST)
+    withdrawn = manifest._once_withdrawn(
+        reconcile.builds(stream), stream, F.xxhash64("bundle_id"), manifest._lanes(state, "spread")
+    )
+    placed = withdrawn.select("bundle_id", F.spark_partition_id().alias("partition"))
+
+    def run():
+        runner.start(placed, state, "spread", lambda rows, batch: met.extend(rows.collect())).awaitTermination()
+
+    run()
+    feed.land([withdrawal("hot")] * 1000, schemas.MANIFEST)
+    run()
+    assert sorted(row.bundle_id for row in met) == sorted(f"B{at}" for at in range(0, 3000, 3))
+    assert max(Counter(row.partition for row in met).values()) < len(met) / 2
+
+
 def test_a_bundle_without_an_id_stays_listed_through_later_batches(spark, feed, keyring, tmp_path):
     state = PublisherState(spark, str(tmp_path / "state"))
     keys = frame(spark, [keyring.key_row("current", "current")], schemas.SIGNING_KEYS)

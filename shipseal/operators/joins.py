@@ -1,10 +1,12 @@
-"""The join to use when one key may hold a large share of the rows."""
+"""Joins for when one key may hold a large share of the rows, or when few rows will find a partner."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FILTER_WORDS = 1 << 20
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, with null equal to null.
@@ -18,3 +20,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     aliases = {name: f"_lookup_{name}" for name in names}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def possible_matches(rows: DataFrame, probes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``rows`` that agree with one of ``probes`` in ``key``, null included, and some others, without a shuffle.
+
+    The probes are broadcast as a Bloom filter of bounded size. The more they are, the more other rows get through,
+    so an exact step must follow. The key's columns must have the same types on both sides.
+    """
+    code = F.xxhash64(*key)
+    word = code.bitwiseAND(_FILTER_WORDS - 1)
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(code, at)) for at in (52, 58))
+    bits = first.bitwiseOR(second)
+    words = probes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_bits = F.col("_bits").bitwiseAND(bits) == bits
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & has_bits, "left_semi")
+
+
+def _six_bits(code: Column, at: int) -> Column:
+    return F.shiftright(code, at).bitwiseAND(63).cast("int")

@@ -1,6 +1,7 @@
 """Follow the manifest as it grows: keep its records and totals, publish, and raise alerts.
 
-Repeats and withdrawals are matched in Spark's state store, so no batch reads earlier manifest rows again.
+Records and alerts are matched in Spark's state store. Totals need every build kept for good, which costs far less in
+a table: a batch scans it, and shuffles only the rows that may share an entry id with one of its own.
 """
 
 import math
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shipseal import schemas, storage
-from shipseal.functions.values import parse_size, row_digest
+from shipseal.errors import ShipsealError
+from shipseal.functions.values import parse_size
 from shipseal.jobs import publisher
 from shipseal.jobs.manifest import adjust_totals
 from shipseal.jobs.state import PublisherState
 from shipseal.jobs.transport import Gateway
 from shipseal.operators import reconcile
-from shipseal.operators.joins import lookup
+from shipseal.operators.joins import lookup, possible_matches
 from shipseal.schemas import MANIFEST_COLUMNS, TEXT
 from shipseal.scratch import materialize
 from shipseal.session import task_count
@@ -33,6 +35,9 @@ from shipseal.streaming.copies import thin_copies
 _FEWEST_LANES = 8
 _LANES_WITHOUT_ID = 1024
 
+# The record type under which a cancelled entry id is kept among the builds.
+_CANCELLED = "CANCELLED"
+
 _ALERTS = schemas.columns(bundle_id=TEXT, entry_id=TEXT, publication_id=TEXT, key_id=TEXT)
 
 
@@ -44,6 +49,11 @@ def alerts_table(state: PublisherState) -> Table:
     return state.table("alerts", _ALERTS)
 
 
+def _seen_table(state: PublisherState) -> Table:
+    """Each distinct build and each cancelled entry id that the running totals have taken into account."""
+    return state.table("running_records", schemas.RECORDS)
+
+
 def _totals_table(state: PublisherState) -> Table:
     return state.table("running_totals", schemas.ADJUSTABLE_BUNDLES, key=("bundle_id",))
 
@@ -101,6 +111,25 @@ def _once_withdrawn(builds: DataFrame, manifest: DataFrame, salt: Column, lanes:
     return lookup(waiting, targets, ["entry_id", "lane"], "inner").drop("lane")
 
 
+def _cancelled_ids(seen: DataFrame) -> DataFrame:
+    return seen.where(F.col("record_type") == _CANCELLED).select("entry_id")
+
+
+def _take_in(rows: DataFrame, seen: Table, batch: str) -> DataFrame:
+    """Store what is new in a batch of manifest rows, and return the signed change that it makes to each bundle."""
+    cancelled = reconcile.cancellations(rows).select("entry_id", F.lit(_CANCELLED).alias("record_type"))
+    arrived = reconcile.typed_rows(reconcile.builds(rows)).unionByName(cancelled, allowMissingColumns=True)
+    earlier = materialize(possible_matches(seen.read(before=batch), arrived, ["entry_id"]))
+    both = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    seen.append(both.groupBy(*MANIFEST_COLUMNS).agg(F.bool_and("is_new").alias("is_new")).where("is_new"), batch)
+
+    new = seen.read_batch(batch)
+    gained = lookup(reconcile.builds(new), _cancelled_ids(new.unionByName(earlier)), "entry_id", "left_anti")
+    lost = lookup(reconcile.builds(earlier), _cancelled_ids(new), "entry_id", "left_semi")
+    signed = reconcile.signed_totals(gained, F.lit(1)).union(reconcile.signed_totals(lost, F.lit(-1)))
+    return signed.groupBy("bundle_id").agg(*(F.sum(name).alias(name) for name in signed.columns if name != "bundle_id"))
+
+
 def reconcile_continuously(
     manifest: DataFrame,
     state: PublisherState,
@@ -109,22 +138,22 @@ def reconcile_continuously(
 ) -> StreamingQuery:
     """Keep ``running_totals`` equal to the reconciliation of all rows so far, in whatever order they come.
 
-    A build adds to its bundle when it is first seen and subtracts when it meets a withdrawal. ``after_batch`` is given
-    the new totals of the bundles that a batch touched, and always those of the builds without a bundle.
+    A build adds to its bundle when it is first seen, unless it is cancelled already, and subtracts when its id is
+    first withdrawn. ``after_batch`` is given the new totals of the bundles in which a batch added or cancelled a
+    survivor, and always those of the builds without a bundle.
     """
-    typed = reconcile.typed_rows(reconcile.builds(manifest))
-    builds = thin_copies(typed.select("entry_id", "bundle_id", "size_bytes", row_digest(*MANIFEST_COLUMNS).alias("id")))
-    cancelled = _once_withdrawn(builds, manifest, F.xxhash64("id"), _lanes(state, "reconcile"))
-    events = builds.withColumn("sign", F.lit(1)).unionByName(cancelled.withColumn("sign", F.lit(-1)))
-    adjustments = reconcile.signed_totals(events.dropDuplicates(["id", "sign"]), F.col("sign"))
-
-    def store(arrived: DataFrame, batch: str) -> None:
-        adjust_totals(_totals_table(state), arrived, batch)
+    seen, totals = _seen_table(state), _totals_table(state)
+    if totals.last_batch() and not seen.last_batch():
+        raise ShipsealError(f"{seen.path} lacks the builds behind the totals; replay the manifest into a new folder")
+
+    def store(rows: DataFrame, batch: str) -> None:
+        adjustments = materialize(_take_in(rows, seen, batch))
+        adjust_totals(totals, adjustments, batch)
         if after_batch:
-            touched = arrived.select("bundle_id").union(state.spark.range(1).select(F.lit(None))).distinct()
+            touched = adjustments.select("bundle_id").union(state.spark.range(1).select(F.lit(None)))
             after_batch(materialize(lookup(running_totals(state), touched, "bundle_id", "left_semi")))
 
-    return runner.start(adjustments, state, "reconcile", store, interval)
+    return runner.start(manifest, state, "reconcile", store, interval, stateful=False)
 
 
 def publish_continuously(

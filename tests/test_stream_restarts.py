@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shipseal import schemas
+from shipseal.errors import ShipsealError
 from shipseal.jobs.state import GatewayState, PublisherState
 from shipseal.jobs.transport import LedgerGateway
 from shipseal.operators import reconcile
@@ -187,3 +188,26 @@ def test_a_late_older_attempt_does_not_become_the_last(spark, feed, tmp_path):
     feed.land([older, failed], schemas.DELIVERY_LOG)
     feed.run_with_a_stop(lambda: deliveries.track_status(stream, state))
     assert_same_rows(deliveries.status_table(state).read(), [("t", 2, 1, 9, "NO_RESPONSE", True, "p")])
+
+
+def test_publishing_matches_repeats_and_withdrawals_without_a_state_store(spark, feed, keyring, tmp_path):
+    state = PublisherState(spark, str(tmp_path / "state"))
+    keys = frame(spark, [keyring.key_row("current", "current")], schemas.SIGNING_KEYS)
+    receiver = LedgerGateway(GatewayState(spark, str(tmp_path / "gateway")), keys, keyring.certificate("current"))
+    first = [build("E1", "A"), withdrawal("E2"), build(None, "C")]
+    second = [build("E1", "A", "010"), build("E2", "B"), build("E3", "A"), withdrawal("E2", "X"), build(None, "D")]
+    for rows in (first, second):
+        stream = feed.land(rows, schemas.MANIFEST)
+        query = manifest.publish_continuously(stream, state, keyring.files("current"), receiver)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+    assert_same_rows(manifest.running_totals(state), [("A", 2, 20)])
+    sent = [("A", '{"artifact_count":1,"bundle_id":"A","total_bytes":10}')]
+    assert_same_rows(state.deliveries.read().select("bundle_id", "descriptor"), sent)
+
+
+def test_totals_without_their_builds_are_not_continued(spark, feed, tmp_path):
+    state = PublisherState(spark, str(tmp_path / "state"))
+    manifest._totals_table(state).merge(frame(spark, [("A", 1, 10, 1)], schemas.ADJUSTABLE_BUNDLES), "earlier")
+    with pytest.raises(ShipsealError, match="replay the manifest"):
+        manifest.reconcile_continuously(feed.land([withdrawal("E1")], schemas.MANIFEST), state).awaitTermination()

@@ -8,7 +8,7 @@ from shipseal.functions.signatures import certificate_names, claimed_signer, sig
 from shipseal.functions.values import first_label
 from shipseal.operators.joins import lookup
 from shipseal.operators.keys import current_key
-from shipseal.session import ship_package, task_count
+from shipseal.session import limit_python_batches, ship_package, task_count
 from shipseal.sources.keys import KeyFiles
 
 
@@ -38,6 +38,7 @@ def verify(requests: DataFrame, certificate: str, only: Column | None = None, **
     """
     openssl.Verifier(certificate)  # Raises for a bad certificate now, even if there is nothing to verify.
     ship_package(requests.sparkSession)
+    limit_python_batches(requests.sparkSession)
     inputs = [F.col("payload"), F.col("signature")]
     if only is not None:
         inputs = [F.when(only, value) for value in inputs]

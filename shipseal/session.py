@@ -22,6 +22,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "shipseal.zip"
 _shipping = threading.Lock()
 _shipped = WeakSet()
@@ -42,6 +43,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a megabyte at a time, unless the session has a limit of its own.
+
+    Requests and signatures take kilobytes each. Ten thousand of them, Spark's usual batch, are held several times
+    over by every Python worker of a task. The setting must hold when a result is computed, so it stays on the session.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "1m")
+
+
 def _zipped_sources() -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shipseal.functions.values import parse_size
 from shipseal.jobs.state import PublisherState
 from shipseal.operators import manifest_audit, reconcile
-from shipseal.operators.joins import lookup
+from shipseal.operators.joins import lookup, possible_matches
 from shipseal.schemas import MANIFEST_COLUMNS
 from shipseal.scratch import materialize, short_lived
 from shipseal.sources import manifest_csv
@@ -78,10 +78,10 @@ def merge_exports(exports: str | DataFrame, state: PublisherState, split_files:
 def records_matching(manifest: DataFrame, probes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The records that agree with one of ``probes`` in ``key``.
 
-    Copies collapse before they reach the join. When the probes are few, Catalyst broadcasts them and moves the join
-    ahead of that shuffle, so that the rest of the manifest is only scanned.
+    Most other rows are dropped in the scan, even if the probes are too many to broadcast. Copies collapse before
+    they reach the exact join.
     """
-    return lookup(reconcile.records(manifest), probes, key, "left_semi")
+    return lookup(possible_matches(reconcile.records(manifest), probes, key), probes, key, "left_semi")
 
 
 def _unseen_records(incoming: DataFrame, stored: DataFrame) -> DataFrame:

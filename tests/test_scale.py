@@ -221,3 +221,12 @@ def test_a_filtered_request_is_parsed_canonicalized_and_verified_once(spark, sam
     valid = requests.valid_requests(Inputs(spark, str(sample.folder)).submissions)
     plan = plan_of(signing.verify(valid, keyring.certificate("current")).where("trusted AND payload != ''"), capsys)
     assert [plan.count(step) for step in ("parseJson", "canonicalize(", "verify(")] == [1, 1, 1]
+
+
+def test_a_merge_too_large_to_broadcast_still_filters_the_manifest_in_the_scan(strained, capsys):
+    columns = (f"nullif(string(id), '0') AS {name}" for name in schemas.MANIFEST_COLUMNS)
+    manifest = materialize(strained.range(20_000).selectExpr(*columns))
+    probes = materialize(reconcile.typed_rows(manifest).where("entry_id IS NULL OR size_bytes % 10 = 0"))
+    found = records_matching(manifest, probes, schemas.MANIFEST_COLUMNS)
+    assert re.search(r"partial_count.*\n(?:(?!.*Exchange).*\n)*?.*BroadcastHashJoin", plan_of(found, capsys))
+    assert_same_rows(found.select("size_bytes"), [(size or None,) for size in range(0, 20_000, 10)])

@@ -12,11 +12,17 @@ from shipseal.functions.values import first_label, narrow, sum_bytes, utc_month,
 from shipseal.operators import reconcile
 from shipseal.operators.joins import lookup
 from shipseal.operators.ordering import exact_percentiles
-from shipseal.scratch import materialize
+from shipseal.scratch import materialize, materialize_counting, short_lived
+from shipseal.session import task_count, temporary_settings
 
 _VERSION_NUMBER = r"(?:0|[1-9][0-9]{0,8})"
 _PLAIN_VERSION = rf"\A{_VERSION_NUMBER}\.{_VERSION_NUMBER}\.{_VERSION_NUMBER}\z"
 
+# Spark sizes tasks by compressed bytes, but counting bundles at four levels takes four hash entries for a row of a
+# few bytes. So the rollup sizes its tasks by rows: one small file each, and little coalescing after a shuffle.
+_ROLLUP_ROWS_PER_TASK = 500_000
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 
 def recall_exposure(manifest: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per component version with a cancelled build, the published and pending bundles that still hold it."""
@@ -98,17 +104,27 @@ def withdrawal_rates(manifest: DataFrame) -> DataFrame:
     )
 
 
-def storage_rollup(survivors: DataFrame) -> DataFrame:
-    """Artifacts, bundles and bytes by component and month, with subtotals and running totals over the months."""
-    dated = survivors.withColumn("month", utc_month("recorded_time")).where(F.isnotnull("month"))
+def _storage_groups(dated: DataFrame) -> DataFrame:
     by_component, by_month = F.grouping("component_id") == 0, F.grouping("month") == 0
     levels = {"COMPONENT_MONTH": by_component & by_month, "COMPONENT": by_component, "MONTH": by_month}
-    groups = dated.cube("component_id", "month").agg(
+    return dated.cube("component_id", "month").agg(
         first_label(levels, otherwise="TOTAL").alias("level"),
         F.count("*").alias("artifacts"),
         F.count_distinct("bundle_id").alias("bundles"),
         F.zeroifnull(sum_bytes(F.col("size_bytes"))).alias("total_bytes"),
     )
+
+
+def storage_rollup(survivors: DataFrame) -> DataFrame:
+    """Artifacts, bundles and bytes by component and month, with subtotals and running totals over the months."""
+    spark = survivors.sparkSession
+    dated = survivors.select("component_id", utc_month("recorded_time").alias("month"), "bundle_id", "size_bytes")
+    with short_lived(spark) as keep, temporary_settings(spark, _SMALL_TASKS):
+        with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(_ROLLUP_ROWS_PER_TASK)}):
+            dated, counts = materialize_counting(dated.where(F.isnotnull("month")), builds=F.lit(True))
+        partitions = max(task_count(spark), counts["builds"] // _ROLLUP_ROWS_PER_TASK)
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            groups = keep(_storage_groups(dated))
     to_date = F.sum(wide(F.col("total_bytes"))).over(Window.partitionBy("level", "component_id").orderBy("month"))
     return groups.select(
         "level",

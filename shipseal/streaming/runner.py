@@ -2,15 +2,14 @@
 
 import json
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shipseal import scratch, storage
 from shipseal.jobs.state import StateFolder
-from shipseal.session import task_count
+from shipseal.session import task_count, temporary_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # A row may be any amount late, so state never expires. RocksDB keeps it off the heap.
@@ -22,22 +21,6 @@ _ROCKSDB = {
 _starting = threading.Lock()
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need only hold for that moment."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def checkpoint_folder(state: StateFolder, name: str) -> str:
     return f"{state.folder}/checkpoints/{name}"
 
@@ -67,7 +50,8 @@ def start(
             store(rows, f"{query_id}_{number}")
 
     state_store = {setting: spark.conf.get(setting, value) for setting, value in _ROCKSDB.items()}
-    with _starting, _settings(spark, {**state_store, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+    # A query copies the session's settings as it starts, so they need only hold for that moment.
+    with _starting, temporary_settings(spark, {**state_store, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.foreachBatch(store_batch).start()

@@ -14,6 +14,7 @@ from shipseal.models import artifact_size
 from shipseal.operators import (
     admission,
     bundles,
+    components,
     graph,
     lineage,
     manifest_audit,
@@ -230,3 +231,20 @@ def test_a_merge_too_large_to_broadcast_still_filters_the_manifest_in_the_scan(s
     found = records_matching(manifest, probes, schemas.MANIFEST_COLUMNS)
     assert re.search(r"partial_count.*\n(?:(?!.*Exchange).*\n)*?.*BroadcastHashJoin", plan_of(found, capsys))
     assert_same_rows(found.select("size_bytes"), [(size or None,) for size in range(0, 20_000, 10)])
+
+
+def test_the_storage_rollup_takes_more_tasks_for_more_builds(spark, monkeypatch):
+    session, seen, aggregate = spark.newSession(), [], components._storage_groups
+
+    def aggregate_and_note(dated):
+        seen.append((len(dated.inputFiles()), session.conf.get("spark.sql.shuffle.partitions")))
+        return aggregate(dated)
+
+    monkeypatch.setattr(components, "_ROLLUP_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(components, "_storage_groups", aggregate_and_note)
+    survivors = session.range(2000, numPartitions=1).selectExpr(
+        "'C' AS component_id", "string(id % 7) AS bundle_id", "3L AS size_bytes", "timestamp_seconds(id) recorded_time"
+    )
+    rollup = components.storage_rollup(survivors).select("level", "artifacts", "bundles", "total_bytes")
+    assert_same_rows(rollup, [(level, 2000, 7, 6000) for level in ("COMPONENT_MONTH", "COMPONENT", "MONTH", "TOTAL")])
+    assert seen == [(20, "20")] and session.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -14,6 +14,9 @@ from pyspark.sql.types import ArrayType
 from shipseal import schemas
 from shipseal.functions import openssl
 
+# A signature is some twenty times as long as a descriptor, so a batch is answered in parts.
+_SIGNED_AT_ONCE = 500
+
 
 def signature_of(payload: Column, key_pem: bytes, certificate_pem: str) -> Column:
     """The detached PEM signature of each text. The key travels in the task closure, never in a column or a plan."""
@@ -22,7 +25,9 @@ def signature_of(payload: Column, key_pem: bytes, certificate_pem: str) -> Colum
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         signer = openssl.Signer(key_pem, certificate_pem)
         for payloads in batches:
-            yield pa.array([signer.sign(text) for text in payloads.to_pylist()], pa.string())
+            for start in range(0, len(payloads), _SIGNED_AT_ONCE):
+                texts = payloads.slice(start, _SIGNED_AT_ONCE).to_pylist()
+                yield pa.array([signer.sign(text) for text in texts], pa.string())
 
     return sign.asNondeterministic()(payload)
 

@@ -1,10 +1,16 @@
 """Python workers hold a bounded number of bytes, however many rows their task has."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from shipseal import schemas
+from shipseal.functions.openssl import Verifier
+from shipseal.functions.signatures import signature_of
 from shipseal.operators import signing
+from shipseal.session import ship_package
 from tests.support import frame
 
 MEGABYTE = 1 << 20
@@ -37,3 +43,23 @@ def test_a_session_keeps_its_own_batch_limit(spark, keyring):
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     verified = signing.verify(wide_requests(session), keyring.certificate("current"))
     assert 3 * MEGABYTE < largest_batch(verified, "signature") < 5 * MEGABYTE
+
+
+def test_a_batch_of_descriptors_is_signed_in_parts(spark, keyring):
+    files, returned = keyring.files("current"), spark.sparkContext.accumulator(0)
+    key, certificate, arrow_udf = files.read_key(spark), files.read_certificate(spark), F.arrow_udf
+
+    def counting_parts(sign):
+        def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for part in sign(batches):
+                returned.add(1)
+                yield part
+
+        return arrow_udf(counted, "string")
+
+    ship_package(spark)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(F, "arrow_udf", lambda _: counting_parts)
+        signature = signature_of(F.col("id").cast("string"), key, certificate)
+    signed, verifier = spark.range(1200, numPartitions=1).select("id", signature).collect(), Verifier(certificate)
+    assert [verifier.fault(str(number), pem) for number, pem in signed] == [None] * 1200 and returned.value == 3

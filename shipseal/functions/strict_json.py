@@ -13,7 +13,7 @@ from pyspark.sql.variant_utils import VariantBuilder
 
 from shipseal.functions import deep_json
 from shipseal.functions.values import computed_once, first_label
-from shipseal.session import ship_package
+from shipseal.session import limit_python_batches, ship_package
 
 _HIGH_SURROGATE = r"[dD][89abAB]\p{XDigit}{2}"
 _LOW_SURROGATE = r"[dD][c-fC-F]\p{XDigit}{2}"
@@ -72,6 +72,7 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ship_package(rows.sparkSession)
+    limit_python_batches(rows.sparkSession)
     candidate = F.when(text.rlike(_VALUE_START), _with_safe_escapes(text))
     framed = F.try_parse_json(F.concat(F.lit("["), candidate, F.lit(f',"{_END_MARK}"]')))
     complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK

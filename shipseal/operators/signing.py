@@ -23,6 +23,7 @@ def sign(releases: DataFrame, key_files: KeyFiles) -> DataFrame:
     key, certificate = key_files.read_key(spark), key_files.read_certificate(spark)
     openssl.Signer(key, certificate)  # Raises for a bad pair now, even if there is nothing to sign.
     ship_package(spark)
+    limit_python_batches(spark)
     return (
         spread(releases, "request_token")
         .withColumn("signature", signature_of(F.col("descriptor"), key, certificate))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from shipseal.llm import arrays
 from shipseal.llm.corpus import KEY, keyed_texts
 from shipseal.llm.expressions import let, spaced_words
-from shipseal.operators.joins import lookup
 from shipseal.scratch import materialize, short_lived
 from shipseal.session import ship_package
 
@@ -120,11 +119,19 @@ def shared_pieces(docs: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _equal_spans(spans: DataFrame, spare_first: bool) -> DataFrame:
-    """The ``spans`` whose ``digest`` another one has too."""
-    place = F.struct(*KEY, "start")
-    seen = spans.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    equal = lookup(spans, seen.where("copies > 1"), "digest", "inner")
-    return (equal.where(place > F.col("first")) if spare_first else equal).select(*KEY, "start", "stop")
+    """The ``spans`` whose ``digest`` another one has too, each once.
+
+    A digest spares one span at most: its first or its only one. That span is struck out by its place, so the other
+    occurrences of a common passage never travel by their digest.
+    """
+    place, by_digest = [*KEY, "start", "stop"], spans.groupBy("digest")
+    if spare_first:
+        spared = by_digest.agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+    else:
+        spared = by_digest.agg(F.count("*").alias("copies"), *(F.min(name).alias(name) for name in place))
+        spared = spared.where("copies = 1")
+    marked = spans.select(*place, F.lit(False).alias("spared")).union(spared.select(*place, F.lit(True)))
+    return marked.groupBy(place).agg(F.bool_or("spared").alias("spared")).where("not spared").drop("spared")
 
 
 def crowded_repeats(pieces: DataFrame, windows: Windows, spare_first: bool) -> DataFrame:

@@ -211,3 +211,29 @@ def test_totals_without_their_builds_are_not_continued(spark, feed, tmp_path):
     manifest._totals_table(state).merge(frame(spark, [("A", 1, 10, 1)], schemas.ADJUSTABLE_BUNDLES), "earlier")
     with pytest.raises(ShipsealError, match="replay the manifest"):
         manifest.reconcile_continuously(feed.land([withdrawal("E1")], schemas.MANIFEST), state).awaitTermination()
+
+
+def test_a_small_batch_takes_only_its_own_entries_from_a_long_history(spark, feed, tmp_path, monkeypatch):
+    state, taken, narrow = PublisherState(spark, str(tmp_path / "state")), [], manifest.possible_matches
+    history = [*(build(f"E{at}", "A") for at in range(3000)), withdrawal("E0")]
+    stream = feed.land(history, schemas.MANIFEST)
+    manifest.reconcile_continuously(stream, state).awaitTermination()
+
+    def narrow_and_note(*arguments):
+        taken.extend(narrow(*arguments).select("entry_id", "bundle_id").collect())
+        return narrow(*arguments)
+
+    monkeypatch.setattr(manifest, "possible_matches", narrow_and_note)
+    feed.land([withdrawal("E0", "X"), withdrawal("E1"), build("E2", "A"), build("E2", "A", "5")], schemas.MANIFEST)
+    manifest.reconcile_continuously(stream, state).awaitTermination()
+    assert_same_rows(taken, [("E0", "A"), ("E0", None), ("E1", "A"), ("E2", "A"), (None, None)])
+    assert_same_rows(manifest.running_totals(state), [("A", 2999, 29_985)])
+
+
+def test_totals_stay_exact_when_a_batch_fills_the_filter(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr("shipseal.operators.joins._FILTER_WORDS", 1)
+    state = PublisherState(spark, str(tmp_path / "state"))
+    first = [build("kept", "A"), build("gone", "A"), withdrawal("gone"), build("late", "A", "7")]
+    for rows in (first, [*(build(f"E{at}", "B") for at in range(1000)), withdrawal("late")]):
+        manifest.reconcile_continuously(feed.land(rows, schemas.MANIFEST), state).awaitTermination()
+    assert_same_rows(manifest.running_totals(state), [("A", 1, 10), ("B", 1000, 10_000)])

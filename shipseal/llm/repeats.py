@@ -26,6 +26,7 @@ from shipseal.session import ship_package
 
 SPANS = "doc long, variant long, start int, stop int"
 
+_ENDS = ("start", "stop")
 _PIECE_FIELDS = ("start", "windows", "lead", "uses", "first_byte", "n_bytes")
 _WINDOWS_AT_ONCE = 1 << 15
 
@@ -134,34 +135,73 @@ def _equal_spans(spans: DataFrame, spare_first: bool) -> DataFrame:
     return marked.groupBy(place).agg(F.bool_or("spared").alias("spared")).where("not spared").drop("spared")
 
 
+def _covered_runs(spans: Column) -> Column:
+    """The maximal runs that an array of spans covers, in order.
+
+    With starts and stops sorted apart, a run ends wherever the next start lies beyond the current stop.
+    """
+
+    def merged(ends: Column) -> Column:
+        starts, stops = ends["starts"], ends["stops"]
+        opening = F.filter(starts, lambda start, index: F.coalesce(start > F.get(stops, index - 1), F.lit(True)))
+        closing = F.filter(stops, lambda stop, index: F.coalesce(F.get(starts, index + 1) > stop, F.lit(True)))
+        return F.zip_with(opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+
+    ends = F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["stop"]).alias("stops"))
+    return let(ends, merged)
+
+
+def _fold_cycles(spans: Column, spare_first: bool) -> Column:
+    """Of one piece's windows, the first with each digest, and the runs that repeat inside it, which get no digest."""
+
+    def folded(ordered: Column) -> Column:
+        def same(index: Column, step: int) -> Column:
+            return F.get(ordered, index)["digest"].eqNullSafe(F.get(ordered, index + step)["digest"])
+
+        def settled(run: Column) -> Column:
+            return F.struct(F.lit(None).cast("binary").alias("digest"), *(run[end].alias(end) for end in _ENDS))
+
+        distinct = F.filter(ordered, lambda _, index: ~same(index, -1))
+        again = F.filter(ordered, lambda _, index: same(index, -1) if spare_first else same(index, -1) | same(index, 1))
+        return F.concat(distinct, F.transform(let(again, _covered_runs), settled))
+
+    return let(F.sort_array(spans), folded)
+
+
 def crowded_repeats(pieces: DataFrame, windows: Windows, spare_first: bool) -> DataFrame:
     """``SPANS`` of the repeated windows under crowded anchors, with or without each one's first occurrence.
 
-    Equal pieces are matched whole, and only the first of them is taken apart into its windows.
+    Pieces with equal symbols are matched whole, however their words are spaced. Only the first of them is taken
+    apart, into its distinct windows, so text that runs in a cycle gives as few rows as one turn of it.
     """
 
     def digest(value: Column) -> Column:
         return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
 
-    def window_digests(body: Column) -> Column:
-        def window(first: Column) -> Column:
+    def distinct_windows(symbols: Column) -> Column:
+        def window(offset: Column) -> Column:
             if windows.by_word:
-                return F.concat_ws(" ", F.slice(body, first, windows.length))
-            return F.substring(body, first, windows.length)
+                text = F.concat_ws(" ", F.slice(symbols, offset + 1, windows.length))
+            else:
+                text = F.substring(symbols, offset + 1, windows.length)
+            start = F.col("origin") + offset
+            return F.struct(digest(text).alias("digest"), start.alias("start"), (start + windows.length).alias("stop"))
 
-        return F.transform(F.sequence(F.lit(1), "windows"), lambda first: digest(window(first)))
+        spans = F.transform(F.sequence(F.lit(0), F.col("windows") - 1), window)
+        return let(spans, lambda each: F.when(F.col("uses") > 1, _fold_cycles(each, spare_first)).otherwise(each))
 
+    symbols = spaced_words(F.col("body").cast("string")) if windows.by_word else F.col("body")
+    content = F.concat_ws(" ", symbols) if windows.by_word else symbols
     stop = F.col("start") + F.col("windows") + windows.length - 1
-    whole = pieces.where("crowded").withColumns({"stop": stop, "digest": digest(F.col("body"))})
-    firsts = whole.groupBy("digest").agg(F.min(F.struct(*KEY, "start", "windows", "body")).alias("first"))
-    body = spaced_words(F.col("body").cast("string")) if windows.by_word else F.col("body")
-    digests = F.posexplode(let(body, window_digests)).alias("offset", "digest")
-    apart, start = firsts.select("first.*").select(*KEY, "start", digests), F.col("start") + F.col("offset")
-    single = materialize(apart.select(*KEY, start.alias("start"), (start + windows.length).alias("stop"), "digest"))
+    whole = pieces.where("crowded").withColumns({"stop": stop, "digest": digest(content)})
+    first = F.min(F.struct(*KEY, F.col("start").alias("origin"), "windows", "uses", "body"))
+    firsts = whole.groupBy("digest").agg(first.alias("first")).select("first.*")
+    apart = materialize(firsts.select(*KEY, F.inline(let(symbols, distinct_windows))))
+    single, cycles = apart.where(F.isnotnull("digest")), apart.where(F.isnull("digest")).drop("digest")
     # Windows that start within one length of each other overlap, so they can be reported as one span.
     near = _equal_spans(single, spare_first).groupBy(*KEY, F.floor(F.col("start") / windows.length).alias("stretch"))
     joined = near.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("stretch")
-    return _equal_spans(whole, spare_first).union(joined)
+    return _equal_spans(whole, spare_first).union(joined).union(cycles)
 
 
 def spans_of(pieces: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
@@ -172,20 +212,9 @@ def spans_of(pieces: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, stops
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
-    """``KEY`` and ``spans``: the maximal runs that the given ``SPANS`` cover, in order.
-
-    With starts and stops sorted apart, a run ends wherever the next start lies beyond the current stop.
-    """
-
-    def merged(ends: Column) -> Column:
-        starts, stops = ends["starts"], ends["stops"]
-        opening = F.filter(starts, lambda start, index: F.coalesce(start > F.get(stops, index - 1), F.lit(True)))
-        closing = F.filter(stops, lambda stop, index: F.coalesce(F.get(starts, index + 1) > stop, F.lit(True)))
-        return F.zip_with(opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
-
-    listed = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    ends = F.struct(F.sort_array("spans.start").alias("starts"), F.sort_array("spans.stop").alias("stops"))
-    return listed.withColumn("spans", let(ends, merged))
+    """``KEY`` and ``spans``: the maximal runs that the given ``SPANS`` cover, in order."""
+    listed = spans.groupBy(KEY).agg(F.collect_set(F.struct(*_ENDS)).alias("spans"))
+    return listed.withColumn("spans", _covered_runs(F.col("spans")))
 
 
 def or_no_spans(spans: Column) -> Column:

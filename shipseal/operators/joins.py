@@ -28,13 +28,18 @@ def possible_matches(rows: DataFrame, probes: DataFrame, key: Sequence[str]) ->
     The probes are broadcast as a Bloom filter of bounded size. The more they are, the more other rows get through,
     so an exact step must follow. The key's columns must have the same types on both sides.
     """
+    return split_possible_matches(rows, probes, key)[0]
+
+
+def split_possible_matches(rows: DataFrame, probes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``possible_matches``, and all other ``rows``. Rows that agree in ``key`` are on the same side."""
     code = F.xxhash64(*key)
     word = code.bitwiseAND(_FILTER_WORDS - 1)
     first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(code, at)) for at in (52, 58))
     bits = first.bitwiseOR(second)
     words = probes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    has_bits = F.col("_bits").bitwiseAND(bits) == bits
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & has_bits, "left_semi")
+    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_bits, "left_semi"), rows.join(F.broadcast(words), has_bits, "left_anti")
 
 
 def _six_bits(code: Column, at: int) -> Column:

@@ -40,9 +40,17 @@ def builds(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("record_type") == BUILD)
 
 
+def _names_a_target() -> Column:
+    return (F.col("record_type") == WITHDRAWAL) & (F.col("supersedes_id") != "")
+
+
+def _cancelled_ids() -> Column:
+    return F.array("supersedes_id", F.lit(None))
+
+
 def withdrawals(rows: DataFrame) -> DataFrame:
     """The withdrawals that name a target."""
-    return rows.where((F.col("record_type") == WITHDRAWAL) & (F.col("supersedes_id") != ""))
+    return rows.where(_names_a_target())
 
 
 def cancellations(manifest: DataFrame) -> DataFrame:
@@ -50,8 +58,17 @@ def cancellations(manifest: DataFrame) -> DataFrame:
 
     A build without an id cannot be shown to differ from a target, so the first withdrawal cancels them all.
     """
-    cancelled_ids = F.array("supersedes_id", F.lit(None))
-    return withdrawals(manifest).select(F.explode(cancelled_ids).alias("entry_id"), "recorded_at")
+    return withdrawals(manifest).select(F.explode(_cancelled_ids()).alias("entry_id"), "recorded_at")
+
+
+def builds_and_cancellations(manifest: DataFrame, record_type: str) -> DataFrame:
+    """The typed builds and the ``cancellations`` in one pass. The latter have only an id and this ``record_type``."""
+    is_build = F.col("record_type") == BUILD
+    columns = {name: F.when(is_build, F.col(name)) for name in MANIFEST_COLUMNS} | {
+        "entry_id": F.explode(F.when(is_build, F.array("entry_id")).when(_names_a_target(), _cancelled_ids())),
+        "record_type": F.when(is_build, BUILD).otherwise(record_type),
+    }
+    return typed_rows(manifest).select(*(value.alias(name) for name, value in columns.items()))
 
 
 def withdrawn_ids(manifest: DataFrame) -> DataFrame:

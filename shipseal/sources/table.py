@@ -1,7 +1,8 @@
 """Stored state as Parquet commits in a folder."""
 
+from collections.abc import Mapping
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from itertools import groupby, takewhile
 
@@ -18,6 +19,12 @@ from shipseal.sources.commits import APPEND, CHANGES, FOLD, FOLDED_AT_ONCE, FULL
 DELETED = "deleted"
 # Readers apply merged changes on the fly. After this many merges the table is written out whole again.
 MERGES_BEFORE_REWRITE = 16
+# For files that are only ever scanned whole. Dictionaries and statistics would cost more time than they save.
+PLAIN_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -34,6 +41,7 @@ class Table:
     schema: StructType
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows now, or as they were before the named batch was written."""
@@ -103,7 +111,8 @@ class Table:
         if batch and any(commit.batch == batch for commit in commits.history(self.spark, self.path)):
             return self._scan([])
         with commits.new_commit(self.spark, self.path, kind, batch, based_on) as path:
-            rows.to(self._change_schema if kind == CHANGES else self.schema).write.parquet(path)
+            writer = rows.to(self._change_schema if kind == CHANGES else self.schema).write
+            writer.options(**self.write_options).parquet(path)
             written = self._scan([path])
             if checked:
                 self._check(written)
@@ -153,8 +162,9 @@ class Table:
         reader = self.spark.read.schema(self._change_schema)
         numbered = [reader.parquet(path).withColumn("_commit", F.lit(number)) for number, path in enumerate(paths)]
         values = [name for name in self._change_schema.names if name not in self.key]
-        last = F.max_by(F.struct(*values), "_commit").alias("last")
-        return reduce(DataFrame.union, numbered).groupBy(*self.key).agg(last).select(*self.key, "last.*")
+        # Numbers taken one by one are aggregated by hashing; a struct of them would have all rows sorted twice.
+        last = [F.max_by(name, "_commit").alias(name) for name in values]
+        return reduce(DataFrame.union, numbered).groupBy(*self.key).agg(*last)
 
     def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         untouched = lookup(rows, changes, self.key, "left_anti")

@@ -1,11 +1,12 @@
 """Follow the manifest as it grows: keep its records and totals, publish, and raise alerts.
 
 Records and alerts are matched in Spark's state store. Totals need every build kept for good, which costs far less in
-a table: a batch scans it, and shuffles only the rows that may share an entry id with one of its own.
+a table: a batch scans it, shuffles hashes of entry ids, and compares whole rows only where an id may have several.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,14 @@ from shipseal.jobs.manifest import adjust_totals
 from shipseal.jobs.state import PublisherState
 from shipseal.jobs.transport import Gateway
 from shipseal.operators import reconcile
-from shipseal.operators.joins import lookup, possible_matches
+from shipseal.operators.joins import lookup, possible_matches, split_possible_matches
 from shipseal.schemas import MANIFEST_COLUMNS, TEXT
 from shipseal.scratch import materialize
 from shipseal.session import task_count
 from shipseal.sources import manifest_csv
 from shipseal.sources.files import empty_files, hidden_files, stream_files
 from shipseal.sources.keys import KeyFiles
-from shipseal.sources.table import Table
+from shipseal.sources.table import PLAIN_PARQUET, Table
 from shipseal.streaming import runner
 from shipseal.streaming.copies import thin_copies
 
@@ -50,8 +51,8 @@ def alerts_table(state: PublisherState) -> Table:
 
 
 def _seen_table(state: PublisherState) -> Table:
-    """Each distinct build and each cancelled entry id that the running totals have taken into account."""
-    return state.table("running_records", schemas.RECORDS)
+    """The builds and cancelled entry ids that the running totals have taken into account, repeats included."""
+    return replace(state.table("running_records", schemas.RECORDS), write_options=PLAIN_PARQUET)
 
 
 def _totals_table(state: PublisherState) -> Table:
@@ -111,22 +112,37 @@ def _once_withdrawn(builds: DataFrame, manifest: DataFrame, salt: Column, lanes:
     return lookup(waiting, targets, ["entry_id", "lane"], "inner").drop("lane")
 
 
-def _cancelled_ids(seen: DataFrame) -> DataFrame:
-    return seen.where(F.col("record_type") == _CANCELLED).select("entry_id")
+def _contested_codes(new: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``code`` of each entry id in ``new`` that has a second row, there or in ``history``."""
+    earlier = possible_matches(history, new, ["entry_id"])
+    codes = new.select("code", "is_new").union(earlier.select("code", "is_new"))
+    tallies = codes.groupBy("code").agg(((F.count("*") > 1) & F.bool_or("is_new")).alias("contested"))
+    return tallies.where("contested").select("code")
+
+
+def _settle(contested: DataFrame) -> DataFrame:
+    """The signed totals of the survivors that a batch adds or cancels, given all rows of their entry ids."""
+    records = materialize(contested.groupBy(*MANIFEST_COLUMNS).agg(F.bool_and("is_new").alias("is_new")))
+    is_new = F.col("is_new")
+    cancelled = records.where(F.col("record_type") == _CANCELLED).select("entry_id", is_new.alias("cancelled_now"))
+    sign = F.when(is_new & F.isnull("cancelled_now"), 1).when(~is_new & F.col("cancelled_now"), -1)
+    changed = lookup(reconcile.builds(records), cancelled, "entry_id").where(sign.isNotNull())
+    return reconcile.signed_totals(changed, sign)
 
 
 def _take_in(rows: DataFrame, seen: Table, batch: str) -> DataFrame:
-    """Store what is new in a batch of manifest rows, and return the signed change that it makes to each bundle."""
-    cancelled = reconcile.cancellations(rows).select("entry_id", F.lit(_CANCELLED).alias("record_type"))
-    arrived = reconcile.typed_rows(reconcile.builds(rows)).unionByName(cancelled, allowMissingColumns=True)
-    earlier = materialize(possible_matches(seen.read(before=batch), arrived, ["entry_id"]))
-    both = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-    seen.append(both.groupBy(*MANIFEST_COLUMNS).agg(F.bool_and("is_new").alias("is_new")).where("is_new"), batch)
-
-    new = seen.read_batch(batch)
-    gained = lookup(reconcile.builds(new), _cancelled_ids(new.unionByName(earlier)), "entry_id", "left_anti")
-    lost = lookup(reconcile.builds(earlier), _cancelled_ids(new), "entry_id", "left_semi")
-    signed = reconcile.signed_totals(gained, F.lit(1)).union(reconcile.signed_totals(lost, F.lit(-1)))
+    """Store a batch of manifest rows, and return the signed change that it makes to each bundle.
+
+    A build that is alone with its entry id is neither a repeat nor cancelled, so it is added up where it lies.
+    """
+    # No filter or choice of columns reaches the source of a batch, so it is read just once.
+    seen.append(reconcile.builds_and_cancellations(rows, _CANCELLED), batch)
+    code = F.xxhash64("entry_id")
+    new = seen.read_batch(batch).withColumns({"code": code, "is_new": F.lit(True)})
+    history = seen.read(before=batch).withColumns({"code": code, "is_new": F.lit(False)})
+
+    contested, alone = split_possible_matches(new.union(history), materialize(_contested_codes(new, history)), ["code"])
+    signed = reconcile.signed_totals(reconcile.builds(alone.where("is_new")), F.lit(1)).union(_settle(contested))
     return signed.groupBy("bundle_id").agg(*(F.sum(name).alias(name) for name in signed.columns if name != "bundle_id"))
 
 

@@ -8,8 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shipseal import storage
 from shipseal.scratch import scratch_folder
+from shipseal.session import temporary_settings
+from shipseal.sources.table import PLAIN_PARQUET
 
 DEFAULT_BATCHES = 3
+# With a file open for each batch, a task need not sort its rows before it writes them.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def in_any_order(batches: int = DEFAULT_BATCHES) -> Column:
@@ -29,7 +33,8 @@ def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], batch_
     folder = scratch_folder(spark, "replay")
     waiting, landed = f"{folder}/waiting", f"{folder}/landed"
     numbered = rows.withColumn("arrival", in_any_order() if batch_number is None else batch_number)
-    numbered.write.partitionBy("arrival").parquet(waiting)
+    with temporary_settings(spark, _UNSORTED_WRITE):
+        numbered.write.options(**PLAIN_PARQUET).partitionBy("arrival").parquet(waiting)
     numbers = [path.rpartition("/arrival=")[2] for path in storage.children(spark, waiting)]
     for number in sorted(int(text) for text in numbers if text.isdigit()):
         storage.move(spark, f"{waiting}/arrival={number}", f"{landed}/{number}")

@@ -237,3 +237,31 @@ def test_totals_stay_exact_when_a_batch_fills_the_filter(spark, feed, tmp_path,
     for rows in (first, [*(build(f"E{at}", "B") for at in range(1000)), withdrawal("late")]):
         manifest.reconcile_continuously(feed.land(rows, schemas.MANIFEST), state).awaitTermination()
     assert_same_rows(manifest.running_totals(state), [("A", 1, 10), ("B", 1000, 10_000)])
+
+
+@pytest.fixture
+def compared_whole(spark, monkeypatch):
+    """The entry ids of the rows that are grouped by all manifest columns during a test."""
+    ids, frame_type = [], type(spark.range(0))
+    group_by = frame_type.groupBy
+
+    def note_and_group(rows, *columns):
+        if {column for column in columns if isinstance(column, str)} >= set(schemas.MANIFEST_COLUMNS):
+            ids.extend(row.entry_id for row in rows.collect())
+        return group_by(rows, *columns)
+
+    monkeypatch.setattr(frame_type, "groupBy", note_and_group)
+    return ids
+
+
+@pytest.mark.parametrize("filter_is_full", [False, True])
+def test_only_rows_sharing_an_id_are_compared_whole(spark, feed, tmp_path, monkeypatch, compared_whole, filter_is_full):
+    if filter_is_full:
+        monkeypatch.setattr(manifest, "possible_matches", lambda rows, probes, key: rows)
+    state = PublisherState(spark, str(tmp_path / "state"))
+    first = [build(f"E{at}", "A") for at in range(1000)]
+    second = [*(build(f"N{at}", "B") for at in range(1000)), build("E1", "A"), withdrawal("E2"), withdrawal("N3")]
+    for rows in (first, second):
+        manifest.reconcile_continuously(feed.land(rows, schemas.MANIFEST), state).awaitTermination()
+    assert Counter(compared_whole) == {"E1": 2, "E2": 2, "N3": 2, None: 2}
+    assert_same_rows(manifest.running_totals(state), [("A", 999, 9990), ("B", 999, 9990)])

@@ -94,6 +94,12 @@ def test_merges_apply_in_order_and_are_folded_in_time(table, rows, monkeypatch):
     assert kinds == ["full", "changes", "changes", "full", "changes"]
 
 
+def test_a_later_merge_can_set_a_value_to_null(table, rows):
+    table.merge(rows(("emptied", 1), ("filled", None)))
+    table.merge(rows(("emptied", None), ("filled", 2)))
+    assert_same_rows(table.read(), [("emptied", None), ("filled", 2)])
+
+
 def test_of_two_overlapping_writes_the_later_is_refused(table, rows):
     seen = table.version()
     with pytest.raises(ConflictError), commits.new_commit(table.spark, table.path, commits.APPEND) as path:

@@ -6,12 +6,14 @@ anchor and are handled together as one *piece*. A piece whose anchor occurs nowh
 pieces are like that. This is known from the hashes alone, so only the text of the others is ever sorted. A hash
 collision merely lets one piece more through.
 
-An anchor is *crowded* if it occurs too often for one task, as in boilerplate or a long row of dashes. Its windows are
-settled by aggregation, which spreads over tasks however many they are.
+An anchor is *crowded* if it occurs too often for one task, as in boilerplate or a long row of dashes. The larger a
+corpus, the more of it lies under such anchors, so that text too has to travel in pieces and not window by window.
+Its copies are settled by aggregation, and the rest gets anchors of longer grams, which fewer pieces share.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,15 @@ from pyspark.sql import functions as F
 from shipseal.llm import arrays
 from shipseal.llm.corpus import KEY, keyed_texts
 from shipseal.llm.expressions import let, spaced_words
-from shipseal.scratch import materialize, short_lived
+from shipseal.scratch import materialize, materialize_counting, short_lived
 from shipseal.session import ship_package
 
 SPANS = "doc long, variant long, start int, stop int"
 
 _ENDS = ("start", "stop")
 _PIECE_FIELDS = ("start", "windows", "lead", "uses", "first_byte", "n_bytes")
+_PART_COLUMNS = (*KEY, "start", "windows", "lead", "uses", "anchor", "body")
+_PARTS = "doc long, variant long, start int, windows int, lead int, uses int, anchor long, body binary"
 _WINDOWS_AT_ONCE = 1 << 15
 
 
@@ -38,6 +42,7 @@ class Windows:
     length: int
     by_word: bool
     crowd: int
+    level: int = 0
 
     def __post_init__(self) -> None:
         if self.length < 1 or self.crowd < 1:
@@ -45,14 +50,19 @@ class Windows:
 
     @property
     def gram(self) -> int:
-        """A third of a window: long enough to be rare, and short enough to serve many windows."""
-        return -(-self.length // 3)
+        """At first a third of a window: long enough to be rare, and short enough to serve many windows.
 
+        Each further ``level`` leaves out a third as much of the window as the one before.
+        """
+        return self.length - 2 * self.length // 3 ** (self.level + 1)
 
-def _cut_pieces(symbols: np.ndarray, bounds: np.ndarray, windows: Windows) -> Iterator[dict[str, np.ndarray]]:
+
+def _cut_pieces(
+    symbols: np.ndarray, bounds: np.ndarray, windows: Windows, *breaks: np.ndarray
+) -> Iterator[dict[str, np.ndarray]]:
     """The pieces of flat texts: each one's row and first symbol, and the columns of ``shared_pieces``."""
     choices = windows.length - windows.gram + 1
-    edges = np.concatenate([bounds, bounds - windows.length + 1])
+    edges = np.concatenate([bounds, bounds - windows.length + 1, *breaks])
     for base in range(0, len(symbols) - windows.length + 1, _WINDOWS_AT_ONCE):
         grams = arrays.gram_hashes(symbols[base : base + _WINDOWS_AT_ONCE + windows.length - 1], windows.gram)
         anchors = arrays.slide(grams, choices, np.minimum)
@@ -73,26 +83,40 @@ def _cut_pieces(symbols: np.ndarray, bounds: np.ndarray, windows: Windows) -> It
         yield {name: values[inside_one_text] for name, values in pieces.items()}
 
 
+def _locate_pieces(
+    data: np.ndarray, byte_bounds: np.ndarray, words: arrays.Words | None, windows: Windows, *breaks: np.ndarray
+) -> dict[str, np.ndarray]:
+    """All of ``_cut_pieces``, with each piece's place in its text. A new piece also starts at each of ``breaks``."""
+    symbols, bounds = (words.hashes(), words.bounds) if words else (data, byte_bounds)
+    parts = list(_cut_pieces(symbols, bounds, windows, *breaks))
+    if not parts:
+        return {}
+    cut = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    row, first, last = cut["row"], cut["first"], cut["first"] + cut["windows"] + windows.length - 2
+    head, tail = (words.starts[first], words.stops[last]) if words else (first, last + 1)
+    return cut | {"start": first - bounds[row], "first_byte": head - byte_bounds[row], "n_bytes": tail - head}
+
+
 def _all_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
             data, byte_bounds = arrays.flat_bytes(batch["text"])
             words = arrays.split_words(data, byte_bounds) if windows.by_word else None
-            symbols, bounds = (words.hashes(), words.bounds) if words else (data, byte_bounds)
-            parts = list(_cut_pieces(symbols, bounds, windows))
-            if not parts:
+            cut = _locate_pieces(data, byte_bounds, words, windows)
+            if not cut:
                 continue
-            cut = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-            row, first, last = cut["row"], cut["first"], cut["first"] + cut["windows"] + windows.length - 2
-            head, tail = (words.starts[first], words.stops[last]) if words else (first, last + 1)
-            cut.update(start=first - bounds[row], first_byte=head - byte_bounds[row], n_bytes=tail - head)
-            columns = {name: batch[name].take(row) for name in KEY} | {"anchor": cut["anchor"]}
+            columns = {name: batch[name].take(cut["row"]) for name in KEY} | {"anchor": cut["anchor"]}
             yield pa.record_batch(columns | {name: cut[name].astype(np.int32) for name in _PIECE_FIELDS})
 
     fields = ", ".join(f"{name} int" for name in _PIECE_FIELDS)
     return texts.mapInArrow(locate, f"doc long, variant long, anchor long, {fields}")
 
 
+def _shared_anchors(pieces: DataFrame, windows: Windows) -> DataFrame:
+    tallies = pieces.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1")
+    return tallies.select("anchor", (F.col("uses") > windows.crowd).alias("crowded"))
+
+
 def shared_pieces(docs: DataFrame, windows: Windows) -> DataFrame:
     """The pieces that may hold a repeat.
 
@@ -104,8 +128,7 @@ def shared_pieces(docs: DataFrame, windows: Windows) -> DataFrame:
     texts = keyed_texts(docs)
     with short_lived(docs.sparkSession) as keep:
         pieces = materialize(_all_pieces(texts, windows))
-        tallies = pieces.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1")
-        shared = materialize(tallies.select("anchor", (F.col("uses") > windows.crowd).alias("crowded")))
+        shared = materialize(_shared_anchors(pieces, windows))
         listed = F.collect_set(F.struct("anchor", "crowded", *_PIECE_FIELDS)).alias("pieces")
         wanted = keep(pieces.join(shared, "anchor").groupBy(KEY).agg(listed))
 
@@ -151,57 +174,84 @@ def _covered_runs(spans: Column) -> Column:
     return let(ends, merged)
 
 
-def _fold_cycles(spans: Column, spare_first: bool) -> Column:
-    """Of one piece's windows, the first with each digest, and the runs that repeat inside it, which get no digest."""
-
-    def folded(ordered: Column) -> Column:
-        def same(index: Column, step: int) -> Column:
-            return F.get(ordered, index)["digest"].eqNullSafe(F.get(ordered, index + step)["digest"])
-
-        def settled(run: Column) -> Column:
-            return F.struct(F.lit(None).cast("binary").alias("digest"), *(run[end].alias(end) for end in _ENDS))
-
-        distinct = F.filter(ordered, lambda _, index: ~same(index, -1))
-        again = F.filter(ordered, lambda _, index: same(index, -1) if spare_first else same(index, -1) | same(index, 1))
-        return F.concat(distinct, F.transform(let(again, _covered_runs), settled))
+def _cycles(symbols: np.ndarray, bounds: np.ndarray, cyclic: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which symbols of the ``cyclic`` pieces start a window that its piece has again further on, and further up."""
+    piece, offset = arrays.expand(np.where(cyclic, np.diff(bounds) - length + 1, 0))
+    starts = bounds[piece] + offset
+    starts = starts[np.lexsort((arrays.gram_hashes(symbols, length)[starts], piece))]
+    opens = arrays.changes(piece)
+    for step in range(length):
+        opens |= arrays.changes(symbols[step:][starts])
+    earlier, later = np.zeros((2, len(symbols)), bool)
+    earlier[starts], later[starts] = ~np.roll(opens, -1), ~opens
+    return earlier, later
+
+
+def _parts_of(pieces: pa.RecordBatch, windows: Windows, spare_first: bool) -> pa.Table:
+    data, byte_bounds = arrays.flat_bytes(pieces["text"])
+    words = arrays.split_words(data, byte_bounds) if windows.by_word else None
+    symbols, bounds = (words.encoded.indices.to_numpy(), words.bounds) if words else (data, byte_bounds)
+    earlier, later = _cycles(symbols, bounds, pieces["uses"].to_numpy() > 1, windows.length)
+
+    def runs(firsts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+        rows = np.searchsorted(bounds, firsts, "right") - 1
+        starts = pieces["start"].to_numpy()[rows] + firsts - bounds[rows]
+        places = {"start": starts.astype(np.int32), "windows": sizes.astype(np.int32)}
+        return {name: pieces[name].take(rows) for name in KEY} | places
+
+    cut = _locate_pieces(data, byte_bounds, words, windows, np.flatnonzero(arrays.changes(later)))
+    new = ~later[cut["first"]]
+    cut = {name: values[new] for name, values in cut.items()}
+    part, offset = arrays.expand(cut["n_bytes"])
+    heads = byte_bounds[cut["row"]] + cut["first_byte"]
+    bodies = arrays.cut_bytes(data[heads[part] + offset], arrays.bounds_of(cut["n_bytes"]))
+    parts = runs(cut["first"], cut["windows"]) | {name: cut[name].astype(np.int32) for name in ("lead", "uses")}
+    parts |= {"anchor": cut["anchor"], "body": bodies.cast(pa.binary())}
+
+    repeated = later if spare_first else earlier | later
+    opens = arrays.changes(repeated)
+    opens[bounds[:-1]] = True
+    firsts, sizes = arrays.groups_of(opens)
+    cycles = runs(firsts[repeated[firsts]], sizes[repeated[firsts]])
+    return pa.concat_tables([pa.table(parts), pa.table(cycles)], promote_options="default")
+
+
+def _take_apart(pieces: DataFrame, windows: Windows, spare_first: bool) -> DataFrame:
+    """Cut pieces by the anchors of ``windows``. A cycle gives one turn, and its repeats as a row without a body."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches):
+            yield from _parts_of(batch, windows, spare_first).to_batches()
 
-    return let(F.sort_array(spans), folded)
+    return pieces.select(*KEY, "start", "uses", F.col("body").alias("text")).mapInArrow(cut, _PARTS)
 
 
-def crowded_repeats(pieces: DataFrame, windows: Windows, spare_first: bool) -> DataFrame:
-    """``SPANS`` of the repeated windows under crowded anchors, with or without each one's first occurrence.
+def split_crowds(pieces: DataFrame, windows: Windows, spare_first: bool) -> tuple[DataFrame, DataFrame]:
+    """Turn the pieces under crowded anchors into pieces whose anchors are not, and ``SPANS`` that are known to repeat.
 
-    Pieces with equal symbols are matched whole, however their words are spaced. Only the first of them is taken
-    apart, into its distinct windows, so text that runs in a cycle gives as few rows as one turn of it.
+    Pieces with equal symbols are matched whole, however their words are spaced, and only the first goes on. Where an
+    anchor is still crowded without those copies, its pieces are cut by longer grams and treated in the same way. That
+    ends at the latest when a gram is a whole window. Equal windows have equal anchors at every level, so those that
+    are left meet under one. With ``spare_first``, the spans leave out the first occurrence of each window.
     """
-
-    def digest(value: Column) -> Column:
-        return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
-
-    def distinct_windows(symbols: Column) -> Column:
-        def window(offset: Column) -> Column:
-            if windows.by_word:
-                text = F.concat_ws(" ", F.slice(symbols, offset + 1, windows.length))
-            else:
-                text = F.substring(symbols, offset + 1, windows.length)
-            start = F.col("origin") + offset
-            return F.struct(digest(text).alias("digest"), start.alias("start"), (start + windows.length).alias("stop"))
-
-        spans = F.transform(F.sequence(F.lit(0), F.col("windows") - 1), window)
-        return let(spans, lambda each: F.when(F.col("uses") > 1, _fold_cycles(each, spare_first)).otherwise(each))
-
-    symbols = spaced_words(F.col("body").cast("string")) if windows.by_word else F.col("body")
-    content = F.concat_ws(" ", symbols) if windows.by_word else symbols
+    content = F.concat_ws(" ", spaced_words(F.col("body").cast("string"))) if windows.by_word else F.col("body")
     stop = F.col("start") + F.col("windows") + windows.length - 1
-    whole = pieces.where("crowded").withColumns({"stop": stop, "digest": digest(content)})
-    first = F.min(F.struct(*KEY, F.col("start").alias("origin"), "windows", "uses", "body"))
-    firsts = whole.groupBy("digest").agg(first.alias("first")).select("first.*")
-    apart = materialize(firsts.select(*KEY, F.inline(let(symbols, distinct_windows))))
-    single, cycles = apart.where(F.isnotnull("digest")), apart.where(F.isnull("digest")).drop("digest")
-    # Windows that start within one length of each other overlap, so they can be reported as one span.
-    near = _equal_spans(single, spare_first).groupBy(*KEY, F.floor(F.col("start") / windows.length).alias("stretch"))
-    joined = near.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("stretch")
-    return _equal_spans(whole, spare_first).union(joined).union(cycles)
+    described = {"stop": stop, "digest": F.substring(F.unhex(F.sha2(content, 256)), 1, 16)}
+    first = F.min(F.struct(*_PART_COLUMNS)).alias("first")
+
+    parts, fitting, spans = pieces.where("crowded").withColumns(described), [], []
+    while True:
+        spans.append(_equal_spans(parts, spare_first))
+        distinct = materialize(parts.groupBy("digest").agg(first).select("first.*"))
+        anchors, counts = materialize_counting(_shared_anchors(distinct, windows), crowded=F.col("crowded"))
+        shared = distinct.join(anchors, "anchor")
+        if not counts["crowded"] or (windows.level and windows.gram == windows.length):
+            return reduce(DataFrame.union, fitting, shared), reduce(DataFrame.union, spans)
+        fitting.append(shared.where("not crowded"))
+        windows = replace(windows, level=windows.level + 1)
+        apart = materialize(_take_apart(shared.where("crowded"), windows, spare_first).withColumns(described))
+        spans.append(apart.where(F.isnull("body")).select(*KEY, *_ENDS))
+        parts = apart.where(F.isnotnull("body"))
 
 
 def spans_of(pieces: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:

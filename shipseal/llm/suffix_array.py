@@ -64,9 +64,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_size: int =
 
     with working_space(docs.sparkSession) as keep:
         pieces = materialize(repeats.shared_pieces(docs, windows))
-        buckets = pieces.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
+        parts, settled = repeats.split_crowds(pieces, windows, spare_first=True)
+        buckets = pieces.where("not crowded").unionByName(parts).repartition("anchor").sortWithinPartitions("anchor")
         spans = buckets.mapInArrow(sort_buckets, repeats.SPANS)
-        cuts = keep(repeats.spans_by_document(spans.union(repeats.crowded_repeats(pieces, windows, spare_first=True))))
+        cuts = keep(repeats.spans_by_document(spans.union(settled)))
 
     def columns(found: Column) -> dict[str, Column]:
         removed, n_bytes = repeats.or_no_spans(found["spans"]), F.octet_length(text_or_empty())

@@ -140,9 +140,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, group_size: int
 
     with working_space(docs.sparkSession) as keep:
         pieces = materialize(repeats.shared_pieces(docs, windows).withColumn("prefixes", _prefixes(windows)))
+        parts, settled = repeats.split_crowds(pieces, windows, spare_first=False)
         groups = partition_by_prefix(pieces.where("not crowded"), len(_prefix_lengths(windows)), group_size)
+        # The anchor of a part is already the hash of a prefix that is long enough.
+        groups = groups.unionByName(parts.withColumn("prefix", F.col("anchor")))
         spans = groups.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(walk_subtrees, repeats.SPANS)
-        cuts = keep(repeats.spans_by_document(spans.union(repeats.crowded_repeats(pieces, windows, spare_first=False))))
+        cuts = keep(repeats.spans_by_document(spans.union(settled)))
 
     def columns(found: Column) -> dict[str, Column]:
         text, removed = text_or_empty(), repeats.or_no_spans(found["spans"])
